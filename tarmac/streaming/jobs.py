@@ -20,7 +20,7 @@ from tarmac.plans.training import trained_models
 from tarmac.schema import FLIGHT_KEY
 from tarmac.sources.topic import publish, subscribe_landed, subscribe_text
 from tarmac.streaming.scoring import coerce, score_messages, stand_in_prediction, with_hour
-from tarmac.workspace import run_folder, table_path
+from tarmac.workspace import run_folder
 
 LANDED = ["msg_id", "topic_partition", "topic_offset", "sent_at"]
 
@@ -46,7 +46,7 @@ def run_file_sink(stream: DataFrame, out: str, name: str = "sink") -> str:
 
 def landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed message table of ``tables_dir`` as a stream, oldest file first."""
-    return subscribe_landed(spark, table_path(tables_dir, "flight_messages"))
+    return subscribe_landed(spark, tables_dir.rstrip("/"), file_glob="flight_messages.parquet")
 
 
 def one_per_message(spark: SparkSession, folder: str, key: str = "msg_id") -> DataFrame:
