@@ -17,10 +17,19 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
 
 
+def _uses(body: str, shared: str) -> bool:
+    return shared in body.replace(f"{shared}_", "")
+
+
 def compose(name: str) -> str:
     """The self-contained SQL for ``name``, with the shared tables it uses defined inline."""
     body = _read(name)
-    used = [s for s in _SHARED if s != name and s in body.replace(f"{s}_", "")]
+    needed = {s for s in _SHARED if s != name and _uses(body, s)}
+    # Shared tables may build on earlier ones; close over those in order.
+    for s in reversed(_SHARED):
+        if s in needed:
+            needed |= {t for t in _SHARED if t != s and _uses(_read(s), t)}
+    used = [s for s in _SHARED if s in needed]
     if not used:
         return body
     ctes = ",\n".join(f"{s} AS (\n{_read(s)}\n)" for s in used)
