@@ -70,63 +70,59 @@ def analyse_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "analyse_flights")
     prepared = run_prepare(spark, raw_records(spark, tables_dir), out)
-    clean = read_csv(spark, prepared.clean_csv, infer_types=True)
+    clean = read_csv(spark, prepared.clean_csv, infer_types=True, keep_empty_strings=True)
     ops.correlation_matrix(clean).write.parquet(f"{out}/correlation_matrix")
     ops.delays_by_weekday(clean).write.parquet(f"{out}/delays_by_weekday")
     return spark.read.parquet(f"{out}/delays_by_weekday").orderBy("day_of_week")
 
 
-def _with_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_records(spark, tables_dir)
-
-
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean flight's arrival delay and 0/1 delay label."""
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, "ArrDelay", delay_label("ArrDelay").alias(LABEL))
 
 
 def model_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's hour feature: minute clock divided by 100, rounded down."""
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, "CRSDepTime", departure_hour("CRSDepTime", 100).alias("hour"))
 
 
 def true_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The true scheduled departure hour: minute clock divided by 60, rounded down."""
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, "CRSDepTime", departure_hour("CRSDepTime", 60).alias("hour"))
 
 
 def summer_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for flights in June to August."""
-    return _with_id(spark, tables_dir).select(FLIGHT_KEY, "Month", summer_flag("Month").alias("is_summer"))
+    return clean_records(spark, tables_dir).select(FLIGHT_KEY, "Month", summer_flag("Month").alias("is_summer"))
 
 
 def holiday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for flights in November and December."""
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, "Month", holiday_flag("Month").alias("is_holiday_season"))
 
 
 def day_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four day parts from the model's hour feature."""
     hour = departure_hour("CRSDepTime", 100)
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, hour.alias("hour"), time_of_day(hour).alias("time_of_day"))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour, summer, holiday-season and day-part features of each clean flight."""
     hour = departure_hour("CRSDepTime", 100)
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, hour.alias("hour"), summer_flag("Month").alias("is_summer"),
         holiday_flag("Month").alias("is_holiday_season"), time_of_day(hour).alias("time_of_day"))
 
 
 def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training table: six numeric inputs, three codes and the label per clean flight."""
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, "Month", "DayOfWeek", "CRSDepTime", "Distance", "DepDelay",
         departure_hour("CRSDepTime", 100).alias("hour"),
         "Operating_Airline", "Origin", "Dest", delay_label("ArrDelay").alias(LABEL))
@@ -134,7 +130,7 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable 80/20 split keyed by flight_id."""
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, keyed_split_flag(FLIGHT_KEY, SPLIT_SEED, TRAIN_FRACTION).alias("is_train"))
 
 
@@ -152,7 +148,7 @@ def seeded_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean flights per (split side, delay label)."""
-    clean = _with_id(spark, tables_dir)
+    clean = clean_records(spark, tables_dir)
     return (clean.select(keyed_split_flag(FLIGHT_KEY, SPLIT_SEED, TRAIN_FRACTION).alias("is_train"),
                          delay_label("ArrDelay").alias(LABEL))
             .groupBy("is_train", LABEL).agg(F.count(F.lit(1)).alias("n")))
@@ -160,7 +156,7 @@ def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stand_in_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean flights with the label and a fixed-rule prediction (DepDelay over 25)."""
-    return _with_id(spark, tables_dir).select(
+    return clean_records(spark, tables_dir).select(
         FLIGHT_KEY, "DepDelay", "Origin", "Dest", "Operating_Airline",
         delay_label("ArrDelay").alias("label"),
         delay_label("DepDelay", LABEL_DELAY_MINUTES).alias("prediction"))

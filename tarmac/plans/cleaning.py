@@ -195,7 +195,7 @@ def _csv_roundtrip(spark: SparkSession, tables_dir: str, single_file: bool, job:
     out = run_folder(spark, job)
     target = f"{out}/clean_dataset"
     write_csv(clean_records(spark, tables_dir), target, single_file=single_file, mode="overwrite")
-    return read_csv(spark, target, infer_types=True)
+    return read_csv(spark, target, infer_types=True, keep_empty_strings=True)
 
 
 def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,16 +35,23 @@ def lines_to_files(lines: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, infer_types: bool = True,
+             keep_empty_strings: bool = False) -> DataFrame:
     """Read a folder of headed, comma-separated files (searched recursively).
 
     With ``infer_types`` each column's type is inferred over all rows (int,
     double, date or string), otherwise every column is text. Empty fields are
     null, missing trailing fields are null and surplus ones are dropped; an
-    empty header name becomes ``_c<position>``.
+    empty header name becomes ``_c<position>``. ``keep_empty_strings`` reads a
+    quoted empty field (``""``, as :func:`write_csv` writes an empty string)
+    as an empty string while unquoted empty fields stay null.
     """
+    reader = spark.read
+    if keep_empty_strings:
+        # Only unquoted empty fields map to this marker, and so to null.
+        reader = reader.option("nullValue", "\u0000")
     return (
-        spark.read.option("header", "true")
+        reader.option("header", "true")
         .option("inferSchema", "true" if infer_types else "false")
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
