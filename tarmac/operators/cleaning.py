@@ -21,18 +21,23 @@ from tarmac.schema import CLOCK_COLUMNS, DELAY_PAIRS, FLIGHT_KEY, deny_list
 from tarmac.sources.csv_files import drop_unnamed
 
 
-def deduplicate(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:
+def deduplicate(df: DataFrame, key: str | Sequence[str] | None = None,
+                keep: Sequence[str] | None = None) -> DataFrame:
     """Remove rows that repeat another row in every column.
 
-    Nulls compare equal and so does NaN. When the table declares a copy key
-    (rows sharing it are guaranteed identical), deduplicating on the key gives
-    the same rows, hashes one column instead of all of them and lets the
-    optimizer prune columns that later steps drop from the shuffle.
+    Nulls compare equal and so does NaN. Without ``key`` every column is
+    compared. A ``key`` declares that rows sharing it are identical copies;
+    then the distinct may be taken over the key plus only the columns that
+    later steps ``keep``, which removes exactly the same rows while hashing and
+    shuffling far fewer columns. The plan stays a hash aggregate with a
+    map-side partial step, and filters on the kept columns can move below the
+    shuffle.
     """
     if key is None:
         return df.dropDuplicates()
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    columns = list(dict.fromkeys(keys + list(keep if keep is not None else df.columns)))
+    return df.select(*columns).dropDuplicates()
 
 
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -87,6 +92,11 @@ def narrow(df: DataFrame, literal_deny_list: bool = False, unnamed: bool = False
     return drop_unnamed(out) if unnamed else out
 
 
+def kept_columns(df: DataFrame, literal_deny_list: bool = False, unnamed: bool = False) -> list[str]:
+    """The columns :func:`narrow` leaves, in order."""
+    return narrow(df, literal_deny_list, unnamed).columns
+
+
 def clean_flights(raw: DataFrame, key: str | None = FLIGHT_KEY, wrap: bool = False,
                   literal_deny_list: bool = False, unnamed: bool = False) -> DataFrame:
     """The clean table: deduplicate, narrow, convert clocks, recompute delays, drop incomplete.
@@ -96,7 +106,8 @@ def clean_flights(raw: DataFrame, key: str | None = FLIGHT_KEY, wrap: bool = Fal
     keeps the deny list's misspelled entry as written and ``unnamed`` also
     drops the ``_cN`` columns a trailing header comma creates in CSV input.
     """
-    df = deduplicate(raw, key)
+    keep = kept_columns(raw, literal_deny_list, unnamed) if key is not None else None
+    df = deduplicate(raw, key, keep=keep)
     df = narrow(df, literal_deny_list=literal_deny_list, unnamed=unnamed)
     df = convert_clocks(df)
     df = recompute_delays(df, wrap=wrap)

@@ -63,8 +63,9 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out: str, key: str | None =
     distinct and clean counts are observed while that single pass runs.
     """
     seen_raw, seen_distinct, seen_clean = Observation("raw"), Observation("distinct"), Observation("clean")
+    keep = ops.kept_columns(raw, unnamed=unnamed) if key is not None else None
     counted_raw = raw.observe(seen_raw, F.count(F.lit(1)).alias("n"))
-    deduped = ops.deduplicate(counted_raw, key)
+    deduped = ops.deduplicate(counted_raw, key, keep=keep)
     narrowed = ops.narrow(deduped, unnamed=unnamed).observe(seen_distinct, F.count(F.lit(1)).alias("n"))
     converted = ops.recompute_delays(ops.convert_clocks(narrowed), wrap=wrap)
     clean = ops.drop_incomplete(converted).observe(seen_clean, F.count(F.lit(1)).alias("n"))
@@ -147,7 +148,7 @@ def complete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _distinct_flights(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    return ops.deduplicate(raw_records(spark, tables_dir).select(FLIGHT_KEY, *columns), FLIGHT_KEY)
+    return ops.deduplicate(raw_records(spark, tables_dir), FLIGHT_KEY, keep=columns)
 
 
 def clock_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
