@@ -65,6 +65,24 @@ def correlation_matrix(clean: DataFrame, columns: Sequence[str] = CORRELATION_CO
     return spark.createDataFrame(rows, "col_a string, col_b string, pearson double")
 
 
+def delays_by_category(clean: DataFrame, columns: Sequence[str],
+                       threshold: int = ANALYSIS_DELAY_MINUTES) -> DataFrame:
+    """Flights and late arrivals per value of each category column.
+
+    Returns ``(column_name, category, n_flights, n_delayed, delayed_share)``.
+    Each row contributes one (column, value) pair per column, and the counts
+    are partial-then-final aggregates, so a value holding a large share of all
+    flights is pre-aggregated in every task before the shuffle.
+    """
+    late = is_late("ArrDelay", threshold).cast("int")
+    pairs = clean.select(late.alias("_late"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("category")) for c in columns
+    ])).alias("_kv")).select("_kv.column_name", "_kv.category", "_late")
+    return (pairs.groupBy("column_name", "category")
+            .agg(F.count(F.lit(1)).alias("n_flights"), F.sum("_late").cast("bigint").alias("n_delayed"))
+            .withColumn("delayed_share", F.col("n_delayed") / F.col("n_flights")))
+
+
 def midnight_distortion_count(clean: DataFrame) -> DataFrame:
     """Clean rows, and rows whose departure or arrival delay changes under the midnight fold."""
     return clean.agg(

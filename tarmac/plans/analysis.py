@@ -18,7 +18,7 @@ from tarmac.operators import metrics
 from tarmac.operators.cleaning import take_sample
 from tarmac.operators.splits import keyed_split_flag, random_split
 from tarmac.plans.cleaning import SAMPLE_SIZE, clean_records, raw_records, run_prepare
-from tarmac.schema import FLIGHT_KEY, LABEL, LABEL_DELAY_MINUTES
+from tarmac.schema import ANALYSIS_CATEGORIES, FLIGHT_KEY, LABEL, LABEL_DELAY_MINUTES
 from tarmac.sources.csv_files import read_csv
 from tarmac.workspace import run_folder
 
@@ -56,6 +56,11 @@ def numeric_correlations_wrapped(spark: SparkSession, tables_dir: str) -> DataFr
     return ops.correlation_matrix(clean_records(spark, tables_dir, wrap=True))
 
 
+def late_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, late arrivals and late share per carrier, code-share brand, origin and destination."""
+    return ops.delays_by_category(clean_records(spark, tables_dir), ANALYSIS_CATEGORIES)
+
+
 def midnight_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean flights whose delays change under the midnight correction."""
     return ops.midnight_distortion_count(clean_records(spark, tables_dir))

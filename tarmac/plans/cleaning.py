@@ -60,7 +60,8 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out: str, key: str | None =
     The clean table is written as Parquet under ``out`` first, which cuts the
     lineage: the CSV copy and the sample read that table instead of redoing
     the deduplicating shuffle, and a lost executor only re-reads files. Raw,
-    distinct and clean counts are observed while that single pass runs.
+    distinct and clean counts are observed while that single pass runs and are
+    reported in ``out/row_counts`` (one JSON row) and the job log.
     """
     seen_raw, seen_distinct, seen_clean = Observation("raw"), Observation("distinct"), Observation("clean")
     keep = ops.kept_columns(raw, unnamed=unnamed) if key is not None else None
@@ -81,6 +82,10 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out: str, key: str | None =
         raw_rows=int(seen_raw.get["n"]), distinct_rows=int(seen_distinct.get["n"]),
         clean_rows=int(seen_clean.get["n"]),
     )
+    spark.createDataFrame(
+        [(result.raw_rows, result.distinct_rows, result.clean_rows)],
+        "raw_rows bigint, distinct_rows bigint, clean_rows bigint",
+    ).coalesce(1).write.json(f"{out}/row_counts")
     log.info("flights cleaned: raw=%d distinct=%d clean=%d -> %s",
              result.raw_rows, result.distinct_rows, result.clean_rows, table)
     return result

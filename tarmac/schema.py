@@ -106,6 +106,10 @@ CORRELATION_COLUMNS = (
     "TaxiIn", "CRSElapsedTime", "ActualElapsedTime",
 )
 
+# Code columns the analysis breaks late arrivals down by: code-share brand,
+# operating carrier, origin and destination airport.
+ANALYSIS_CATEGORIES = ("Operated_or_Branded_Code_Share_Partners", "Operating_Airline", "Origin", "Dest")
+
 # Model inputs: numeric columns then category columns, in vector-slot order.
 NUMERIC_FEATURES = ("Month", "DayOfWeek", "CRSDepTime", "Distance", "DepDelay", "hour")
 CATEGORY_FEATURES = ("Operating_Airline", "Origin", "Dest")
