@@ -57,15 +57,16 @@ def class_counts(df: DataFrame, label: str) -> tuple[int, int]:
     return int(row["pos"]), int(row["neg"])
 
 
-def area_under_roc(df: DataFrame, score: str, label: str, num_bins: int = 0) -> float | None:
+def area_under_roc(df: DataFrame, score: str, label: str, num_bins: int = 0,
+                   counts: tuple[int, int] | None = None) -> float | None:
     """Area under the ROC curve of ``score`` against a 0/1 ``label``.
 
     ``num_bins=0`` is exact: the evaluator sorts scores across the cluster and
     tied scores form one curve point, so ties count one half. A positive
     ``num_bins`` down-samples the curve to about that many points first. Null
-    when either class is empty.
+    when either class is empty (``counts`` passes known class sizes).
     """
-    pos, neg = class_counts(df, label)
+    pos, neg = counts if counts is not None else class_counts(df, label)
     if pos == 0 or neg == 0:
         return None
     evaluator = BinaryClassificationEvaluator(
@@ -78,7 +79,7 @@ def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
     """One row ``(auc, n_pos, n_neg)`` with the exact, tie-aware ROC area."""
     spark = SparkSession.getActiveSession() or df.sparkSession
     pos, neg = class_counts(df, label)
-    auc = area_under_roc(df, score, label, num_bins=0) if pos and neg else None
+    auc = area_under_roc(df, score, label, num_bins=0, counts=(pos, neg))
     return spark.createDataFrame([(auc, pos, neg)], "auc double, n_pos bigint, n_neg bigint")
 
 

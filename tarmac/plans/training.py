@@ -164,8 +164,10 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the saved models and recompute the hold-out metrics on the test rows."""
     trained = trained_models(spark, tables_dir)
     prep, model = clf.load(trained.prep_path, trained.model_path)
-    data = trained.inputs(spark)
-    scores = clf.score(data.where(~F.col("is_train")), prep, model).select(LABEL, "margin", "prediction")
+    out = run_folder(spark, "evaluate_saved_model")
+    test_rows = trained.inputs(spark).where(~F.col("is_train"))
+    clf.score(test_rows, prep, model).select(LABEL, "margin", "prediction").write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
     record = dict(evaluate(scores), n_train=trained.record["n_train"], n_test=trained.record["n_test"])
     return _metrics_frame(spark, record)
 
