@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,47 @@ def test_clean_from_csv_drops_truncated_lines(spark, small):
     assert "_c33" not in clean.columns
     assert clean.count() == clean.na.drop().count()
     assert clean.count() == clean.distinct().count()
+
+
+_INT_COLUMNS = {"Year", "Quarter", "Month", "DayofMonth", "DayOfWeek", "Flight_Number_Operating_Airline",
+                "CRSDepTime", "DepTime", "WheelsOff", "WheelsOn", "CRSArrTime", "ArrTime", "DistanceGroup"}
+_DOUBLE_COLUMNS = {"DepDelay", "TaxiOut", "TaxiIn", "ArrDelay", "Cancelled", "Diverted", "CRSElapsedTime",
+                   "ActualElapsedTime", "AirTime", "Distance", "CarrierDelay", "WeatherDelay"}
+
+
+def _clean_in_python(header, rows):
+    """The cleaning rules applied to parsed CSV rows, one row at a time."""
+    typed = set()
+    for row in rows:
+        values = []
+        for name, text in zip(header, row):
+            if text is None:
+                values.append(None)
+            elif name in _INT_COLUMNS:
+                values.append(int(text))
+            elif name in _DOUBLE_COLUMNS:
+                values.append(float(text))
+            else:
+                values.append(text)
+        typed.add(tuple(values))
+    kept = [i for i, name in enumerate(header) if name and name not in deny_list()]
+    out = Counter()
+    for values in typed:
+        rec = {header[i]: values[i] for i in kept}
+        for c in ("DepTime", "CRSDepTime", "ArrTime", "CRSArrTime"):
+            v = rec[c]
+            rec[c] = None if v is None else (v // 100) * 60 + (v % 100 if v >= 0 else -((-v) % 100))
+        rec["DepDelay"] = None if None in (rec["DepTime"], rec["CRSDepTime"]) else rec["DepTime"] - rec["CRSDepTime"]
+        rec["ArrDelay"] = None if None in (rec["ArrTime"], rec["CRSArrTime"]) else rec["ArrTime"] - rec["CRSArrTime"]
+        if any(v is None or (isinstance(v, float) and v != v) for v in rec.values()):
+            continue
+        out[tuple(rec.values())] += 1
+    return out
+
+
+def test_clean_from_csv_matches_plain_python(spark, small):
+    lines = spark.read.parquet(f"{small}/export_lines.parquet")
+    header, rows = _python_csv(lines.collect())
+    expected = _clean_in_python(header, rows)
+    got = cleaning.prepare_flights_from_csv(spark, small).collect()
+    assert Counter(map(tuple, got)) == expected
