@@ -98,14 +98,25 @@ def kept_columns(df: DataFrame, literal_deny_list: bool = False, unnamed: bool =
 
 
 def clean_flights(raw: DataFrame, key: str | None = FLIGHT_KEY, wrap: bool = False,
-                  literal_deny_list: bool = False, unnamed: bool = False) -> DataFrame:
+                  literal_deny_list: bool = False, unnamed: bool = False,
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """The clean table: deduplicate, narrow, convert clocks, recompute delays, drop incomplete.
 
     ``key`` names the table's copy key (None deduplicates on every column),
     ``wrap`` corrects delays for midnight crossings, ``literal_deny_list``
     keeps the deny list's misspelled entry as written and ``unnamed`` also
     drops the ``_cN`` columns a trailing header comma creates in CSV input.
+
+    ``columns`` (with a key) returns only the key and those clean columns.
+    Copies are identical, so the row-local completeness test gives the same
+    answer for every copy and may run before the distinct; the distinct then
+    needs only the key and the requested columns. The same rows come out,
+    but the shuffle carries a few columns instead of the whole clean row.
     """
+    if key is not None and columns is not None:
+        narrowed = narrow(raw, literal_deny_list=literal_deny_list, unnamed=unnamed)
+        complete = drop_incomplete(recompute_delays(convert_clocks(narrowed), wrap=wrap))
+        return deduplicate(complete, key, keep=list(columns))
     keep = kept_columns(raw, literal_deny_list, unnamed) if key is not None else None
     df = deduplicate(raw, key, keep=keep)
     df = narrow(df, literal_deny_list=literal_deny_list, unnamed=unnamed)

@@ -18,12 +18,15 @@ from tarmac.operators import metrics
 from tarmac.operators.cleaning import take_sample
 from tarmac.operators.splits import keyed_split_flag, random_split
 from tarmac.plans.cleaning import SAMPLE_SIZE, clean_records, raw_records, run_prepare
-from tarmac.schema import ANALYSIS_CATEGORIES, FLIGHT_KEY, LABEL, LABEL_DELAY_MINUTES
+from tarmac.schema import ANALYSIS_CATEGORIES, CORRELATION_COLUMNS, FLIGHT_KEY, LABEL, LABEL_DELAY_MINUTES
 from tarmac.sources.csv_files import read_csv
 from tarmac.workspace import run_folder
 
 SPLIT_SEED = 42
 TRAIN_FRACTION = 0.8
+# Clean columns the training table is built from.
+TRAINING_COLUMNS = ["Month", "DayOfWeek", "CRSDepTime", "Distance", "DepDelay",
+                    "Operating_Airline", "Origin", "Dest", "ArrDelay"]
 
 
 def late_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,37 +36,41 @@ def late_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean flights per training label (delayed: more than 25 minutes late)."""
-    return ops.class_balance(clean_records(spark, tables_dir))
+    return ops.class_balance(clean_records(spark, tables_dir, columns=["ArrDelay"]))
 
 
 def late_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late arrivals (over 15 minutes) per weekday, with the weekday's name."""
-    return ops.delays_by_weekday(clean_records(spark, tables_dir))
+    return ops.delays_by_weekday(clean_records(spark, tables_dir, columns=["DayOfWeek", "ArrDelay"]))
 
 
 def late_by_weekday_wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late arrivals per weekday with midnight-corrected delays."""
-    return ops.delays_by_weekday(clean_records(spark, tables_dir, wrap=True))
+    clean = clean_records(spark, tables_dir, wrap=True, columns=["DayOfWeek", "ArrDelay"])
+    return ops.delays_by_weekday(clean)
 
 
 def numeric_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation matrix of the twenty clean numeric columns, long form."""
-    return ops.correlation_matrix(clean_records(spark, tables_dir))
+    return ops.correlation_matrix(clean_records(spark, tables_dir, columns=list(CORRELATION_COLUMNS)))
 
 
 def numeric_correlations_wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The correlation matrix with midnight-corrected delays."""
-    return ops.correlation_matrix(clean_records(spark, tables_dir, wrap=True))
+    clean = clean_records(spark, tables_dir, wrap=True, columns=list(CORRELATION_COLUMNS))
+    return ops.correlation_matrix(clean)
 
 
 def late_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights, late arrivals and late share per carrier, code-share brand, origin and destination."""
-    return ops.delays_by_category(clean_records(spark, tables_dir), ANALYSIS_CATEGORIES)
+    clean = clean_records(spark, tables_dir, columns=[*ANALYSIS_CATEGORIES, "ArrDelay"])
+    return ops.delays_by_category(clean, ANALYSIS_CATEGORIES)
 
 
 def midnight_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean flights whose delays change under the midnight correction."""
-    return ops.midnight_distortion_count(clean_records(spark, tables_dir))
+    clean = clean_records(spark, tables_dir, columns=["DepDelay", "ArrDelay"])
+    return ops.midnight_distortion_count(clean)
 
 
 def analyse_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,51 +90,52 @@ def analyse_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean flight's arrival delay and 0/1 delay label."""
-    return clean_records(spark, tables_dir).select(
+    return clean_records(spark, tables_dir, columns=["ArrDelay"]).select(
         FLIGHT_KEY, "ArrDelay", delay_label("ArrDelay").alias(LABEL))
 
 
 def model_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's hour feature: minute clock divided by 100, rounded down."""
-    return clean_records(spark, tables_dir).select(
+    return clean_records(spark, tables_dir, columns=["CRSDepTime"]).select(
         FLIGHT_KEY, "CRSDepTime", departure_hour("CRSDepTime", 100).alias("hour"))
 
 
 def true_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The true scheduled departure hour: minute clock divided by 60, rounded down."""
-    return clean_records(spark, tables_dir).select(
+    return clean_records(spark, tables_dir, columns=["CRSDepTime"]).select(
         FLIGHT_KEY, "CRSDepTime", departure_hour("CRSDepTime", 60).alias("hour"))
 
 
 def summer_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for flights in June to August."""
-    return clean_records(spark, tables_dir).select(FLIGHT_KEY, "Month", summer_flag("Month").alias("is_summer"))
+    return clean_records(spark, tables_dir, columns=["Month"]).select(
+        FLIGHT_KEY, "Month", summer_flag("Month").alias("is_summer"))
 
 
 def holiday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for flights in November and December."""
-    return clean_records(spark, tables_dir).select(
+    return clean_records(spark, tables_dir, columns=["Month"]).select(
         FLIGHT_KEY, "Month", holiday_flag("Month").alias("is_holiday_season"))
 
 
 def day_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four day parts from the model's hour feature."""
     hour = departure_hour("CRSDepTime", 100)
-    return clean_records(spark, tables_dir).select(
+    return clean_records(spark, tables_dir, columns=["CRSDepTime"]).select(
         FLIGHT_KEY, hour.alias("hour"), time_of_day(hour).alias("time_of_day"))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour, summer, holiday-season and day-part features of each clean flight."""
     hour = departure_hour("CRSDepTime", 100)
-    return clean_records(spark, tables_dir).select(
+    return clean_records(spark, tables_dir, columns=["CRSDepTime", "Month"]).select(
         FLIGHT_KEY, hour.alias("hour"), summer_flag("Month").alias("is_summer"),
         holiday_flag("Month").alias("is_holiday_season"), time_of_day(hour).alias("time_of_day"))
 
 
 def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training table: six numeric inputs, three codes and the label per clean flight."""
-    return clean_records(spark, tables_dir).select(
+    return clean_records(spark, tables_dir, columns=TRAINING_COLUMNS).select(
         FLIGHT_KEY, "Month", "DayOfWeek", "CRSDepTime", "Distance", "DepDelay",
         departure_hour("CRSDepTime", 100).alias("hour"),
         "Operating_Airline", "Origin", "Dest", delay_label("ArrDelay").alias(LABEL))
@@ -135,7 +143,7 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable 80/20 split keyed by flight_id."""
-    return clean_records(spark, tables_dir).select(
+    return clean_records(spark, tables_dir, columns=[]).select(
         FLIGHT_KEY, keyed_split_flag(FLIGHT_KEY, SPLIT_SEED, TRAIN_FRACTION).alias("is_train"))
 
 
@@ -146,14 +154,14 @@ def seeded_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     the two sampled sides are disjoint and complete.
     """
     out = run_folder(spark, "random_split")
-    clean_records(spark, tables_dir).select(FLIGHT_KEY).write.parquet(f"{out}/ids")
+    clean_records(spark, tables_dir, columns=[]).select(FLIGHT_KEY).write.parquet(f"{out}/ids")
     ids = spark.read.parquet(f"{out}/ids")
     return random_split(ids, (TRAIN_FRACTION, 1 - TRAIN_FRACTION), SPLIT_SEED)
 
 
 def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean flights per (split side, delay label)."""
-    clean = clean_records(spark, tables_dir)
+    clean = clean_records(spark, tables_dir, columns=["ArrDelay"])
     return (clean.select(keyed_split_flag(FLIGHT_KEY, SPLIT_SEED, TRAIN_FRACTION).alias("is_train"),
                          delay_label("ArrDelay").alias(LABEL))
             .groupBy("is_train", LABEL).agg(F.count(F.lit(1)).alias("n")))
@@ -161,7 +169,8 @@ def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stand_in_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean flights with the label and a fixed-rule prediction (DepDelay over 25)."""
-    return clean_records(spark, tables_dir).select(
+    columns = ["DepDelay", "Origin", "Dest", "Operating_Airline", "ArrDelay"]
+    return clean_records(spark, tables_dir, columns=columns).select(
         FLIGHT_KEY, "DepDelay", "Origin", "Dest", "Operating_Airline",
         delay_label("ArrDelay").alias("label"),
         delay_label("DepDelay", LABEL_DELAY_MINUTES).alias("prediction"))
@@ -204,5 +213,6 @@ def route_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's log line for each of the 1,000 lowest-id clean flights."""
-    sample = take_sample(clean_records(spark, tables_dir), SAMPLE_SIZE, key=FLIGHT_KEY)
+    clean = clean_records(spark, tables_dir, columns=["Origin", "Dest", "ArrDelay"])
+    sample = take_sample(clean, SAMPLE_SIZE, key=FLIGHT_KEY)
     return sample.select(FLIGHT_KEY, producer_line(F.col("Origin"), F.col("Dest"), F.col("ArrDelay")).alias("line"))

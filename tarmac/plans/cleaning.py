@@ -33,10 +33,14 @@ def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_records(spark: SparkSession, tables_dir: str, wrap: bool = False,
-                  literal_deny_list: bool = False) -> DataFrame:
-    """The clean table as a lazy plan over the raw records."""
+                  literal_deny_list: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """The clean table as a lazy plan over the raw records.
+
+    ``columns`` limits the result to flight_id and those columns, which keeps
+    the deduplicating shuffle as narrow as the query needs.
+    """
     return ops.clean_flights(raw_records(spark, tables_dir), key=FLIGHT_KEY, wrap=wrap,
-                             literal_deny_list=literal_deny_list)
+                             literal_deny_list=literal_deny_list, columns=columns)
 
 
 @dataclass

@@ -25,7 +25,7 @@ from tarmac.operators import metrics
 from tarmac.operators.splits import keyed_split_flag
 from tarmac.plans.analysis import SPLIT_SEED, TRAIN_FRACTION
 from tarmac.plans.cleaning import clean_records
-from tarmac.schema import FLIGHT_KEY, LABEL
+from tarmac.schema import CATEGORY_FEATURES, FLIGHT_KEY, LABEL
 from tarmac.workspace import run_folder
 
 MODEL_INPUTS = ("Month", "DayOfWeek", "CRSDepTime", "Distance", "DepDelay",
@@ -41,7 +41,7 @@ def model_input(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     those passes from repeating the deduplicating shuffle and gives stable
     partitions for seeded sampling.
     """
-    clean = clean_records(spark, tables_dir)
+    clean = clean_records(spark, tables_dir, columns=[*MODEL_INPUTS, "ArrDelay"])
     data = clean.select(
         FLIGHT_KEY, *MODEL_INPUTS, delay_label("ArrDelay").alias(LABEL),
         keyed_split_flag(FLIGHT_KEY, SPLIT_SEED, TRAIN_FRACTION).alias("is_train"))
@@ -225,7 +225,7 @@ def category_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each carrier and airport code with its row count and index."""
-    return pre.category_vocabulary(clean_records(spark, tables_dir))
+    return pre.category_vocabulary(clean_records(spark, tables_dir, columns=list(CATEGORY_FEATURES)))
 
 
 def assembled_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def lines_to_files(lines: DataFrame, folder: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = True,
-             keep_empty_strings: bool = False) -> DataFrame:
+             keep_empty_strings: bool = False, schema: str | None = None) -> DataFrame:
     """Read a folder of headed, comma-separated files (searched recursively).
 
     With ``infer_types`` each column's type is inferred over all rows (int,
@@ -44,9 +44,14 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = True,
     null, missing trailing fields are null and surplus ones are dropped; an
     empty header name becomes ``_c<position>``. ``keep_empty_strings`` reads a
     quoted empty field (``""``, as :func:`write_csv` writes an empty string)
-    as an empty string while unquoted empty fields stay null.
+    as an empty string while unquoted empty fields stay null. A declared
+    ``schema`` (DDL) replaces inference, which otherwise costs one extra full
+    pass over the files.
     """
     reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+        infer_types = False
     if keep_empty_strings:
         # Only unquoted empty fields map to this marker, and so to null.
         reader = reader.option("nullValue", "\u0000")

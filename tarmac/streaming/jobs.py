@@ -17,21 +17,27 @@ from tarmac.functions.messages import encode_json
 from tarmac.operators.cleaning import take_sample
 from tarmac.plans.cleaning import SAMPLE_SIZE, clean_records
 from tarmac.plans.training import trained_models
-from tarmac.schema import FLIGHT_KEY
-from tarmac.sources.topic import publish, subscribe_landed, subscribe_text
+from tarmac.learning.classifier import load
+from tarmac.schema import FLIGHT_KEY, FLIGHT_TOPIC
+from tarmac.sources.topic import publish, subscribe, subscribe_landed, subscribe_text
 from tarmac.streaming.scoring import coerce, score_messages, stand_in_prediction, with_hour
 from tarmac.workspace import run_folder
 
 LANDED = ["msg_id", "topic_partition", "topic_offset", "sent_at"]
 
 
-def start_file_sink(stream: DataFrame, out: str, name: str = "sink") -> StreamingQuery:
-    """Start ``stream`` into a Parquet folder with its own checkpoint, processing what is available."""
+def start_file_sink(stream: DataFrame, out: str, name: str = "sink",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Start ``stream`` into a Parquet folder with its own checkpoint.
+
+    ``trigger`` takes Spark's trigger keywords; the default processes what is
+    available and stops, ``{"processingTime": "10 seconds"}`` keeps running.
+    """
     return (stream.writeStream.format("parquet")
             .outputMode("append")
             .option("path", f"{out}/{name}")
             .option("checkpointLocation", f"{out}/{name}_checkpoint")
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
@@ -89,6 +95,22 @@ def score_flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_message(spark, run_file_sink(stream, out))
 
 
+def start_topic_scoring(spark: SparkSession, bootstrap_servers: str, models_run: str, out: str,
+                        topic: str = FLIGHT_TOPIC, starting_offsets: str = "latest",
+                        trigger: dict | None = None) -> StreamingQuery:
+    """The long-running consumer: score every message of a Kafka topic with saved models.
+
+    Both models are loaded once from ``models_run`` (a model-store run folder).
+    Each message keeps its partition and offset, which identify it; results
+    and rejects go to one Parquet sink under ``out`` with its checkpoint, so a
+    restart resumes after the last committed offsets.
+    """
+    prep, model = load(f"{models_run}/preprocessing", f"{models_run}/classifier")
+    stream = subscribe(spark, topic, bootstrap_servers, starting_offsets)
+    scored = score_messages(stream, prep, model, ["topic_partition", "topic_offset", "sent_at"])
+    return start_file_sink(scored, out, trigger=trigger or {"processingTime": "10 seconds"})
+
+
 def replay_sample_predictions(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
     """Publish the 1,000 lowest-id clean flights as message files and score them as a stream.
 
