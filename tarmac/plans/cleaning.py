@@ -136,6 +136,11 @@ def prepare_flights_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_prepare(spark, raw, out, key=None, unnamed=True).clean
 
 
+def distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw records with exact repeats removed, every raw column kept."""
+    return ops.deduplicate(raw_records(spark, tables_dir), FLIGHT_KEY)
+
+
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw, distinct and clean row counts of the flight records in one pass."""
     return ops.row_count_audit(raw_records(spark, tables_dir), key=FLIGHT_KEY)
@@ -220,5 +225,5 @@ def csv_sink_single(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw flight as one JSON object of text values."""
-    raw = ops.deduplicate(raw_records(spark, tables_dir), FLIGHT_KEY)
+    raw = distinct_records(spark, tables_dir)
     return raw.select(FLIGHT_KEY, encode_json(raw.columns).alias("payload"))
