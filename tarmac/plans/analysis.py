@@ -12,13 +12,12 @@ from tarmac.functions.features import (
     summer_flag,
     time_of_day,
 )
-from tarmac.functions.messages import consumer_line, prediction_label, producer_line
+from tarmac.functions.messages import producer_line
 from tarmac.operators import analysis as ops
-from tarmac.operators import metrics
 from tarmac.operators.cleaning import take_sample
 from tarmac.operators.splits import keyed_split_flag, random_split
 from tarmac.plans.cleaning import SAMPLE_SIZE, clean_records, raw_records, run_prepare
-from tarmac.schema import ANALYSIS_CATEGORIES, CORRELATION_COLUMNS, FLIGHT_KEY, LABEL, LABEL_DELAY_MINUTES
+from tarmac.schema import ANALYSIS_CATEGORIES, CORRELATION_COLUMNS, FLIGHT_KEY, LABEL
 from tarmac.sources.csv_files import read_csv
 from tarmac.workspace import run_folder
 
@@ -167,52 +166,9 @@ def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("is_train", LABEL).agg(F.count(F.lit(1)).alias("n")))
 
 
-def _stand_in_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean flights with the label and a fixed-rule prediction (DepDelay over 25)."""
-    columns = ["DepDelay", "Origin", "Dest", "Operating_Airline", "ArrDelay"]
-    return clean_records(spark, tables_dir, columns=columns).select(
-        FLIGHT_KEY, "DepDelay", "Origin", "Dest", "Operating_Airline",
-        delay_label("ArrDelay").alias("label"),
-        delay_label("DepDelay", LABEL_DELAY_MINUTES).alias("prediction"))
-
-
-def stand_in_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact ROC area of DepDelay as a stand-in score for the delay label."""
-    return metrics.roc_auc(_stand_in_scored(spark, tables_dir), "DepDelay", "label")
-
-
-def stand_in_roc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ROC area from a curve of at most 1,000 points, the evaluator's default."""
-    return metrics.roc_auc_binned(_stand_in_scored(spark, tables_dir), "DepDelay", "label")
-
-
-def stand_in_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accuracy and weighted F1/precision/recall of the fixed-rule prediction."""
-    return metrics.classification_metrics(_stand_in_scored(spark, tables_dir), "label", "prediction")
-
-
-def stand_in_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per (label, fixed-rule prediction)."""
-    return metrics.confusion_counts(_stand_in_scored(spark, tables_dir), "label", "prediction")
-
-
-def stand_in_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consumer's label text for the fixed-rule prediction."""
-    scored = _stand_in_scored(spark, tables_dir)
-    pred = F.col("prediction").cast("double")
-    return scored.select(FLIGHT_KEY, pred.alias("prediction"), prediction_label(pred).alias("label"))
-
-
-def route_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consumer's route line with carrier and predicted label for each clean flight."""
-    scored = _stand_in_scored(spark, tables_dir)
-    label = prediction_label(F.col("prediction").cast("double"))
-    return scored.select(FLIGHT_KEY, consumer_line(
-        F.col("Origin"), F.col("Dest"), F.col("Operating_Airline"), label).alias("line"))
-
-
 def publish_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's log line for each of the 1,000 lowest-id clean flights."""
     clean = clean_records(spark, tables_dir, columns=["Origin", "Dest", "ArrDelay"])
     sample = take_sample(clean, SAMPLE_SIZE, key=FLIGHT_KEY)
-    return sample.select(FLIGHT_KEY, producer_line(F.col("Origin"), F.col("Dest"), F.col("ArrDelay")).alias("line"))
+    line = producer_line(F.col("Origin"), F.col("Dest"), F.col("ArrDelay"))
+    return sample.select(FLIGHT_KEY, line.alias("line"))

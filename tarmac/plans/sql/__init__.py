@@ -23,7 +23,12 @@ def _uses(body: str, shared: str) -> bool:
 
 def compose(name: str) -> str:
     """The self-contained SQL for ``name``, with the shared tables it uses defined inline."""
-    body = _read(name)
+    return with_shared_tables(_read(name), name)
+
+
+def with_shared_tables(body: str, name: str = "") -> str:
+    """``body`` with the shared tables it names (such as ``clean_flights``) defined inline."""
+    body = body.strip().rstrip(";")
     needed = {s for s in _SHARED if s != name and _uses(body, s)}
     # Shared tables may build on earlier ones; close over those in order.
     for s in reversed(_SHARED):

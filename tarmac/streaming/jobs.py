@@ -20,7 +20,7 @@ from tarmac.plans.training import trained_models
 from tarmac.learning.classifier import load
 from tarmac.schema import FLIGHT_KEY, FLIGHT_TOPIC
 from tarmac.sources.topic import publish, subscribe, subscribe_landed, subscribe_text
-from tarmac.streaming.scoring import coerce, score_messages, stand_in_prediction, with_hour
+from tarmac.streaming.scoring import coerce, score_messages, with_hour
 from tarmac.workspace import run_folder
 
 LANDED = ["msg_id", "topic_partition", "topic_offset", "sent_at"]
@@ -67,14 +67,6 @@ def topic_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_file_sink(stream, out))
 
 
-def prediction_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append one fixed-rule prediction per message to a folder with a checkpoint."""
-    out = run_folder(spark, "prediction_sink")
-    coerced = coerce(landed_messages(spark, tables_dir), ["msg_id"])
-    stream = coerced.select("msg_id", stand_in_prediction().alias("prediction"), "error")
-    return one_per_message(spark, run_file_sink(stream, out))
-
-
 def land_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode messages into typed model inputs as they arrive; rejected ones are left out."""
     out = run_folder(spark, "land_messages_stream")

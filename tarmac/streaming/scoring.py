@@ -21,7 +21,7 @@ from tarmac.functions.messages import (
     prediction_label,
 )
 from tarmac.learning.classifier import score
-from tarmac.schema import DECODED_FIELDS, LABEL_DELAY_MINUTES, MESSAGE_FIELDS
+from tarmac.schema import DECODED_FIELDS, MESSAGE_FIELDS
 
 _PARSED = "_parsed"
 MODEL_FIELDS = tuple(name for name, _, _ in MESSAGE_FIELDS)
@@ -51,12 +51,6 @@ def raw_text(name: str):
     return lambda parsed, payload: field_text(parsed, name, payload)
 
 
-def stand_in_prediction() -> Column:
-    """Fixed-rule prediction (DepDelay over 25 minutes), null for rejected messages."""
-    return F.when(F.col("error").isNull(),
-                  F.when(F.col("DepDelay") > LABEL_DELAY_MINUTES, 1.0).otherwise(0.0))
-
-
 def with_hour(coerced: DataFrame, divisor: int = 100) -> DataFrame:
     return coerced.withColumn("hour", departure_hour("CRSDepTime", divisor))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import messaging, training
 from tarmac.sources.topic import subscribe_landed
 from tarmac.streaming import jobs
-from tarmac.streaming.scoring import coerce, stand_in_prediction
+from tarmac.streaming.scoring import coerce
 
 
 def _rows(df, key):
@@ -36,11 +36,8 @@ def test_restart_from_checkpoint_adds_no_rows(spark, small, tmp_path):
     assert n == spark.read.parquet(f"{small}/flight_messages.parquet").count()
 
 
-def test_prediction_and_landing_streams(spark, small):
-    sink = jobs.prediction_sink(spark, small)
+def test_landing_stream_keeps_accepted_messages(spark, small):
     coerced = messaging.coerced_messages(spark, small)
-    expected = coerced.select("msg_id", stand_in_prediction().alias("prediction"), "error")
-    assert sorted(map(tuple, sink.collect())) == sorted(map(tuple, expected.collect()))
     landed = jobs.land_messages_stream(spark, small)
     assert landed.count() == coerced.where(F.col("error").isNull()).count()
     assert landed.where(F.col("hour") != F.floor(F.col("CRSDepTime") / 100)).count() == 0
