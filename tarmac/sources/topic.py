@@ -57,6 +57,23 @@ def subscribe(spark: SparkSession, topic: str = FLIGHT_TOPIC, bootstrap_servers:
     )
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def subscribe_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A landed-message table as a file stream, whether stored as one file or a folder of parts."""
+    path = path.rstrip("/")
+    if _is_folder(spark, path):
+        return subscribe_landed(spark, path, max_files_per_trigger=max_files_per_trigger)
+    folder, _, name = path.rpartition("/")
+    return subscribe_landed(spark, folder or ".", file_glob=name, max_files_per_trigger=max_files_per_trigger)
+
+
 def subscribe_landed(spark: SparkSession, folder: str, file_glob: str | None = None,
                      max_files_per_trigger: int = 1) -> DataFrame:
     """Landed messages (Parquet files) in ``folder`` as a file stream, oldest file first."""

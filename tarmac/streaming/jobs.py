@@ -19,9 +19,9 @@ from tarmac.plans.cleaning import SAMPLE_SIZE, clean_records
 from tarmac.plans.training import trained_models
 from tarmac.learning.classifier import load
 from tarmac.schema import FLIGHT_KEY, FLIGHT_TOPIC
-from tarmac.sources.topic import publish, subscribe, subscribe_landed, subscribe_text
+from tarmac.sources.topic import publish, subscribe, subscribe_table, subscribe_text
 from tarmac.streaming.scoring import coerce, score_messages, with_hour
-from tarmac.workspace import run_folder
+from tarmac.workspace import run_folder, table_path
 
 LANDED = ["msg_id", "topic_partition", "topic_offset", "sent_at"]
 
@@ -52,7 +52,7 @@ def run_file_sink(stream: DataFrame, out: str, name: str = "sink") -> str:
 
 def landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed message table of ``tables_dir`` as a stream, oldest file first."""
-    return subscribe_landed(spark, tables_dir.rstrip("/"), file_glob="flight_messages.parquet")
+    return subscribe_table(spark, table_path(tables_dir, "flight_messages"))
 
 
 def one_per_message(spark: SparkSession, folder: str, key: str = "msg_id") -> DataFrame:

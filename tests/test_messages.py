@@ -109,3 +109,43 @@ def test_decode_exposes_all_fields(spark):
     df = spark.createDataFrame([(1, '{"Month": 7, "Origin": "A1", "TaxiOut": 15.0}')], "msg_id long, payload string")
     row = decode(df, ["msg_id"]).first()
     assert row.is_object and row.Month == "7" and row.Origin == "A1" and row.TaxiOut == "15.0" and row.Dest is None
+
+
+def _same_value(text, value):
+    import datetime
+    import math
+    if value is None:
+        return text is None
+    if isinstance(value, float):
+        return (text == "NaN") if math.isnan(value) else float(text) == value
+    if isinstance(value, datetime.date):
+        return text == value.isoformat()
+    if isinstance(value, int):
+        return text == str(value)
+    return text == value
+
+
+def test_raw_rows_encode_to_text_objects(spark, odd):
+    import json
+    from tarmac.plans.cleaning import raw_json, raw_records
+    raw = {r.flight_id: r.asDict() for r in raw_records(spark, odd).collect()}
+    encoded = raw_json(spark, odd).collect()
+    assert len(encoded) == len(raw)
+    for row in encoded:
+        obj = json.loads(row.payload)
+        source = raw[row.flight_id]
+        assert list(obj) == list(source)
+        assert all(v is None or isinstance(v, str) for v in obj.values())
+        assert all(_same_value(obj[k], source[k]) for k in source), row.flight_id
+
+
+def test_published_sample_carries_every_clean_column(spark, tiny):
+    import json
+    from tarmac.plans.cleaning import clean_records
+    clean = {r.flight_id: r.asDict() for r in clean_records(spark, tiny).collect()}
+    published = messaging.publish_flight_sample(spark, tiny).collect()
+    assert len(published) == min(1000, len(clean))
+    assert {r.flight_id for r in published} == set(sorted(clean)[:1000])
+    for row in published:
+        obj = json.loads(row.payload)
+        assert all(_same_value(obj[k], v) for k, v in clean[row.flight_id].items())

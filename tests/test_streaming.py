@@ -54,6 +54,14 @@ def test_replayed_sample_matches_batch_scoring(spark, small):
     assert labels <= {"ATRASADO ✈ ", "A TEMPO ✅"}
 
 
+def test_table_stream_reads_a_folder_of_parts(spark, small, tmp_path):
+    from tarmac.sources.topic import subscribe_table
+    folder = str(tmp_path / "landed")
+    spark.read.parquet(f"{small}/flight_messages.parquet").repartition(3).write.parquet(folder)
+    out = jobs.run_file_sink(subscribe_table(spark, folder), str(tmp_path / "out"))
+    assert spark.read.parquet(out).count() == spark.read.parquet(folder).count()
+
+
 def test_file_stream_runs_in_several_batches(spark, small, tmp_path):
     folder = str(tmp_path / "messages")
     rows = spark.read.parquet(f"{small}/flight_messages.parquet").select("payload").repartition(3)
