@@ -76,10 +76,6 @@ def is_object(parsed: Column, payload: Column | str) -> Column:
     )
 
 
-def _variant_kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_nested_or_boolean(kind: Column) -> Column:
     return (kind == "BOOLEAN") | kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
@@ -90,18 +86,18 @@ def field_text(parsed: Column, name: str, payload: Column | str) -> Column:
     if name not in TEXT_FIELDS:
         return value
     p = F.col(payload) if isinstance(payload, str) else payload
-    kind = _variant_kind(value)
+    kind = F.schema_of_variant(value)
     return (
         F.when(value.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.variant_get(value, "$", "string"))
-        .when(kind == "BOOLEAN", F.variant_get(value, "$", "string"))
+        .when((kind == "STRING") | (kind == "BOOLEAN"), F.variant_get(value, "$", "string"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.to_json(value))
         # A JSON number: read its digits from the text, as written.
         .otherwise(F.get_json_object(p, f"$.{name}"))
     )
 
 
-def decoded_fields(parsed: Column, payload: Column | str, fields: Sequence[str] = DECODED_FIELDS) -> list[Column]:
+def decoded_fields(parsed: Column, payload: Column | str,
+                   fields: Sequence[str] = DECODED_FIELDS) -> list[Column]:
     """``is_object`` plus every requested field as text; all null when not an object."""
     ok = is_object(parsed, payload)
     cols = [ok.alias("is_object")]
@@ -142,7 +138,7 @@ def coerced_fields(parsed: Column, payload: Column | str) -> tuple[list[Column],
     for name, kind, default in MESSAGE_FIELDS:
         if kind == "string":
             raw = parsed[name]
-            bad = raw.isNotNull() & _is_nested_or_boolean(_variant_kind(raw))
+            bad = raw.isNotNull() & _is_nested_or_boolean(F.schema_of_variant(raw))
             value = F.coalesce(field_text(parsed, name, payload), F.lit(default))
         else:
             value, bad = _coerce_number(parsed[name], kind, default)
@@ -158,7 +154,8 @@ def coerced_fields(parsed: Column, payload: Column | str) -> tuple[list[Column],
     return cols, error.alias("error")
 
 
-def prediction_label(prediction: Column | str, delayed: str = DELAYED_TEXT, on_time: str = ON_TIME_TEXT) -> Column:
+def prediction_label(prediction: Column | str, delayed: str = DELAYED_TEXT,
+                     on_time: str = ON_TIME_TEXT) -> Column:
     """Consumer label text for a 0/1 prediction: ``delayed`` for 1.0, else ``on_time``."""
     p = F.col(prediction) if isinstance(prediction, str) else prediction
     return F.when(p == 1.0, F.lit(delayed)).otherwise(F.lit(on_time))

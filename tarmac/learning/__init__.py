@@ -1,0 +1 @@
+"""Delay-model preprocessing, boosted-tree classifier and model store."""

@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, analysis, splits and evaluation metrics."""

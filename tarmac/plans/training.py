@@ -152,7 +152,8 @@ def train_delay_model_literal(spark: SparkSession, tables_dir: str) -> DataFrame
     clf.save(prep, model, f"{run}/preprocessing", f"{run}/classifier")
     scored = model.transform(test_rows).withColumns({
         "margin": clf.margin(), "probability": clf.delay_probability()})
-    scored.select(FLIGHT_KEY, LABEL, "margin", "probability", "prediction").write.parquet(f"{run}/test_scores")
+    scored = scored.select(FLIGHT_KEY, LABEL, "margin", "probability", "prediction")
+    scored.write.parquet(f"{run}/test_scores")
     scores = spark.read.parquet(f"{run}/test_scores")
     n_test = scores.count()
     n_total = prepared.count()

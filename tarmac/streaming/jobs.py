@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.messages import encode_json
-from tarmac.operators.cleaning import take_sample
+from tarmac.operators.cleaning import deduplicate, take_sample
 from tarmac.plans.cleaning import SAMPLE_SIZE, clean_records
 from tarmac.plans.training import trained_models
 from tarmac.learning.classifier import load
@@ -56,8 +56,12 @@ def landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_per_message(spark: SparkSession, folder: str, key: str = "msg_id") -> DataFrame:
-    """A sink folder read back with one row per message id (copies are identical)."""
-    return spark.read.parquet(folder).dropDuplicates([key])
+    """A sink folder read back with one row per message id.
+
+    Rows of re-landed copies are identical, so a hash distinct removes them;
+    copies of one id merge in the map-side partial aggregate.
+    """
+    return deduplicate(spark.read.parquet(folder), key)
 
 
 def topic_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:

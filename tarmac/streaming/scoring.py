@@ -63,7 +63,8 @@ def score_messages(messages: DataFrame, prep: PipelineModel, model: GBTClassific
     sees a null, and their prediction, label and line are nulled afterwards:
     predictions and rejects stay in one output that shares one checkpoint.
     """
-    shown = {"_origin": raw_text("Origin"), "_dest": raw_text("Dest"), "_carrier": raw_text("Operating_Airline")}
+    shown = {"_origin": raw_text("Origin"), "_dest": raw_text("Dest"),
+             "_carrier": raw_text("Operating_Airline")}
     coerced = coerce(messages, keep, payload, extra=shown)
     defaults = {name: F.coalesce(F.col(name), F.lit(default).cast(kind))
                 for name, kind, default in MESSAGE_FIELDS}
