@@ -176,3 +176,21 @@ def test_clean_from_csv_matches_plain_python(spark, small):
     expected = _clean_in_python(header, rows)
     got = cleaning.prepare_flights_from_csv(spark, small).collect()
     assert Counter(map(tuple, got)) == expected
+
+
+def test_sample_rows_are_clean_rows(spark, tiny):
+    sample = cleaning.flight_sample(spark, tiny)
+    clean = cleaning.clean_records(spark, tiny)
+    n = clean.count()
+    assert sample.count() == min(1000, n)
+    assert sample.select("flight_id").distinct().count() == sample.count()
+    assert sample.exceptAll(clean).count() == 0
+
+
+def test_random_split_covers_every_row_once(spark, small):
+    from tarmac.plans import analysis
+    split = analysis.seeded_random_split(spark, small)
+    n = cleaning.clean_records(spark, small, columns=[]).count()
+    assert split.count() == n == split.select("flight_id").distinct().count()
+    share = split.where("is_train").count() / n
+    assert abs(share - 0.8) <= 4 * (0.16 / n) ** 0.5

@@ -85,3 +85,25 @@ def test_preprocessing_is_fitted_on_training_rows_only(spark, small, trained):
     vocab = trained.prep.stages[1].labelsArray
     train_codes = trained.inputs(spark).where("is_train").select("Origin").distinct().count()
     assert len(vocab[1]) == train_codes
+
+
+def test_hold_out_scores_obey_their_laws(spark, small, trained):
+    scores = training.hold_out_scores(spark, small)
+    assert scores.where((F.col("probability") <= 0) | (F.col("probability") >= 1)).count() == 0
+    assert scores.where((F.col("prediction") == 1.0) != (F.col("probability") > 0.5)).count() == 0
+
+
+def test_literal_training_keeps_its_laws(spark, small):
+    row = training.train_delay_model_literal(spark, small).first()
+    n = analysis.keyed_split(spark, small).count()
+    assert row.n_train + row.n_test == n
+    assert abs(row.n_train / n - 0.8) <= 4 * math.sqrt(0.16 / n)
+    assert row.auc >= 0.85 and row.weighted_recall == pytest.approx(row.accuracy, abs=1e-12)
+
+
+def test_true_hour_training_saves_its_divisor(spark, small, trained):
+    row = training.train_delay_model_true_hour(spark, small).first()
+    assert (row.n_train, row.n_test) == (trained.record["n_train"], trained.record["n_test"])
+    assert row.auc >= 0.85
+    true_hour = training.trained_models(spark, small, hour_divisor=60)
+    assert "/ 60" in true_hour.prep.stages[0].getStatement()

@@ -71,3 +71,17 @@ def test_file_stream_runs_in_several_batches(spark, small, tmp_path):
     query.awaitTermination()
     commits = os.listdir(str(tmp_path / "out" / "sink_checkpoint" / "commits"))
     assert len([c for c in commits if c.isdigit()]) == 3
+
+
+def test_consumer_line_shows_raw_payload_values(spark, tiny):
+    import message_rules as rules
+    payloads = {r.msg_id: r.payload for r in spark.read.parquet(f"{tiny}/flight_messages.parquet").collect()}
+    for row in messaging.rescore_landed_messages(spark, tiny).collect():
+        if row.error is not None:
+            assert row.line is None and row.prediction is None
+            continue
+        obj = rules.parse(payloads[row.msg_id])
+        shown = [rules.text_of(obj.get(k)) for k in ("Origin", "Dest", "Operating_Airline")]
+        shown = ["None" if v is None else v for v in shown]
+        assert row.line == f"{shown[0]} → {shown[1]} | {shown[2]} | Previsão: {row.label}"
+        assert row.label == ("ATRASADO ✈ " if row.prediction == 1.0 else "A TEMPO ✅")
