@@ -50,9 +50,13 @@ def run_file_sink(stream: DataFrame, out: str, name: str = "sink") -> str:
     return f"{out}/{name}"
 
 
-def landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed message table of ``tables_dir`` as a stream, oldest file first."""
-    return subscribe_table(spark, table_path(tables_dir, "flight_messages"))
+LANDED_FILES_PER_BATCH = 32
+
+
+def landed_messages(spark: SparkSession, tables_dir: str,
+                    files_per_batch: int = LANDED_FILES_PER_BATCH) -> DataFrame:
+    """The landed message table of ``tables_dir`` as a stream, oldest files first."""
+    return subscribe_table(spark, table_path(tables_dir, "flight_messages"), files_per_batch)
 
 
 def one_per_message(spark: SparkSession, folder: str, key: str = "msg_id") -> DataFrame:
