@@ -63,14 +63,17 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out: str, key: str | None =
 
     The clean table is written as Parquet under ``out`` first, which cuts the
     lineage: the CSV copy and the sample read that table instead of redoing
-    the deduplicating shuffle, and a lost executor only re-reads files. Raw,
-    distinct and clean counts are observed while that single pass runs and are
-    reported in ``out/row_counts`` (one JSON row) and the job log.
+    the deduplicating shuffle, and a lost executor only re-reads files. The
+    distinct and clean counts are observed after the shuffle, in the stage
+    that writes, where each partition's count is applied once even when tasks
+    are retried. All three counts are reported in ``out/row_counts`` (one JSON
+    row) and the job log.
     """
-    seen_raw, seen_distinct, seen_clean = Observation("raw"), Observation("distinct"), Observation("clean")
+    seen_distinct, seen_clean = Observation("distinct"), Observation("clean")
     keep = ops.kept_columns(raw, unnamed=unnamed) if key is not None else None
-    counted_raw = raw.observe(seen_raw, F.count(F.lit(1)).alias("n"))
-    deduped = ops.deduplicate(counted_raw, key, keep=keep)
+    # Counted on its own: for Parquet this reads only file metadata.
+    raw_rows = raw.count()
+    deduped = ops.deduplicate(raw, key, keep=keep)
     narrowed = ops.narrow(deduped, unnamed=unnamed).observe(seen_distinct, F.count(F.lit(1)).alias("n"))
     converted = ops.recompute_delays(ops.convert_clocks(narrowed), wrap=wrap)
     clean = ops.drop_incomplete(converted).observe(seen_clean, F.count(F.lit(1)).alias("n"))
@@ -83,7 +86,7 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out: str, key: str | None =
     sample_csv = write_csv(ops.take_sample(written, sample_size, sample_key), f"{out}/streaming_dataset")
     result = PreparedFlights(
         clean=written, table=table, clean_csv=clean_csv, sample_csv=sample_csv,
-        raw_rows=int(seen_raw.get["n"]), distinct_rows=int(seen_distinct.get["n"]),
+        raw_rows=raw_rows, distinct_rows=int(seen_distinct.get["n"]),
         clean_rows=int(seen_clean.get["n"]),
     )
     spark.createDataFrame(

@@ -82,7 +82,8 @@ def evaluate(scores: DataFrame) -> dict:
 
 
 def _key(tables_dir: str, hour_divisor: int, settings: clf.BoostingSettings) -> str:
-    return store.store_key(os.path.abspath(tables_dir), hour_divisor, settings.tag(), "keyed-split")
+    location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    return store.store_key(location.rstrip("/"), hour_divisor, settings.tag(), "keyed-split")
 
 
 def train(spark: SparkSession, tables_dir: str, hour_divisor: int = 100,

@@ -38,7 +38,8 @@ def test_narrow_queries_shuffle_only_their_columns(spark, tiny):
     plan = _plan(cleaning.clean_records(spark, tiny, columns=["DayOfWeek", "ArrDelay"]))
     keys = _exchange_keys(plan)
     assert len(keys) == 1
-    assert sorted(k.split("#")[0].strip() for k in keys[0].split(", ")) == ["ArrDelay", "DayOfWeek", "flight_id"]
+    shuffled = sorted(k.split("#")[0].strip() for k in keys[0].split(", "))
+    assert shuffled == ["ArrDelay", "DayOfWeek", "flight_id"]
     # The completeness filter runs before the shuffle.
     assert plan.index("Exchange") < plan.index("Filter")
 
