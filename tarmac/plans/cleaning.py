@@ -82,8 +82,10 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out: str, key: str | None =
     clean.write.mode("errorifexists").parquet(table)
     written = spark.read.parquet(table)
 
-    clean_csv = write_csv(written, f"{out}/clean_dataset")
-    sample_csv = write_csv(ops.take_sample(written, sample_size, sample_key), f"{out}/streaming_dataset")
+    # Both folders belong to this run; replacing them keeps a retried job idempotent.
+    clean_csv = write_csv(written, f"{out}/clean_dataset", mode="overwrite")
+    sample = ops.take_sample(written, sample_size, sample_key)
+    sample_csv = write_csv(sample, f"{out}/streaming_dataset", mode="overwrite")
     result = PreparedFlights(
         clean=written, table=table, clean_csv=clean_csv, sample_csv=sample_csv,
         raw_rows=raw_rows, distinct_rows=int(seen_distinct.get["n"]),

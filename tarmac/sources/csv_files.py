@@ -84,13 +84,14 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = True,
     )
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> str:
     """Write ``df`` as headed CSV files, text kept exactly (spaces, empty strings).
 
     By default every partition writes its own file in parallel. ``single_file``
     moves all rows to one final task so the folder holds exactly one data
     file; the work before that shuffle stays parallel. ``mode`` follows
-    Spark's save modes; the default replaces the folder's contents.
+    Spark's save modes; by default an existing folder is an error, and
+    ``"overwrite"`` replaces its contents when the caller asks for that.
     """
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)

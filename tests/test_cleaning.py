@@ -75,7 +75,9 @@ def test_csv_roundtrip_keeps_spaces_and_empty_strings(spark, tmp_path):
     df = spark.createDataFrame([(1, " A1", "", "x, y"), (2, "B2 ", "z", "é")], "id int, a string, b string, c string")
     target = str(tmp_path / "out")
     write_csv(df, target, single_file=True)
-    write_csv(df, target, single_file=True)  # overwrite, not append
+    with pytest.raises(Exception):
+        write_csv(df, target, single_file=True)
+    write_csv(df, target, single_file=True, mode="overwrite")  # replaces, not appends
     files = [f for f in os.listdir(target) if f.endswith(".csv")]
     assert len(files) == 1
     with open(os.path.join(target, files[0]), encoding="utf-8") as fh:
