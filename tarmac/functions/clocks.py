@@ -16,9 +16,10 @@ HALF_DAY = 720
 def clock_to_minutes(hhmm: Column | str) -> Column:
     """HHMM clock to minutes after midnight: ``floor(v / 100) * 60 + v % 100``.
 
-    Unvalidated on purpose, as the source data uses 2400 for midnight (giving
-    1440) and the original job never checked ranges (975 gives 615). Null stays
-    null. The remainder takes the sign of ``v``, so -5 gives -65. Returns bigint.
+    Unvalidated on purpose: the source data uses 2400 for midnight (giving
+    1440), and out-of-range clocks keep their arithmetic value (975 gives 615)
+    so that established results stay reproducible. Null stays null. The
+    remainder takes the sign of ``v``, so -5 gives -65. Returns bigint.
     """
     c = F.col(hhmm) if isinstance(hhmm, str) else hhmm
     return F.floor(c / 100) * 60 + (c % 100)
@@ -38,8 +39,8 @@ def clock_delay(actual: Column | str, scheduled: Column | str, wrap: bool = Fals
     """Delay in minutes as actual minus scheduled minute clock.
 
     Without ``wrap`` midnight is ignored (scheduled 2350, actual 0020 gives
-    -1410), which is what the original cleaning job computes; with ``wrap`` the
-    difference is folded by :func:`wrap_midnight`.
+    -1410), the established definition of the clean table's delays; with
+    ``wrap`` the difference is folded by :func:`wrap_midnight`.
     """
     a = F.col(actual) if isinstance(actual, str) else actual
     s = F.col(scheduled) if isinstance(scheduled, str) else scheduled

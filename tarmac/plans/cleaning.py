@@ -131,7 +131,7 @@ def csv_scan_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_flights_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaning job run on the CSV export files, the original input format.
+    """The cleaning job run on raw CSV export files, the on-time download format.
 
     CSV rows carry no key, so exact duplicates are found over every read
     column; the column left unnamed by each header's trailing comma is dropped.
@@ -152,7 +152,7 @@ def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_count_audit_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit under the deny list exactly as originally written (misspelling kept)."""
+    """The audit under the deny list in its literal form (misspelled entry kept)."""
     return ops.row_count_audit(raw_records(spark, tables_dir), key=FLIGHT_KEY, literal_deny_list=True)
 
 

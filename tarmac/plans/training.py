@@ -138,7 +138,7 @@ def train_delay_model_true_hour(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def train_delay_model_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train as originally written: preprocessing on all rows, then a random split, unseeded trees.
+    """Train in the literal order: preprocessing on all rows, then a random split, unseeded trees.
 
     The prepared table is written before splitting, so the seeded random split
     runs over stable partitions and its two sides are disjoint and complete.

@@ -42,10 +42,10 @@ RAW_FLIGHT_COLUMNS = tuple(part.split()[0] for part in RAW_FLIGHT_DDL.split(", "
 # Key of the raw records: rows sharing it are re-delivered copies.
 FLIGHT_KEY = "flight_id"
 
-# The cleaning job's deny list of unused raw columns, exactly as the original
-# cleaning script writes it: 'SecurityDelay' 'CancellationCode' lack a comma and
-# fuse into one name (both recur at the end), and 'Div5TpartidaotalGTime' is a
-# misspelling of Div5TotalGTime.
+# Deny list of unused raw columns, in its established literal form: the names
+# 'SecurityDelay' 'CancellationCode' lack a separating comma and fuse into one
+# name (both recur at the end), and 'Div5TpartidaotalGTime' misspells
+# Div5TotalGTime. deny_list() corrects the misspelling by default.
 DENY_LIST_AS_WRITTEN = (
     "DepDelayMinutes", "DepDel15", "DepartureDelayGroups",
     "ArrDelayMinutes", "ArrDel15", "ArrivalDelayGroups",

@@ -28,7 +28,7 @@ def lines_to_files(lines: DataFrame, folder: str, chunk_lines: int = CHUNK_LINES
     data lines and each chunk is written as its own file under
     ``folder/file_name=<name>/chunk=<n>/``, starting with a copy of its file's
     header. A single huge file therefore spreads over many tasks and files,
-    and a CSV reader with ``header`` sees the same rows as in the original
+    and a CSV reader with ``header`` sees the same rows as in the unsplit
     file. Header lines are joined to their chunks by file name; they are
     broadcast only when there are at most ``broadcast_limit`` files, otherwise
     a shuffle join (with adaptive skew handling) is used. Returns ``folder``.
