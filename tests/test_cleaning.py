@@ -16,11 +16,13 @@ from tarmac.sources.csv_files import lines_to_files, read_csv, write_csv
 
 
 def _raw_rows(spark, tiny, n=3):
+    """A few real raw rows; the tests below alter copies of them on purpose."""
     return spark.read.parquet(f"{tiny}/flight_records.parquet").where("Cancelled = 0 AND Diverted = 0").limit(n)
 
 
 def test_identical_rows_collapse_and_near_copies_survive(spark, tiny):
     base = _raw_rows(spark, tiny, 1)
+    # Made up for the test: a copy dated one day later under a new id.
     shifted = base.withColumn("FlightDate", F.date_add("FlightDate", 1)).withColumn("flight_id", F.col("flight_id") + 1)
     raw = base.unionByName(base).unionByName(shifted)
     clean = ops.clean_flights(raw, key=None)
@@ -36,6 +38,7 @@ def test_nulls_in_dropped_or_overwritten_columns_keep_the_row(spark, tiny):
 
 def test_null_clock_or_nan_distance_removes_the_row(spark, tiny):
     base = _raw_rows(spark, tiny, 1)
+    # Deliberately broken copies: a missing arrival clock and a NaN distance.
     null_arr = base.withColumn("ArrTime", F.lit(None).cast("int"))
     nan_dist = base.withColumn("Distance", F.lit(float("nan")))
     assert ops.clean_flights(null_arr).count() == 0
