@@ -199,3 +199,16 @@ def test_random_split_covers_every_row_once(spark, small):
     assert split.count() == n == split.select("flight_id").distinct().count()
     share = split.where("is_train").count() / n
     assert abs(share - 0.8) <= 4 * (0.16 / n) ** 0.5
+
+
+def test_unkeyed_audit_compares_every_column(spark, tiny):
+    # Made up for the test: two exact copies, one near copy and one incomplete row.
+    base = _raw_rows(spark, tiny, 1).drop("flight_id")
+    near = base.withColumn("Tail_Number", F.lit("T-other"))
+    broken = base.withColumn("DepTime", F.lit(None).cast("int"))
+    raw = base.unionByName(base).unionByName(near).unionByName(broken)
+    row = ops.row_count_audit(raw, key=None).first()
+    assert (row.raw_rows, row.distinct_rows, row.clean_rows) == (4, 3, 2)
+    # The near copy differs only in a dropped column: both survive and become equal rows.
+    clean = ops.clean_flights(raw, key=None)
+    assert clean.count() == 2 and clean.distinct().count() == 1
