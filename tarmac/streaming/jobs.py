@@ -95,20 +95,26 @@ def score_flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_message(spark, run_file_sink(stream, out))
 
 
+def start_scoring(stream: DataFrame, models_run: str, out: str, keep: list[str],
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Start a long-running query that scores every message of ``stream`` with saved models.
+
+    Both models are loaded once from ``models_run`` (a model-store run
+    folder). ``keep`` names the columns that identify a message. Results and
+    rejects go to one Parquet sink under ``out`` with its checkpoint, so a
+    restart resumes where the last committed batch ended.
+    """
+    prep, model = load(f"{models_run}/preprocessing", f"{models_run}/classifier")
+    scored = score_messages(stream, prep, model, keep)
+    return start_file_sink(scored, out, trigger=trigger or {"processingTime": "10 seconds"})
+
+
 def start_topic_scoring(spark: SparkSession, bootstrap_servers: str, models_run: str, out: str,
                         topic: str = FLIGHT_TOPIC, starting_offsets: str = "latest",
                         trigger: dict | None = None) -> StreamingQuery:
-    """The long-running consumer: score every message of a Kafka topic with saved models.
-
-    Both models are loaded once from ``models_run`` (a model-store run folder).
-    Each message keeps its partition and offset, which identify it; results
-    and rejects go to one Parquet sink under ``out`` with its checkpoint, so a
-    restart resumes after the last committed offsets.
-    """
-    prep, model = load(f"{models_run}/preprocessing", f"{models_run}/classifier")
+    """The long-running consumer of a Kafka topic; partition and offset identify each message."""
     stream = subscribe(spark, topic, bootstrap_servers, starting_offsets)
-    scored = score_messages(stream, prep, model, ["topic_partition", "topic_offset", "sent_at"])
-    return start_file_sink(scored, out, trigger=trigger or {"processingTime": "10 seconds"})
+    return start_scoring(stream, models_run, out, ["topic_partition", "topic_offset", "sent_at"], trigger)
 
 
 def replay_sample_predictions(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:

@@ -85,3 +85,23 @@ def test_consumer_line_shows_raw_payload_values(spark, tiny):
         shown = ["None" if v is None else v for v in shown]
         assert row.line == f"{shown[0]} → {shown[1]} | {shown[2]} | Previsão: {row.label}"
         assert row.label == ("ATRASADO ✈ " if row.prediction == 1.0 else "A TEMPO ✅")
+
+
+def test_long_running_scoring_keeps_up_with_new_files(spark, small, tmp_path):
+    from tarmac.sources.topic import subscribe_text
+    trained = training.trained_models(spark, small)
+    folder = str(tmp_path / "incoming")
+    payloads = spark.read.parquet(f"{small}/flight_messages.parquet").select("payload")
+    payloads.limit(50).write.text(f"{folder}/a")
+    stream = subscribe_text(spark, f"{folder}/*")
+    query = jobs.start_scoring(stream, trained.run, str(tmp_path / "out"), ["payload"],
+                               trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(str(tmp_path / "out" / "sink")).count()
+        payloads.limit(30).write.text(f"{folder}/b")
+        query.processAllAvailable()
+        second = spark.read.parquet(str(tmp_path / "out" / "sink")).count()
+    finally:
+        query.stop()
+    assert (first, second) == (50, 80)
