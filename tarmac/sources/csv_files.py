@@ -106,8 +106,3 @@ def unnamed_columns(df: DataFrame) -> list[str]:
 def drop_unnamed(df: DataFrame) -> DataFrame:
     """Drop the columns a trailing header comma creates."""
     return df.drop(*unnamed_columns(df))
-
-
-def text_rows(df: DataFrame, column: str) -> DataFrame:
-    """A single-column frame of text, as written to a text sink."""
-    return df.select(F.col(column).cast("string").alias("value"))
