@@ -111,15 +111,27 @@ def train(spark: SparkSession, tables_dir: str, hour_divisor: int = 100,
     return TrainedModels(run, prep, model, record)
 
 
+# Loaded model pairs by Spark application and run folder. Run folders are
+# written once and never changed, so a pair loaded by a running application
+# stays valid; a new application loads its own.
+_LOADED: dict[tuple[str, str], tuple[PipelineModel, GBTClassificationModel]] = {}
+
+
 def trained_models(spark: SparkSession, tables_dir: str, hour_divisor: int = 100,
                    settings: clf.BoostingSettings = clf.BoostingSettings(),
                    base: str | None = None) -> TrainedModels:
     """The newest registered models for this data and settings, training them if none exist."""
     record = store.latest(spark, _key(tables_dir, hour_divisor, settings), base)
+    app = spark.sparkContext.applicationId
     if record is None:
-        return train(spark, tables_dir, hour_divisor, settings, base)
-    prep, model = clf.load(f"{record['run']}/preprocessing", f"{record['run']}/classifier")
-    return TrainedModels(record["run"], prep, model, record)
+        trained = train(spark, tables_dir, hour_divisor, settings, base)
+        _LOADED[(app, trained.run)] = (trained.prep, trained.model)
+        return trained
+    run = record["run"]
+    if (app, run) not in _LOADED:
+        _LOADED[(app, run)] = clf.load(f"{run}/preprocessing", f"{run}/classifier")
+    prep, model = _LOADED[(app, run)]
+    return TrainedModels(run, prep, model, record)
 
 
 def _metrics_frame(spark: SparkSession, record: dict) -> DataFrame:
