@@ -32,6 +32,11 @@ class _WordCodes(dict):
 _codes = _WordCodes()
 
 
+def word_codes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit code for each word, the same in every process."""
+    return np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
+
+
 class Measured:
     """A text whose measures are each worked out once, when first asked for."""
 
@@ -67,7 +72,7 @@ class Measured:
         """Words that lie in a 3-word window found twice or more in the text."""
         if self.n_words < 4:
             return 0
-        codes = np.fromiter(map(_codes.__getitem__, self.words), np.uint64, self.n_words)
+        codes = word_codes(self.words)
         windows = codes[:-2] * np.uint64(0x9E3779B97F4A7C15) + codes[1:-1]
         windows = windows * np.uint64(0xC2B2AE3D27D4EB4F) + codes[2:]
         in_order = np.sort(windows)

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tarmac.llm import packing, quality_rules, secret_formats, similar_prints, source_mixing
+from tarmac.llm import (language_id, language_model, main_text, packing, quality_rules, secret_formats,
+                        similar_prints, source_mixing, web_archives)
 from tarmac.workspace import table_path
 
 
@@ -57,3 +58,41 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack_documents(_documents(spark, tables_dir, "doc_id", "text"), vocabulary_file())
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, pages with equal content once, and list what the archives hold."""
+    name = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
+    number = lambda urn: F.expr(f"try_cast(substring_index({urn}, ':', -1) as bigint)")
+    pages = web_archives.mark_revisits(spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html"))
+    archives = web_archives.write_archives(pages.select(
+        F.coalesce(name(F.col("page_id")), F.lit("urn:page:")).alias("record_id"), F.col("url").alias("uri"),
+        F.col("html").alias("payload"), name(F.col("first_id")).alias("refers_to")))
+    whole = web_archives.read_archives(archives).where("last")
+    stored = F.col("record_type") == "response"
+    return whole.select(number("record_id").alias("page_id"),
+                        F.when(stored, F.col("bytes_so_far")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+                        F.when(stored, F.col("digest_so_far")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+                        "record_type", number("refers_to").alias("refers_to"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, by a tagger fitted to four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    tagger = language_id.fit_tagger(_documents(spark, tables_dir, "doc_id", "text", "lang").where(~held_out))
+    found = language_id.add_language(_documents(spark, tables_dir, "doc_id", "text"), tagger)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.label").alias("lang_pred"), "language.score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = language_model.score_documents(_documents(spark, tables_dir, "doc_id", "text"), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
