@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -11,24 +9,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, Window
 
 BUCKETS = 1 << 16
-FEATURES = 24
-CACHED_WORDS = 400_000
 UNKNOWN = "und"
+START, END = 2, 3
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(100_000)
-def features(word: str) -> list[int]:
-    """Hashed features of a word: itself, its affixes of 1 to 3 letters and its inner letter pairs and triples.
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of all ``words`` and the number of the word each belongs to.
 
-    Words without a letter have none. At most FEATURES are used, affixes first.
+    A word's features are the word itself, its affixes of 1 to 3 letters and
+    its inner runs of 2 to 4 letters, other characters left out. A word
+    without a letter has none.
     """
-    letters = "".join(filter(str.isalpha, word.lower()))
-    if not letters:
-        return []
-    marked = f"<{letters}>"
-    parts = ["=" + letters, *(f"^{letters[:n]}" for n in (1, 2, 3)), *(f"${letters[-n:]}" for n in (1, 2, 3)),
-             *(marked[i:i + n] for n in (3, 2) for i in range(len(marked) - n + 1))]
-    return [1 + zlib.crc32(part.encode()) % (BUCKETS - 1) for part in parts[:FEATURES]]
+    marked = "".join(f"\x02{word}\x03" for word in words).lower()
+    points = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), "<u4")
+    kinds, places = np.unique(points, return_inverse=True)
+    used = np.array([point in (START, END) or chr(point).isalpha() for point in kinds.tolist()], bool)[places]
+    points = points[used].astype(np.uint64)
+    starts = np.flatnonzero(points == START)
+    sizes = np.diff(np.append(starts, len(points)))
+    owner = np.repeat(np.arange(len(starts)), sizes)
+    powers = np.cumprod(np.full(int(sizes.max(initial=1)), MIX))
+    whole = np.add.reduceat(points * powers[np.arange(len(points)) - starts[owner]], starts) if len(starts) else points
+    codes, owners = [whole[sizes > 2]], [np.flatnonzero(sizes > 2)]
+    run = points
+    for size in (2, 3, 4):  # runs that hold a mark are the affixes
+        run = run[:-1] * MIX + points[size - 1:]
+        inside = (owner[:len(run)] == owner[size - 1:]) & (sizes[owner[:len(run)]] > 2)
+        codes.append(run[inside])
+        owners.append(owner[:len(run)][inside])
+    return ((np.concatenate(codes) * MIX) >> np.uint64(48)).astype(np.int64), np.concatenate(owners)
+
+
+def add_up(values: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows of ``values`` that share a place, (n, columns)."""
+    return np.stack([np.bincount(places, column, n) for column in values.T], axis=1)
 
 
 class Tagger(NamedTuple):
@@ -64,24 +79,20 @@ def marginals(emit: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple
     return both / np.maximum(both.sum(axis=2, keepdims=True), 1e-30), pairs
 
 
-def switched_runs(texts: list[tuple[str, int]], random: np.random.Generator, steps: int,
-                  chains: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word features and labels of chains that switch language about every 16 words, cut from ``texts``."""
-    codes = np.zeros((steps, chains, FEATURES), np.int64)
-    labels = np.zeros((steps, chains), np.int64)
+def switched_runs(texts: list[tuple[list[str], int]], random: np.random.Generator, steps: int,
+                  chains: int) -> tuple[list[str], np.ndarray]:
+    """Words and labels of chains that switch language about every 16 words, cut from ``texts``, chain by chain."""
     by_language = [[words for words, label in texts if label == k] for k in range(1 + max(k for _, k in texts))]
-    for chain in range(chains):
-        at = 0
-        while at < steps:
-            label = int(random.integers(len(by_language)))
-            words = by_language[label][random.integers(len(by_language[label]))]
-            start = int(random.integers(len(words)))
-            for word in words[start:start + 1 + int(random.geometric(1 / 16))][:steps - at]:
-                found = features(word)
-                codes[at, chain, :len(found)] = found
-                labels[at, chain] = label
-                at += 1
-    return codes, labels
+    cut: list[str] = []
+    labels: list[int] = []
+    while len(cut) < steps * chains:
+        label = int(random.integers(len(by_language)))
+        words = by_language[label][random.integers(len(by_language[label]))]
+        start = int(random.integers(len(words)))
+        run = words[start:start + 1 + int(random.geometric(1 / 16))]
+        cut += run
+        labels += [label] * len(run)
+    return cut[:steps * chains], np.array(labels[:steps * chains]).reshape(chains, steps).T
 
 
 def fit_tagger(labelled: DataFrame, *, text_column: str = "text", language_column: str = "lang",
@@ -105,47 +116,33 @@ def fit_tagger(labelled: DataFrame, *, text_column: str = "text", language_colum
     squares, move_squares = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
     random = np.random.default_rng(11)
     for _ in range(rounds if size > 1 else 0):
-        codes, labels = switched_runs(texts, random, 48, 32)
-        score = weights[codes].sum(axis=2)
-        lengths = np.full(codes.shape[1], codes.shape[0])
-        found, pairs = marginals(np.exp(score - score.max(axis=2, keepdims=True)), lengths, np.exp(moves))
+        words, labels = switched_runs(texts, random, steps := 48, chains := 32)
+        codes, owners = features(words)
+        score = add_up(weights[codes], owners, len(words)).reshape(chains, steps, size).transpose(1, 0, 2)
+        found, pairs = marginals(np.exp(score - score.max(axis=2, keepdims=True)), np.full(chains, steps), np.exp(moves))
         miss = np.eye(size)[labels] - found
-        slope = np.stack([np.bincount(codes.ravel(), np.repeat(miss[..., k].ravel(), FEATURES), BUCKETS)
-                          for k in range(size)], axis=1)
-        slope[0] = 0  # the place of absent features
-        np.add.at(pairs_seen := np.zeros((size, size)), (labels[:-1].ravel(), labels[1:].ravel()), 1)
-        for value, change, total in ((weights, slope, squares), (moves, pairs_seen - pairs, move_squares)):
+        slope = add_up(miss.transpose(1, 0, 2).reshape(-1, size)[owners], codes, BUCKETS)
+        seen = np.eye(size)[labels[:-1].ravel()].T @ np.eye(size)[labels[1:].ravel()]
+        for value, change, total in ((weights, slope, squares), (moves, seen - pairs, move_squares)):
             total += change ** 2
             value += 0.2 * change / np.sqrt(total)
     return Tagger(languages, weights.astype(np.float32), np.exp(moves))
 
 
-class _WordScores(dict):
-    """Row of each word in a growing table of exponentiated label scores; row 0 is even."""
-
-    def __init__(self, tagger: Tagger):
-        self.tagger = tagger
-        self.rows = np.ones((CACHED_WORDS + 1, len(tagger.languages)), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        found = features(word)
-        row = 0
-        if found and len(self) < CACHED_WORDS:
-            row = len(self) + 1
-            score = self.tagger.weights[found].sum(axis=0)
-            self.rows[row] = np.exp(np.maximum(score - score.max(), -30))
-        self[word] = row
-        return row
-
-
-def word_languages(texts: list[str], scores: _WordScores) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, score row and label probabilities of every word; each line of a text is a chain."""
+def word_languages(texts: list[str], tagger: Tagger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, whether it has a letter, and label probabilities of every word; each line of a text is a chain."""
     lines = [(i, words) for i, text in enumerate(texts) for line in text.split("\n") if (words := line.split())]
     lines.sort(key=lambda line: -len(line[1]))
     lengths = np.array([len(words) for _, words in lines], np.int64)
     of_text = np.repeat(np.array([i for i, _ in lines], np.int64), lengths)
-    rows = np.fromiter((scores[word] for _, words in lines for word in words), np.int64, int(lengths.sum()))
-    found = np.empty((len(rows), scores.rows.shape[1]))
+    distinct: dict[str, int] = {}
+    rows = np.fromiter((distinct.setdefault(word, len(distinct)) for _, words in lines for word in words),
+                       np.int64, int(lengths.sum()))
+    codes, owners = features(list(distinct))
+    score = add_up(tagger.weights[codes], owners, len(distinct))
+    score = np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -30))
+    known = np.bincount(owners, minlength=len(distinct))[rows] > 0
+    found = np.empty((len(rows), len(tagger.languages)))
     ends = np.cumsum(lengths)
     start = 0
     while start < len(lines):  # chains of similar length go together, about 500,000 words at most
@@ -155,10 +152,10 @@ def word_languages(texts: list[str], scores: _WordScores) -> tuple[np.ndarray, n
         first = ends[start] - lengths[start]
         step = np.arange(first, first + own.sum()) - np.repeat(ends[start:stop] - own, own)
         emit = np.ones((int(own[0]), len(own), found.shape[1]))
-        emit[step, chain] = scores.rows[rows[first:first + own.sum()]]
-        found[first:first + own.sum()] = marginals(emit, own, scores.tagger.moves)[0][step, chain]
+        emit[step, chain] = score[rows[first:first + own.sum()]]
+        found[first:first + own.sum()] = marginals(emit, own, tagger.moves)[0][step, chain]
         start = stop
-    return of_text, rows, found
+    return of_text, known, found
 
 
 def add_language(docs: DataFrame, tagger: Tagger, *, text_column: str = "text") -> DataFrame:
@@ -173,7 +170,6 @@ def add_language(docs: DataFrame, tagger: Tagger, *, text_column: str = "text")
 
     @F.arrow_udf("struct<label: string, score: double>")
     def labelled(batch: pa.Array) -> pa.Array:
-        scores = _WordScores(tagger)
         out = []
         texts = [text.as_py() or "" for text in batch]
         start = 0
@@ -182,13 +178,11 @@ def add_language(docs: DataFrame, tagger: Tagger, *, text_column: str = "text")
             while stop < len(texts) and (stop == start or size < 8_000_000):
                 size += len(texts[stop])
                 stop += 1
-            if len(scores) >= CACHED_WORDS // 2:
-                scores = _WordScores(tagger)
             part = texts[start:stop]
-            of_text, rows, found = word_languages(part, scores)
-            known = rows > 0
-            share = np.stack([np.bincount(of_text[known], found[known, k], len(part))
-                              for k in range(found.shape[1])], axis=1) if len(tagger.languages) else np.zeros((len(part), 1))
+            share = np.zeros((len(part), 1))
+            if tagger.languages:
+                of_text, known, found = word_languages(part, tagger)
+                share = add_up(found[known], of_text[known], len(part))
             total = share.sum(axis=1)
             best = share.argmax(axis=1)
             out += [{"label": tagger.languages[k], "score": min(1.0, float(row[k] / n))} if n else
