@@ -22,7 +22,6 @@ from tarmac.plans import analysis, cleaning, messaging, training
 from tarmac.schema import FLIGHT_TOPIC
 from tarmac.sources.topic import publish
 from tarmac.streaming import jobs
-from tarmac.workspace import run_folder
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -47,9 +46,10 @@ def _produce(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _consume(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if not args.bootstrap:
         return jobs.score_flight_stream(spark, args.tables)
+    if not args.out:
+        raise SystemExit("consume --bootstrap needs --out: the folder whose checkpoint a restart continues from")
     trained = training.trained_models(spark, args.tables)
-    out = args.out or run_folder(spark, "consume")
-    query = jobs.start_topic_scoring(spark, args.bootstrap, trained.run, out, topic=args.topic)
+    query = jobs.start_topic_scoring(spark, args.bootstrap, trained.run, args.out, topic=args.topic)
     query.awaitTermination()
     return None
 

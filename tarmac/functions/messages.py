@@ -28,7 +28,7 @@ from tarmac.schema import (
 UNPARSEABLE = "unparseable"
 BAD_VALUE = "bad_value"
 
-_CORRUPT = "_corrupt_record"
+_END = "__end__"
 # A whole number without fraction or exponent, surrounding white space allowed.
 _INT_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # A decimal number, optionally with exponent; rules out NaN, Infinity and '1,204'.
@@ -54,26 +54,25 @@ def parse_payload(payload: Column | str, fields: Sequence[str] = DECODED_FIELDS)
     hold carrier or airport codes are parsed as VARIANT, so that a boolean,
     array or object can be told apart from a string; all other fields are
     parsed as text, which gives a JSON number's digits as written. Payloads
-    that are not one JSON object land in the ``_corrupt_record`` field.
+    that are not exactly one JSON object give null.
+
+    The payload is parsed as the first element of an array whose second one is
+    an end mark, so anything beside the object shows up as further elements or
+    as a missing mark.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    ddl = ", ".join(f"`{f}` {'VARIANT' if f in TEXT_FIELDS else 'STRING'}" for f in fields)
-    ddl += f", `{_CORRUPT}` STRING"
-    return F.from_json(p, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-
+    ddl = ", ".join(f"`{f}`: {'VARIANT' if f in TEXT_FIELDS else 'STRING'}" for f in [*fields, _END])
+    marked = F.concat(F.lit("["), p, F.lit(f',{{"{_END}":"1"}}]'))
+    parsed = F.from_json(marked, f"array<struct<{ddl}>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # Tested within a list of one, so that the payload is parsed once.
+    whole = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1))[_END] == "1"))
+    return F.get(F.transform(whole, lambda a: F.get(a, F.lit(0))), F.lit(0))
 
-def is_object(parsed: Column, payload: Column | str) -> Column:
-    """True when the payload is exactly one JSON object.
 
-    Empty and blank payloads parse to null, invalid or non-object JSON fills
-    the corrupt-record field, and text after the closing brace is rejected.
-    """
-    p = F.col(payload) if isinstance(payload, str) else payload
-    return (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & F.rtrim(p).endswith("}")
-    )
+def is_object(parsed: Column) -> Column:
+    """True when the payload behind ``parsed`` is exactly one JSON object."""
+    return parsed.isNotNull()
 
 
 def _is_nested_or_boolean(kind: Column) -> Column:
@@ -99,7 +98,7 @@ def field_text(parsed: Column, name: str, payload: Column | str) -> Column:
 def decoded_fields(parsed: Column, payload: Column | str,
                    fields: Sequence[str] = DECODED_FIELDS) -> list[Column]:
     """``is_object`` plus every requested field as text; all null when not an object."""
-    ok = is_object(parsed, payload)
+    ok = is_object(parsed)
     cols = [ok.alias("is_object")]
     for f in fields:
         cols.append(F.when(ok, field_text(parsed, f, payload)).alias(f))
@@ -132,7 +131,7 @@ def coerced_fields(parsed: Column, payload: Column | str) -> tuple[list[Column],
     objects and failed numbers make the message a ``bad_value``; a payload that
     is not one JSON object is ``unparseable``. Rejected rows get null fields.
     """
-    ok = is_object(parsed, payload)
+    ok = is_object(parsed)
     values: list[tuple[str, str, Column]] = []
     bad_flags: list[Column] = []
     for name, kind, default in MESSAGE_FIELDS:

@@ -26,7 +26,7 @@ from tarmac.operators.splits import keyed_split_flag
 from tarmac.plans.analysis import SPLIT_SEED, TRAIN_FRACTION
 from tarmac.plans.cleaning import clean_records
 from tarmac.schema import CATEGORY_FEATURES, FLIGHT_KEY, LABEL
-from tarmac.workspace import run_folder
+from tarmac.workspace import run_folder, table_path
 
 MODEL_INPUTS = ("Month", "DayOfWeek", "CRSDepTime", "Distance", "DepDelay",
                 "Operating_Airline", "Origin", "Dest")
@@ -81,15 +81,23 @@ def evaluate(scores: DataFrame) -> dict:
     return dict(row, auc=auc)
 
 
-def _key(tables_dir: str, hour_divisor: int, settings: clf.BoostingSettings) -> str:
+#: Raise when the features or the label are computed differently: older models are then not reused.
+FEATURE_VERSION = 2
+
+
+def _key(spark: SparkSession, tables_dir: str, hour_divisor: int, settings: clf.BoostingSettings) -> str:
+    """Names the models fitted to the table's present files with these settings."""
     location = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
-    return store.store_key(location.rstrip("/"), hour_divisor, settings.tag(), "keyed-split")
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = (spark.read.parquet(table_path(tables_dir, "flight_records")).select(file.alias("file")).distinct()
+             .agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first())
+    return store.store_key(location.rstrip("/"), *files, hour_divisor, settings.tag(), FEATURE_VERSION)
 
 
 def train(spark: SparkSession, tables_dir: str, hour_divisor: int = 100,
           settings: clf.BoostingSettings = clf.BoostingSettings(), base: str | None = None) -> TrainedModels:
     """Train, evaluate on the hold-out rows, save both models and register the run."""
-    key = _key(tables_dir, hour_divisor, settings)
+    key = _key(spark, tables_dir, hour_divisor, settings)
     run = store.new_run(spark, key, base)
     data = model_input(spark, tables_dir, run)
     train_rows = data.where(F.col("is_train"))
@@ -121,7 +129,7 @@ def trained_models(spark: SparkSession, tables_dir: str, hour_divisor: int = 100
                    settings: clf.BoostingSettings = clf.BoostingSettings(),
                    base: str | None = None) -> TrainedModels:
     """The newest registered models for this data and settings, training them if none exist."""
-    record = store.latest(spark, _key(tables_dir, hour_divisor, settings), base)
+    record = store.latest(spark, _key(spark, tables_dir, hour_divisor, settings), base)
     app = spark.sparkContext.applicationId
     if record is None:
         trained = train(spark, tables_dir, hour_divisor, settings, base)
@@ -179,7 +187,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = trained_models(spark, tables_dir)
     prep, model = clf.load(trained.prep_path, trained.model_path)
     out = run_folder(spark, "evaluate_saved_model")
-    test_rows = trained.inputs(spark).where(~F.col("is_train"))
+    test_rows = model_input(spark, tables_dir, out).where(~F.col("is_train"))
     clf.score(test_rows, prep, model).select(LABEL, "margin", "prediction").write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
     record = dict(evaluate(scores), n_train=trained.record["n_train"], n_test=trained.record["n_test"])
@@ -187,13 +195,15 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per boosted tree of the delay classifier: index, weight, depth, nodes."""
-    return clf.tree_summary(spark, trained_models(spark, tables_dir).model)
+    """Train the delay classifier; one row per boosted tree: index, weight, depth, nodes."""
+    return clf.tree_summary(spark, train(spark, tables_dir).model)
 
 
 def hold_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, probability and prediction for every held-out flight."""
-    return trained_models(spark, tables_dir).test_scores(spark).select(
+    trained = trained_models(spark, tables_dir)
+    test_rows = model_input(spark, tables_dir, run_folder(spark, "hold_out_scores")).where(~F.col("is_train"))
+    return clf.score(test_rows, trained.prep, trained.model).select(
         FLIGHT_KEY, "margin", "probability", "prediction")
 
 
@@ -204,24 +214,26 @@ def save_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep_path, model_path = f"{out}/preprocessing", f"{out}/classifier"
     clf.save(trained.prep, trained.model, prep_path, model_path)
     prep, model = clf.load(prep_path, model_path)
-    test_rows = trained.inputs(spark).where(~F.col("is_train"))
+    test_rows = model_input(spark, tables_dir, out).where(~F.col("is_train"))
     return clf.score(test_rows, prep, model).select(FLIGHT_KEY, "probability", "prediction")
 
 
-def score_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_clean_table(spark: SparkSession, tables_dir: str,
+                      settings: clf.BoostingSettings = clf.BoostingSettings()) -> DataFrame:
     """Load the saved models, score every clean flight and write the scored table."""
-    trained = trained_models(spark, tables_dir)
+    trained = trained_models(spark, tables_dir, settings=settings)
     prep, model = clf.load(trained.prep_path, trained.model_path)
     out = run_folder(spark, "score_clean_table")
-    scored = clf.score(trained.inputs(spark), prep, model).select(FLIGHT_KEY, "probability", "prediction")
+    scored = clf.score(model_input(spark, tables_dir, out), prep, model).select(FLIGHT_KEY, "probability", "prediction")
     scored.write.parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
 
 
 def fitted_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preprocessing fitted on training rows, applied to every clean flight."""
-    trained = trained_models(spark, tables_dir)
-    return trained.prep.transform(trained.inputs(spark)).select(
+    data = model_input(spark, tables_dir, run_folder(spark, "fit_preprocessing"))
+    fitted = pre.preprocessing(100).fit(data.where("is_train"))
+    return fitted.transform(data).select(
         FLIGHT_KEY, "is_train", pre.as_array(pre.FEATURES).alias("features"))
 
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Data lines per written chunk of an export file, and the most header lines
-# (one per file) that may be broadcast to the chunks.
+# Data lines per written chunk of an export file.
 CHUNK_LINES = 200_000
-BROADCAST_HEADERS = 1_000_000
 
 # Keep text exactly as stored when writing: Spark trims it by default.
 _WRITE_OPTIONS = {
@@ -19,8 +17,7 @@ _WRITE_OPTIONS = {
 }
 
 
-def lines_to_files(lines: DataFrame, folder: str, chunk_lines: int = CHUNK_LINES,
-                   broadcast_limit: int = BROADCAST_HEADERS) -> str:
+def lines_to_files(lines: DataFrame, folder: str, chunk_lines: int = CHUNK_LINES) -> str:
     """Write a table of text lines back out as headed CSV files.
 
     ``lines`` holds ``file_name``, ``line_no`` (1-based, line 1 is the header)
@@ -29,17 +26,14 @@ def lines_to_files(lines: DataFrame, folder: str, chunk_lines: int = CHUNK_LINES
     ``folder/file_name=<name>/chunk=<n>/``, starting with a copy of its file's
     header. A single huge file therefore spreads over many tasks and files,
     and a CSV reader with ``header`` sees the same rows as in the unsplit
-    file. Header lines are joined to their chunks by file name; they are
-    broadcast only when there are at most ``broadcast_limit`` files, otherwise
-    a shuffle join (with adaptive skew handling) is used. Returns ``folder``.
+    file. Header lines are joined to their chunks by file name.
+    Returns ``folder``.
     """
     keyed = lines.select("file_name", "line_no", "line")
     headers = keyed.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_header"))
     data = keyed.where(F.col("line_no") > 1).withColumn(
         "chunk", F.floor((F.col("line_no") - 2) / chunk_lines).cast("int"))
     chunks = data.select("file_name", "chunk").distinct()
-    if headers.count() <= broadcast_limit:
-        headers = F.broadcast(headers)
     heads = chunks.join(headers, "file_name").select(
         "file_name", "chunk", F.lit(1).alias("line_no"), F.col("_header").alias("line"))
     (

@@ -9,7 +9,6 @@ output.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -21,15 +20,10 @@ _ROOT_NAME = "tarmac"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session.
 
-    On a cluster the folder must be configured (``spark.checkpoint.dir``), and
-    its absence is an error. A local-mode session runs every task in one
-    process, so there a scratch folder is created and set as the session's
-    checkpoint folder when none is configured.
+    The folder must be configured (``spark.checkpoint.dir``, or the context's
+    checkpoint folder); its absence is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared work folder: set spark.checkpoint.dir (or call "

@@ -125,7 +125,7 @@ def test_large_files_are_split_into_headed_chunks(spark, small, tmp_path):
     lines = spark.read.parquet(f"{small}/export_lines.parquet")
     whole = read_csv(spark, lines_to_files(lines, str(tmp_path / "whole")), infer_types=False)
     # Chunks of 7 lines, headers joined without broadcast: the rows read back are the same.
-    split = read_csv(spark, lines_to_files(lines, str(tmp_path / "split"), chunk_lines=7, broadcast_limit=0),
+    split = read_csv(spark, lines_to_files(lines, str(tmp_path / "split"), chunk_lines=7),
                      infer_types=False)
     assert sorted(whole.collect(), key=str) == sorted(split.collect(), key=str)
     files = [f for _, _, names in os.walk(str(tmp_path / "split")) for f in names if f.endswith(".txt")]

@@ -41,6 +41,13 @@ CASES = [
     ("null", None, "unparseable"),
     ('{"Month": "7"', None, "unparseable"),
     ('{"Month": "7"} trailing', None, "unparseable"),
+    ('{"Month":"7"} {"Month":"8"}', None, "unparseable"),
+    ('{"Month":"7"},{"Month":"8"}', None, "unparseable"),
+    ('{"Month":"7"}}', None, "unparseable"),
+    ('{"Month":"7"} junk}', None, "unparseable"),
+    ("{'Month':'7'}", None, "unparseable"),
+    ('{"Month":"7"}\n', {"Month": 7}, None),
+    ('\t{"Month":"7"}\t', {"Month": 7}, None),
 ]
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.learning import classifier as clf
 from tarmac.learning import preprocessing as pre
-from tarmac.plans import analysis, training
+from tarmac.plans import analysis, cleaning, training
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,13 @@ def test_true_hour_training_saves_its_divisor(spark, small, trained):
     assert row.auc >= 0.85
     true_hour = training.trained_models(spark, small, hour_divisor=60)
     assert "/ 60" in true_hour.prep.stages[0].getStatement()
+
+
+def test_scores_follow_a_replaced_table(spark, tiny, small, tmp_path):
+    few = clf.BoostingSettings(max_iter=2)
+    table = tmp_path / "flight_records.parquet"
+    for source in (tiny, small):
+        table.write_bytes(Path(source, "flight_records.parquet").read_bytes())
+        spark.catalog.clearCache()
+        scored = training.score_clean_table(spark, str(tmp_path), few)
+        assert scored.count() == cleaning.clean_records(spark, source, columns=["ArrDelay"]).count()

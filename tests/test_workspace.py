@@ -1,4 +1,4 @@
-"""Work folders come from the session; a cluster session must name one."""
+"""Work folders come from the session; a session must name one."""
 
 from __future__ import annotations
 
@@ -28,9 +28,10 @@ class _Session:
         self.sparkContext = _Context(master)
 
 
-def test_cluster_session_without_checkpoint_folder_fails():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_root(_Session("yarn"))
+def test_session_without_checkpoint_folder_fails():
+    for master in ("yarn", "local[2]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            workspace.shared_root(_Session(master))
 
 
 def test_runs_get_distinct_folders_under_the_session_root(spark):
