@@ -121,6 +121,11 @@ def _coerce_number(text: Column, kind: str, default) -> tuple[Column, Column]:
     return value, bad
 
 
+def known_integer(parsed: Column, name: str) -> Column:
+    """A numeric field as int under the rules of :func:`coerced_fields`, null when missing or invalid."""
+    return _coerce_number(parsed[name], "int", None)[0]
+
+
 def coerced_fields(parsed: Column, payload: Column | str) -> tuple[list[Column], Column]:
     """Typed model fields and the error column for each message.
 

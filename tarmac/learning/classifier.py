@@ -70,6 +70,20 @@ def tree_summary(spark: SparkSession, model: GBTClassificationModel) -> DataFram
     return spark.createDataFrame(rows, "tree_index int, weight double, depth int, num_nodes int")
 
 
+def split_gains(spark: SparkSession, model_path: str) -> DataFrame:
+    """Share of each feature slot in the total gain of a saved model's splits (``slot``, ``importance``).
+
+    A split's gain is its fall in impurity times the training rows that reach
+    it. Slots without a split are left out.
+    """
+    node = F.col("nodeData")
+    splits = spark.read.parquet(f"{model_path}/data").where(node["leftChild"] >= 0)
+    gains = splits.groupBy(node["split"]["featureIndex"].alias("slot")).agg(
+        F.sum(node["gain"] * node["rawCount"]).alias("gain"))
+    total = gains.agg(F.sum("gain")).first()[0]
+    return gains.select("slot", (F.col("gain") / F.lit(total)).alias("importance"))
+
+
 def save(prep: PipelineModel, model: GBTClassificationModel, prep_path: str, model_path: str,
          overwrite: bool = False) -> None:
     """Save preprocessing and classifier separately; an existing path fails unless ``overwrite``."""

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 _TWO_POW_32 = 4294967296
 
 
-def keyed_split_flag(key: Column | str, seed: int = 42, fraction: float = 0.8) -> Column:
-    """True for training rows: the first 8 hex digits of md5('<seed>:<key>') below fraction x 2^32.
+def key_hash(key: Column | str, seed: int = 42) -> Column:
+    """The first 8 hex digits of md5('<seed>:<key>') as a number below 2^32.
 
-    The assignment depends only on the key, so it is the same under any
-    partitioning, row order, recomputation or executor loss.
+    It depends only on the key, so it is the same under any partitioning, row
+    order, recomputation or executor loss.
     """
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return bucket < F.lit(fraction * _TWO_POW_32)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def keyed_split_flag(key: Column | str, seed: int = 42, fraction: float = 0.8) -> Column:
+    """True for training rows: those whose :func:`key_hash` is below fraction x 2^32."""
+    return key_hash(key, seed) < F.lit(fraction * _TWO_POW_32)
 
 
 def keyed_split(df: DataFrame, key: str, seed: int = 42, fraction: float = 0.8,

@@ -14,9 +14,8 @@ from tarmac.functions.features import (
 )
 from tarmac.functions.messages import producer_line
 from tarmac.operators import analysis as ops
-from tarmac.operators.cleaning import take_sample
 from tarmac.operators.splits import keyed_split_flag, random_split
-from tarmac.plans.cleaning import SAMPLE_SIZE, clean_records, raw_records, run_prepare
+from tarmac.plans.cleaning import clean_records, lowest_flights, raw_records, run_prepare
 from tarmac.schema import ANALYSIS_CATEGORIES, CORRELATION_COLUMNS, FLIGHT_KEY, LABEL
 from tarmac.sources.csv_files import read_csv
 from tarmac.workspace import run_folder
@@ -168,7 +167,6 @@ def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's log line for each of the 1,000 lowest-id clean flights."""
-    clean = clean_records(spark, tables_dir, columns=["Origin", "Dest", "ArrDelay"])
-    sample = take_sample(clean, SAMPLE_SIZE, key=FLIGHT_KEY)
+    sample = lowest_flights(spark, tables_dir, columns=["Origin", "Dest", "ArrDelay"])
     line = producer_line(F.col("Origin"), F.col("Dest"), F.col("ArrDelay"))
     return sample.select(FLIGHT_KEY, line.alias("line"))

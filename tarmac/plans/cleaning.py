@@ -43,6 +43,19 @@ def clean_records(spark: SparkSession, tables_dir: str, wrap: bool = False,
                              literal_deny_list=literal_deny_list, columns=columns)
 
 
+def lowest_flights(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE,
+                   columns: list[str] | None = None) -> DataFrame:
+    """The ``n`` clean flights with the lowest ids.
+
+    A first pass over the clean ids finds the highest one to keep. The scan
+    is then filtered by it, so only the kept flights are shuffled as whole rows.
+    """
+    ids = ops.take_sample(clean_records(spark, tables_dir, columns=[]), n, key=FLIGHT_KEY)
+    last = ids.agg(F.max(FLIGHT_KEY)).first()[0]
+    raw = raw_records(spark, tables_dir).where(F.col(FLIGHT_KEY) <= F.lit(last).cast("bigint"))
+    return ops.clean_flights(raw, columns=columns)
+
+
 @dataclass
 class PreparedFlights:
     """Outputs of one cleaning run: the written clean table and its counts."""

@@ -45,9 +45,12 @@ def model_input(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     data = clean.select(
         FLIGHT_KEY, *MODEL_INPUTS, delay_label("ArrDelay").alias(LABEL),
         keyed_split_flag(FLIGHT_KEY, SPLIT_SEED, TRAIN_FRACTION).alias("is_train"))
-    path = f"{out}/model_input"
+    return _written(data, f"{out}/model_input")
+
+
+def _written(data: DataFrame, path: str) -> DataFrame:
     data.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return data.sparkSession.read.parquet(path)
 
 
 @dataclass
@@ -99,7 +102,18 @@ def train(spark: SparkSession, tables_dir: str, hour_divisor: int = 100,
     """Train, evaluate on the hold-out rows, save both models and register the run."""
     key = _key(spark, tables_dir, hour_divisor, settings)
     run = store.new_run(spark, key, base)
-    data = model_input(spark, tables_dir, run)
+    trained = fit_and_evaluate(model_input(spark, tables_dir, run), run, hour_divisor, settings)
+    store.register(spark, key, trained.record, base)
+    return trained
+
+
+def fit_and_evaluate(data: DataFrame, run: str, hour_divisor: int = 100,
+                     settings: clf.BoostingSettings = clf.BoostingSettings()) -> TrainedModels:
+    """Fit both models to the training rows of written model inputs, save them and score the test rows.
+
+    ``data`` holds the model inputs, the label and ``is_train``; the models and
+    the test scores go to ``run``.
+    """
     train_rows = data.where(F.col("is_train"))
     test_rows = data.where(~F.col("is_train"))
 
@@ -107,15 +121,13 @@ def train(spark: SparkSession, tables_dir: str, hour_divisor: int = 100,
     model = clf.classifier(settings).fit(prep.transform(train_rows).select(pre.FEATURES, LABEL))
     clf.save(prep, model, f"{run}/preprocessing", f"{run}/classifier")
 
-    (clf.score(test_rows, prep, model)
-     .select(FLIGHT_KEY, LABEL, "margin", "probability", "prediction")
-     .write.parquet(f"{run}/test_scores"))
-    scores = spark.read.parquet(f"{run}/test_scores")
+    key = [FLIGHT_KEY] if FLIGHT_KEY in data.columns else []
+    scores = _written(clf.score(test_rows, prep, model).select(
+        *key, LABEL, "margin", "probability", "prediction"), f"{run}/test_scores")
     counts = data.agg(F.count_if(F.col("is_train")).alias("n_train"),
                       F.count_if(~F.col("is_train")).alias("n_test")).first()
     record = dict(evaluate(scores), n_train=int(counts["n_train"]), n_test=int(counts["n_test"]),
                   run=run, hour_divisor=hour_divisor)
-    store.register(spark, key, record, base)
     return TrainedModels(run, prep, model, record)
 
 
@@ -199,6 +211,14 @@ def fitted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.tree_summary(spark, train(spark, tables_dir).model)
 
 
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each model input in what the saved classifier's splits gain; 0 for an unused input."""
+    trained = trained_models(spark, tables_dir)
+    slots = spark.createDataFrame(list(enumerate(pre.feature_slots())), "slot int, feature string")
+    return (slots.join(clf.split_gains(spark, trained.model_path), "slot", "left")
+            .select("slot", "feature", F.coalesce("importance", F.lit(0.0)).alias("importance")))
+
+
 def hold_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, probability and prediction for every held-out flight."""
     trained = trained_models(spark, tables_dir)

@@ -16,12 +16,14 @@ from tarmac.sources.flights import MESSAGE_DDL
 
 
 def publish(df: DataFrame, payload: str = "payload", topic: str = FLIGHT_TOPIC,
-            bootstrap_servers: str | None = None, folder: str | None = None) -> None:
+            bootstrap_servers: str | None = None, folder: str | None = None,
+            mode: str = "errorifexists") -> None:
     """Publish every row's payload as one unkeyed message.
 
     Given ``bootstrap_servers`` the rows go to ``topic`` through the Kafka
     sink (at-least-once, partitions written in parallel, so row order is not
-    kept). Otherwise ``folder`` receives one text line per message.
+    kept). Otherwise ``folder`` receives one text line per message; ``mode``
+    is Spark's save mode for it.
     """
     values = df.select(F.col(payload).cast("string").alias("value"))
     if bootstrap_servers:
@@ -32,7 +34,7 @@ def publish(df: DataFrame, payload: str = "payload", topic: str = FLIGHT_TOPIC,
         return
     if not folder:
         raise ValueError("publish needs bootstrap_servers or a folder")
-    values.write.mode("errorifexists").text(folder)
+    values.write.mode(mode).text(folder)
 
 
 def subscribe(spark: SparkSession, topic: str = FLIGHT_TOPIC, bootstrap_servers: str = "",
@@ -57,14 +59,23 @@ def subscribe(spark: SparkSession, topic: str = FLIGHT_TOPIC, bootstrap_servers:
     )
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a folder, asked of the path's own file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`publish` has written all its messages to ``folder``."""
+    fs, mark = _file_system(spark, f"{folder}/_SUCCESS")
+    return fs.exists(mark)
+
+
 def subscribe_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A landed-message table as a file stream, whether stored as one file or a folder of parts."""
     path = path.rstrip("/")

@@ -1,8 +1,9 @@
 """Streaming jobs over landed flight messages and published sample files.
 
 Each job is a stateless Structured Streaming query with a file sink and a
-checkpoint in a fresh run folder. The sink is exactly-once: a restart from the
-checkpoint neither re-reads nor skips input. Re-landed copies of a message are
+checkpoint, by default in a fresh run folder. The sink is exactly-once: a job
+called again with the same ``out`` folder continues from its checkpoint and
+neither re-reads nor skips input. Re-landed copies of a message are
 identical, so the final table is read back with one row per message id
 instead of keeping an ever-growing deduplication state in the stream.
 """
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions.messages import encode_json
-from tarmac.operators.cleaning import deduplicate, take_sample
-from tarmac.plans.cleaning import SAMPLE_SIZE, clean_records
+from tarmac.functions.features import delay_label
+from tarmac.functions.messages import encode_json, known_integer
+from tarmac.operators.cleaning import deduplicate
+from tarmac.plans.cleaning import lowest_flights
 from tarmac.plans.training import trained_models
 from tarmac.learning.classifier import load
 from tarmac.schema import FLIGHT_KEY, FLIGHT_TOPIC
-from tarmac.sources.topic import publish, subscribe, subscribe_table, subscribe_text
+from tarmac.sources.topic import is_published, publish, subscribe, subscribe_table, subscribe_text
 from tarmac.streaming.scoring import coerce, score_messages, with_hour
 from tarmac.workspace import run_folder, table_path
 
@@ -68,33 +70,56 @@ def one_per_message(spark: SparkSession, folder: str, key: str = "msg_id") -> Da
     return deduplicate(spark.read.parquet(folder), key)
 
 
-def topic_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_subscribe(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Land the topic as raw messages, one row per landing, through a checkpointed stream."""
-    out = run_folder(spark, "topic_subscribe")
+    out = out or run_folder(spark, "topic_subscribe")
     stream = landed_messages(spark, tables_dir).select(*LANDED, "payload")
     return spark.read.parquet(run_file_sink(stream, out))
 
 
-def land_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_messages_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Decode messages into typed model inputs as they arrive; rejected ones are left out."""
-    out = run_folder(spark, "land_messages_stream")
+    out = out or run_folder(spark, "land_messages_stream")
     coerced = coerce(landed_messages(spark, tables_dir), LANDED)
     accepted = with_hour(coerced.where(F.col("error").isNull()).drop("error"))
     return one_per_message(spark, run_file_sink(accepted, out))
 
 
-def score_flight_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_flight_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Score each landed message with the saved models: prediction, label and route line.
 
     The models are loaded once when the query starts; rejected messages stay in
     the same output with their error and null prediction.
     """
     trained = trained_models(spark, tables_dir)
-    out = run_folder(spark, "score_flight_stream")
+    out = out or run_folder(spark, "score_flight_stream")
     stream = score_messages(landed_messages(spark, tables_dir), trained.prep, trained.model, ["msg_id"])
     return one_per_message(spark, run_file_sink(stream, out))
 
 
+def live_accuracy(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Streamed predictions against the arrival delays that the messages report, per UTC day sent.
+
+    A message without a valid arrival delay counts as scored, but not as
+    known. Late messages count on the day they were sent.
+    """
+    trained = trained_models(spark, tables_dir)
+    out = out or run_folder(spark, "monitor_live_accuracy")
+    stream = score_messages(landed_messages(spark, tables_dir), trained.prep, trained.model, ["msg_id", "sent_at"],
+                            extra={"arr_delay": lambda parsed, payload: known_integer(parsed, "ArrDelay")})
+    results = stream.where(F.col("error").isNull()).select("msg_id", "sent_at", "prediction", "arr_delay")
+    scored = one_per_message(spark, run_file_sink(results, out))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86400).cast("int"))
+    known, late, predicted = F.col("arr_delay").isNotNull(), delay_label("arr_delay") == 1, F.col("prediction") == 1.0
+    counts = scored.groupBy(day.alias("day")).agg(
+        F.count("*").alias("n_scored"),
+        F.count_if(known).alias("n_known"),
+        F.count_if(known & late).alias("n_delayed"),
+        F.count_if(known & predicted).alias("n_predicted"),
+        F.count_if(known & (late == predicted)).alias("n_correct"))
+    return counts.withColumn("accuracy", F.try_divide("n_correct", "n_known"))
+
+
 def start_scoring(stream: DataFrame, models_run: str, out: str, keep: list[str],
                   trigger: dict | None = None) -> StreamingQuery:
     """Start a long-running query that scores every message of ``stream`` with saved models.
@@ -117,17 +142,19 @@ def start_topic_scoring(spark: SparkSession, bootstrap_servers: str, models_run:
     return start_scoring(stream, models_run, out, ["topic_partition", "topic_offset", "sent_at"], trigger)
 
 
-def replay_sample_predictions(spark: SparkSession, tables_dir: str, files: int = 4) -> DataFrame:
+def replay_sample_predictions(spark: SparkSession, tables_dir: str, files: int = 4,
+                              out: str | None = None) -> DataFrame:
     """Publish the 1,000 lowest-id clean flights as message files and score them as a stream.
 
     The messages are spread over ``files`` text files read one per
     micro-batch, so the query runs several batches through one checkpoint.
     """
     trained = trained_models(spark, tables_dir)
-    out = run_folder(spark, "replay_sample_predictions")
-    sample = take_sample(clean_records(spark, tables_dir), SAMPLE_SIZE, key=FLIGHT_KEY)
-    payloads = sample.select(encode_json(sample.columns).alias("payload")).repartition(files)
-    publish(payloads, folder=f"{out}/messages")
+    out = out or run_folder(spark, "replay_sample_predictions")
+    if not is_published(spark, f"{out}/messages"):
+        sample = lowest_flights(spark, tables_dir)
+        payloads = sample.select(encode_json(sample.columns).alias("payload")).repartition(files)
+        publish(payloads, folder=f"{out}/messages", mode="append")
     stream = subscribe_text(spark, f"{out}/messages").withColumn(
         FLIGHT_KEY, F.get_json_object("payload", f"$.{FLIGHT_KEY}").cast("bigint"))
     scored = score_messages(stream, trained.prep, trained.model, [FLIGHT_KEY])

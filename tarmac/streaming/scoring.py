@@ -56,16 +56,17 @@ def with_hour(coerced: DataFrame, divisor: int = 100) -> DataFrame:
 
 
 def score_messages(messages: DataFrame, prep: PipelineModel, model: GBTClassificationModel,
-                   keep: list[str], payload: str = "payload") -> DataFrame:
+                   keep: list[str], payload: str = "payload", extra: dict | None = None) -> DataFrame:
     """Decode, coerce and score each message; one output row per input row.
 
     Rejected messages are fed default values so the vector assembler never
     sees a null, and their prediction, label and line are nulled afterwards:
     predictions and rejects stay in one output that shares one checkpoint.
+    ``extra`` adds columns as in :func:`coerce`.
     """
     shown = {"_origin": raw_text("Origin"), "_dest": raw_text("Dest"),
              "_carrier": raw_text("Operating_Airline")}
-    coerced = coerce(messages, keep, payload, extra=shown)
+    coerced = coerce(messages, keep, payload, extra={**shown, **(extra or {})})
     defaults = {name: F.coalesce(F.col(name), F.lit(default).cast(kind))
                 for name, kind, default in MESSAGE_FIELDS}
     scored = score(coerced.withColumns(defaults), prep, model)
@@ -78,4 +79,5 @@ def score_messages(messages: DataFrame, prep: PipelineModel, model: GBTClassific
         F.when(accepted, consumer_line(F.col("_origin"), F.col("_dest"), F.col("_carrier"), label,
                                        missing="None")).alias("line"),
         F.col("error"),
+        *(extra or {}),
     )
