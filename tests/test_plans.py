@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from tarmac.operators.cleaning import row_count_audit
+from tarmac.operators.cleaning import row_count_audit, take_sample
 from tarmac.plans import cleaning, messaging, training
 
 
@@ -61,3 +61,16 @@ def test_message_decoding_stays_in_the_jvm(spark, tiny):
 def test_model_input_is_narrow(spark, tiny, tmp_path):
     data = training.model_input(spark, tiny, str(tmp_path))
     assert set(data.columns) == {"flight_id", *training.MODEL_INPUTS, "delayed", "is_train"}
+
+
+def test_payloads_are_parsed_before_the_shuffle(spark, tiny):
+    for df in (messaging.coerced_messages(spark, tiny), messaging.outcome_counts(spark, tiny)):
+        keys = _exchange_keys(_plan(df))
+        assert keys and not any("payload#" in key for key in keys)
+
+
+def test_lowest_flights_filter_the_scan(spark, tiny):
+    lowest = cleaning.lowest_flights(spark, tiny, 20)
+    assert "LessThanOrEqual(flight_id," in _plan(lowest, "formatted")
+    expected = take_sample(cleaning.clean_records(spark, tiny), 20, key="flight_id")
+    assert sorted(map(str, lowest.collect())) == sorted(map(str, expected.collect()))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from tarmac.learning import classifier as clf
 from tarmac.plans import messaging, training
 from tarmac.sources.topic import subscribe_landed
 from tarmac.streaming import jobs
@@ -105,3 +108,63 @@ def test_long_running_scoring_keeps_up_with_new_files(spark, small, tmp_path):
     finally:
         query.stop()
     assert (first, second) == (50, 80)
+
+
+def _landed_folder(spark, tables, folder):
+    """The landed messages of ``tables`` as a folder, one file per call of the returned function."""
+    messages = spark.read.parquet(f"{tables}/flight_messages.parquet")
+
+    def land(part):
+        messages.where(F.col("msg_id") % 2 == part).coalesce(1).write.mode("append").parquet(
+            f"{folder}/flight_messages.parquet")
+    return land
+
+
+def test_interrupted_landing_takes_every_message_once(spark, tiny, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    land = _landed_folder(spark, tiny, tables)
+    land(0)
+    land(1)
+    stream = jobs.landed_messages(spark, tables, files_per_batch=1).select(*jobs.LANDED, "payload")
+    query = jobs.start_file_sink(stream, out, trigger={"processingTime": "1 hour"})
+    while query.isActive and query.lastProgress is None:
+        time.sleep(0.1)
+    query.stop()
+    everything = spark.read.parquet(f"{tiny}/flight_messages.parquet").select(*jobs.LANDED, "payload")
+    assert 0 < spark.read.parquet(f"{out}/sink").count() < everything.count()
+    landed = jobs.topic_subscribe(spark, tables, out=out)
+    assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, everything.collect()))
+
+
+@pytest.mark.parametrize("job", [jobs.land_messages_stream, jobs.score_flight_stream, jobs.live_accuracy])
+def test_stopped_jobs_continue_with_new_messages(spark, tiny, tmp_path, monkeypatch, job):
+    trained = training.trained_models(spark, tiny, settings=clf.BoostingSettings(max_iter=2))
+    monkeypatch.setattr(jobs, "trained_models", lambda *_: trained)
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    land = _landed_folder(spark, tiny, tables)
+    land(0)
+    job(spark, tables, out=out)
+    land(1)
+    continued = job(spark, tables, out=out)
+    assert sorted(map(str, continued.collect())) == sorted(map(str, job(spark, tiny).collect()))
+
+
+def test_live_accuracy_counts_every_accepted_message(spark, tiny, monkeypatch):
+    trained = training.trained_models(spark, tiny, settings=clf.BoostingSettings(max_iter=2))
+    monkeypatch.setattr(jobs, "trained_models", lambda *_: trained)
+    days = jobs.live_accuracy(spark, tiny).collect()
+    accepted = {r.error: r.n for r in messaging.outcome_counts(spark, tiny).collect()}[None]
+    assert sum(d.n_scored for d in days) == accepted
+    for d in days:
+        assert d.n_correct <= d.n_known <= d.n_scored
+        assert abs(d.n_delayed - d.n_predicted) <= d.n_known - d.n_correct
+
+
+def test_restarted_replay_adds_no_rows(spark, tiny, tmp_path, monkeypatch):
+    trained = training.trained_models(spark, tiny, settings=clf.BoostingSettings(max_iter=2))
+    monkeypatch.setattr(jobs, "trained_models", lambda *_: trained)
+    out = str(tmp_path / "out")
+    first = jobs.replay_sample_predictions(spark, tiny, out=out).count()
+    written = spark.read.parquet(f"{out}/sink").count()
+    jobs.replay_sample_predictions(spark, tiny, out=out)
+    assert spark.read.parquet(f"{out}/sink").count() == written == first
