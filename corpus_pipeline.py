@@ -16,7 +16,8 @@ from tarmac.workspace import table_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return quality_rules.judge(docs).where("quality.kept").select(docs.columns)
+    judged = quality_rules.judge(docs, name="quality verdict", abuse=queries.abusive_words(spark, docs, sf_dir))
+    return judged.where("`quality verdict`.kept").drop("quality verdict")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

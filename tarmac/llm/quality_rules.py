@@ -10,12 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-#: English insults that mark abusive text.
-ABUSE = frozenset(b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
+#: English insults; words that begin like one mark abusive text.
+ABUSE = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
+PUNCTUATION = ".,;:!?#*$%&'\"()[]<>|"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -40,8 +41,9 @@ def word_codes(words: list[bytes]) -> np.ndarray:
 class Measured:
     """A text whose measures are each worked out once, when first asked for."""
 
-    def __init__(self, text: str | None):
+    def __init__(self, text: str | None, abuse: frozenset[str] = ABUSE):
         self.text = text or ""
+        self.abuse = abuse
 
     @cached_property
     def words(self) -> list[bytes]:
@@ -87,7 +89,9 @@ class Measured:
 
     @cached_property
     def n_abusive(self) -> int:
-        return sum(word.lower().strip(b".,;:!?#*$%&'\"") in ABUSE for word in self.words)
+        """Different words that begin like an abusive one."""
+        words = {word.strip(PUNCTUATION) for word in self.text.lower().split()}
+        return len({word for size in set(map(len, self.abuse)) for word in words if word[:size] in self.abuse})
 
 
 class Rule(NamedTuple):
@@ -105,33 +109,71 @@ RULES = (
 )
 
 
-def cascade_order(sample: list[str | None], rules: tuple[Rule, ...]) -> tuple[Rule, ...]:
+def learn_abuse(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
+                label_column: str = "toxic", texts_each: int = 3000) -> frozenset[str]:
+    """Beginnings of 4 to 6 letters of the words that set abusive texts apart, in any language.
+
+    Learns from at most ``texts_each`` whole texts labelled 1 and as many
+    labelled 0, drawn by hash; of copies, which share the word of least hash, one
+    is used. A beginning counts if it is in at least 5 texts and a fiftieth
+    of the abusive ones, and 50 times rarer in the others; or if this holds for
+    texts in which two or more words share it. Rows without id or label are left
+    out; without abusive texts the set is empty.
+    """
+    def drawn(label: int) -> DataFrame:
+        ids = labels.where(F.col(label_column) == label).select(F.col(id_column).alias("id")).dropna().distinct()
+        return ids.orderBy(F.xxhash64("id"), "id").limit(texts_each).withColumn("abusive", F.lit(label == 1))
+
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
+    starts = F.flatten(F.transform(words, lambda word: F.transform(F.array(*map(F.lit, (4, 5, 6))), lambda size: F.when(
+        F.length(word) >= size, F.substring(word, F.lit(1), size)))))
+    texts = (docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+             .join(drawn(1).union(drawn(0)), "id")
+             .groupBy("abusive", F.array_min(F.transform(words, lambda word: F.xxhash64(word))).alias("least word"))
+             .agg(F.min_by("text", F.struct("id", F.xxhash64("text"))).alias("text")))
+    sizes = {row.abusive: row.n for row in texts.groupBy("abusive").agg(F.count("*").alias("n")).collect()}
+    abusive, others = sizes.get(True, 0), sizes.get(False, 0)
+
+    def telling(least: int) -> Column:
+        """Whether texts with so many words of this beginning are abusive as a rule."""
+        n, rest = (F.count_if((F.col("abusive") == side) & (F.col("words") >= least)) for side in (True, False))
+        return (n >= max(5, abusive / 50)) & (50 * rest * abusive <= n * others)
+
+    found = (texts.select("abusive", "least word", F.explode(starts).alias("start")).where("start is not null")
+             .groupBy("abusive", "least word", "start").agg(F.count("*").alias("words"))
+             .groupBy("start").agg((telling(1) | telling(2)).alias("telling")).where("telling"))
+    marks = {row.start for row in found.collect()}
+    return frozenset(mark for mark in marks if not any(mark[:size] in marks for size in range(4, len(mark))))
+
+
+def cascade_order(sample: list[str | None], rules: tuple[Rule, ...], abuse: frozenset[str] = ABUSE) -> tuple[Rule, ...]:
     """Rules by falling rejections per second on the sample; ties keep their order."""
     worth = []
     for rule in rules:
-        fresh = [Measured(text) for text in sample]
+        fresh = [Measured(text, abuse) for text in sample]
         began = time.perf_counter()
         rejected = sum(map(rule.rejects, fresh))
         worth.append(rejected / (time.perf_counter() - began + 1e-9))
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth[i]))
 
 
-def judge(docs: DataFrame, *, text_column: str = "text", rules: tuple[Rule, ...] = RULES,
-          report: tuple[str, ...] = (), sample_rows: int = 200) -> DataFrame:
-    """Add a ``quality`` struct to every row: ``kept``, ``rejected_by`` and the measures in ``report``.
+def judge(docs: DataFrame, *, text_column: str = "text", name: str = "quality", rules: tuple[Rule, ...] = RULES,
+          abuse: frozenset[str] = ABUSE, report: tuple[str, ...] = (), sample_rows: int = 200) -> DataFrame:
+    """Add a struct called ``name`` to every row: ``kept``, ``rejected_by`` and the measures in ``report``.
 
     A document is kept if no rule rejects it. Rules run in the order of
     rejections per cost, estimated on the first ``sample_rows`` rows, and stop at
     the first that rejects; the order changes the time and ``rejected_by``,
     never ``kept``. Measures a document was rejected without are not worked
-    out, save those in ``report`` (names of ``MEASURES``).
+    out, save those in ``report`` (names of ``MEASURES``). ``abuse`` holds the
+    beginnings of abusive words, such as :func:`learn_abuse` finds.
 
     A null text has no words. Every row is judged alone, so repeated rows get
-    equal verdicts; an empty table gives none. A column named ``quality`` is
+    equal verdicts; an empty table gives none. A column called ``name`` is
     replaced.
     """
     text = F.col(text_column).cast("string")
-    ordered = cascade_order(docs.select(text).limit(sample_rows).toArrow().column(0).to_pylist(), rules)
+    ordered = cascade_order(docs.select(text).limit(sample_rows).toArrow().column(0).to_pylist(), rules, abuse)
     kind = pa.struct([("kept", pa.bool_()), ("rejected_by", pa.string()), *((name, pa.int64()) for name in report)])
 
     @F.arrow_udf("struct<kept: boolean, rejected_by: string" + "".join(f", {name}: bigint" for name in report) + ">")
@@ -139,10 +181,10 @@ def judge(docs: DataFrame, *, text_column: str = "text", rules: tuple[Rule, ...]
         for texts in batches:
             out = []
             for value in texts:
-                measured = Measured(value.as_py())
+                measured = Measured(value.as_py(), abuse)
                 row = {name: getattr(measured, name) for name in report}
                 by = next((rule.name for rule in ordered if rule.rejects(measured)), None)
                 out.append(row | {"kept": by is None, "rejected_by": by})
             yield pa.array(out, kind)
 
-    return docs.withColumn("quality", verdicts(text))
+    return docs.withColumn(name, verdicts(text))

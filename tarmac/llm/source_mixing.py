@@ -117,20 +117,21 @@ def mix_positions(docs: DataFrame, *, source_column: str = "source", id_column:
                & (F.col("before") + F.col("rows") > F.col("first") * F.col("share") * block_rows))
     stretches = (buckets.join(_timetable(sizes, shares, period), "mix source").where(crossed)
                  .groupBy(*group, "before", "share")
-                 .agg(F.sort_array(F.collect_list(F.struct("first", "start", "period", "slots"))).alias("stretches")))
+                 .agg(F.sort_array(F.collect_list(F.struct("first", "start", "period", "slots"))).alias("stretches"))
+                 .select(*group, F.struct("before", "share", "stretches").alias("mix plan")))
 
     number = F.row_number().over(Window.partitionBy(group).orderBy(
         F.xxhash64(id_column, F.lit(1)), id_column, F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))) - 1
-    nth = F.col("before") + F.col("mix number")
+    plan, at = F.col("mix plan"), F.col("mix stretch")
+    nth = plan["before"] + F.col("mix number")
     block = F.floor(nth / block_rows)
-    cycle = F.floor(block / F.col("share"))
-    at = F.col("mix stretch")
+    cycle = F.floor(block / plan["share"])
     position = ((at["start"] + (cycle - at["first"]) * at["period"]
-                 + F.get(at["slots"], (block % F.col("share")).cast("int"))) * block_rows + nth % block_rows)
+                 + F.get(at["slots"], (block % plan["share"]).cast("int"))) * block_rows + nth % block_rows)
     return (keyed.withColumn("mix number", number).join(stretches, group)
-            .withColumn("mix stretch", F.element_at(F.filter("stretches", lambda s: s["first"] <= cycle), -1))
+            .withColumn("mix stretch", F.element_at(F.filter(plan["stretches"], lambda s: s["first"] <= cycle), -1))
             .select(*(F.col(f"`{c}`") for c in docs.columns), position.cast("bigint").alias("mix_position"),
-                    F.col("share").alias("mix_share")))
+                    plan["share"].alias("mix_share")))
 
 
 def mixed(docs: DataFrame, *, files: int | None = None, **options) -> DataFrame:

@@ -46,6 +46,16 @@ def test_every_operator_takes_an_empty_table(spark, docs):
         assert result.count() == 0
 
 
+def test_columns_of_the_operators_own_names_survive(docs):
+    names = ["before", "share", "stretches", "rows", "slots", "quality verdict", "print", "root", "a.b", "component_id"]
+    wide = docs.withColumns({name: F.lit(i) for i, name in enumerate(names)})
+    for result in (similar_prints.keep_one(wide), secret_formats.redact(wide), source_mixing.mixed(wide)):
+        assert result.dtypes == wide.dtypes
+        assert all(row[name] == i for row in result.collect() for i, name in enumerate(names))
+    judged = quality_rules.judge(wide, name="verdict")
+    assert judged.drop("verdict").dtypes == wide.dtypes
+
+
 def test_packing_loses_no_token(docs):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
@@ -115,6 +125,20 @@ def test_quality_measures(docs):
     assert (measured.n_repeat_words, measured.n_dup_lines, measured.n_symbols) == (6, 1, 2)
 
 
+def test_abusive_words_are_learned_from_labels(spark):
+    # Invented insults: words that begin with "zwor", in texts labelled abusive.
+    rows = [(i, prose(i, 80) + (f" Zwor{prose(i, 1)}, zwor{prose(i + 900, 1)}!" if i % 4 == 0 else ""), i % 4 == 0)
+            for i in range(200)]
+    rows += [(i, None, None) for i in (None, 900)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, bad boolean")
+    labels = table.where("doc_id < 100 or doc_id is null").select("doc_id", F.col("bad").cast("int").alias("toxic"))
+    abuse = quality_rules.learn_abuse(table, labels)
+    assert abuse == {"zwor"}
+    judged = quality_rules.judge(table.where("doc_id between 100 and 199"), abuse=abuse).collect()
+    assert all(row.quality.kept != row.bad for row in judged)
+    assert quality_rules.learn_abuse(table, labels.where("toxic = 0")) == set()
+
+
 def test_mixture_stays_within_one_block(spark):
     rows = [(i, "a" if i % 10 < 5 else "b" if i % 10 < 8 else None) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id bigint, source string")
