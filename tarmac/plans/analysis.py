@@ -76,11 +76,14 @@ def analyse_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Runs the cleaning job, reads its CSV folder back with inferred types,
     writes the correlation matrix and the weekday counts as Parquet next to it
-    and returns the weekday counts.
+    and returns the weekday counts. The columns that both need are written
+    with their types first, so the text is parsed once for them.
     """
     out = run_folder(spark, "analyse_flights")
     prepared = run_prepare(spark, raw_records(spark, tables_dir), out)
-    clean = read_csv(spark, prepared.clean_csv, infer_types=True, keep_empty_strings=True)
+    parsed = read_csv(spark, prepared.clean_csv, infer_types=True, keep_empty_strings=True)
+    parsed.select(*CORRELATION_COLUMNS).write.parquet(f"{out}/numeric_columns")
+    clean = spark.read.parquet(f"{out}/numeric_columns")
     ops.correlation_matrix(clean).write.parquet(f"{out}/correlation_matrix")
     ops.delays_by_weekday(clean).write.parquet(f"{out}/delays_by_weekday")
     return spark.read.parquet(f"{out}/delays_by_weekday").orderBy("day_of_week")

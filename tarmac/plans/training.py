@@ -250,9 +250,11 @@ def score_clean_table(spark: SparkSession, tables_dir: str,
 
 
 def fitted_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preprocessing fitted on training rows, applied to every clean flight."""
-    data = model_input(spark, tables_dir, run_folder(spark, "fit_preprocessing"))
+    """Preprocessing fitted on training rows, saved, and applied to every clean flight."""
+    out = run_folder(spark, "fit_preprocessing")
+    data = model_input(spark, tables_dir, out)
     fitted = pre.preprocessing(100).fit(data.where("is_train"))
+    fitted.save(f"{out}/preprocessing")
     return fitted.transform(data).select(
         FLIGHT_KEY, "is_train", pre.as_array(pre.FEATURES).alias("features"))
 

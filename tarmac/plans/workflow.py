@@ -31,30 +31,53 @@ def flights_csv_to_predictions(spark: SparkSession, tables_dir: str, out: str |
     """
     out = out or run_folder(spark, "flights_csv_to_predictions")
     if not is_published(spark, f"{out}/topic"):
-        raw = read_csv(spark, export_files(spark, tables_dir, out), infer_types=True)
-        prepared = run_prepare(spark, raw, out, key=None, unnamed=True)
-        clean = read_csv(spark, prepared.clean_csv, keep_empty_strings=True, schema=prepared.clean.schema)
-        train_and_publish(clean, out, settings)
+        prepare_csv(spark, export_files(spark, tables_dir, out), out)
+        analyse_run(spark, out)
+        train_run(spark, out, settings)
+        publish_run(spark, out)
     return score_published(spark, out)
 
 
-def train_and_publish(clean: DataFrame, out: str, settings: clf.BoostingSettings = clf.BoostingSettings()) -> None:
-    """Write the analysis, the models with their hold-out metrics and one message per row of a clean table.
+def prepare_csv(spark: SparkSession, csv: str, out: str) -> DataFrame:
+    """Clean raw CSV files into the run folder ``out``, which the steps below read and add to."""
+    return run_prepare(spark, read_csv(spark, csv, infer_types=True), out, key=None, unnamed=True).clean
 
-    Clean rows from CSV files have no key, so the training rows are drawn at
-    random; the draw is written with them.
-    """
-    spark = clean.sparkSession
+
+def clean_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The clean CSV folder of a run, with the types it was written from."""
+    schema = spark.read.parquet(f"{out}/clean_table").schema
+    return read_csv(spark, f"{out}/clean_dataset", keep_empty_strings=True, schema=schema)
+
+
+def analyse_run(spark: SparkSession, out: str) -> DataFrame:
+    """Write a run's correlation matrix and late arrivals per weekday; returns the latter."""
+    clean = clean_rows(spark, out)
     correlation_matrix(clean).write.parquet(f"{out}/correlation_matrix")
     delays_by_weekday(clean).write.parquet(f"{out}/delays_by_weekday")
+    return spark.read.parquet(f"{out}/delays_by_weekday").orderBy("day_of_week")
 
-    clean.select(*MODEL_INPUTS, delay_label("ArrDelay").alias(LABEL),
+
+def train_run(spark: SparkSession, out: str, settings: clf.BoostingSettings = clf.BoostingSettings()) -> DataFrame:
+    """Train and save a run's models; writes and returns their hold-out metrics.
+
+    Clean rows from CSV files have no key, so the training rows are drawn at
+    random; the draw is written with them.
+    """
+    clean_rows(spark, out).select(*MODEL_INPUTS, delay_label("ArrDelay").alias(LABEL),
                  (F.rand(SPLIT_SEED) < TRAIN_FRACTION).alias("is_train")).write.parquet(f"{out}/model_input")
     record = fit_and_evaluate(spark.read.parquet(f"{out}/model_input"), out, settings=settings).record
     names = [field.split()[0] for field in METRICS_DDL.split(", ")]
-    spark.createDataFrame([tuple(record[name] for name in names)], METRICS_DDL).write.json(f"{out}/metrics")
+    metrics = spark.createDataFrame([tuple(record[name] for name in names)], METRICS_DDL)
+    metrics.write.json(f"{out}/metrics")
+    return metrics
+
 
-    publish(clean.select(encode_json(clean.columns).alias("payload")), folder=f"{out}/topic")
+def publish_run(spark: SparkSession, out: str, **broker: str) -> DataFrame:
+    """Publish every clean row of a run as one message, to a broker's topic if given, else to a folder of the run."""
+    clean = clean_rows(spark, out)
+    messages = clean.select(encode_json(clean.columns).alias("payload"))
+    publish(messages, **(broker or {"folder": f"{out}/topic"}))
+    return messages
 
 
 def score_published(spark: SparkSession, out: str) -> DataFrame:

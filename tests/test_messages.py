@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import message_rules as rules
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.functions.messages import encode_json
 from tarmac.plans import messaging
@@ -95,9 +94,10 @@ def test_outcomes_cover_every_message(spark, odd):
     counts = {r.error: r.n for r in messaging.outcome_counts(spark, odd).collect()}
     distinct = spark.read.parquet(f"{odd}/flight_messages.parquet").select("msg_id").distinct().count()
     assert sum(counts.values()) == distinct
-    quarantined = messaging.quarantine(spark, odd)
-    assert quarantined.count() == distinct - counts.get(None, 0)
-    assert quarantined.where(F.col("error").isNull()).count() == 0
+    landed = spark.read.parquet(f"{odd}/flight_messages.parquet").distinct().collect()
+    columns = ("msg_id", "topic_partition", "topic_offset", "sent_at")
+    rejected = {(*(r[c] for c in columns), error, r.payload) for r in landed if (error := rules.coerce(r.payload)[1])}
+    assert sorted(map(str, map(tuple, messaging.quarantine(spark, odd).collect()))) == sorted(map(str, rejected))
 
 
 def test_encode_keeps_nulls_and_text(spark):
@@ -146,13 +146,13 @@ def test_raw_rows_encode_to_text_objects(spark, odd):
         assert all(_same_value(obj[k], source[k]) for k in source), row.flight_id
 
 
-def test_published_sample_carries_every_clean_column(spark, tiny):
+@pytest.mark.parametrize("job, limit", [(messaging.publish_flight_sample, 1000), (messaging.publish_clean_flights, None)])
+def test_published_flights_carry_every_clean_column(spark, tiny, job, limit):
     import json
     from tarmac.plans.cleaning import clean_records
     clean = {r.flight_id: r.asDict() for r in clean_records(spark, tiny).collect()}
-    published = messaging.publish_flight_sample(spark, tiny).collect()
-    assert len(published) == min(1000, len(clean))
-    assert {r.flight_id for r in published} == set(sorted(clean)[:1000])
+    published = job(spark, tiny).collect()
+    assert sorted(r.flight_id for r in published) == sorted(clean)[:limit]
     for row in published:
         obj = json.loads(row.payload)
         assert all(_same_value(obj[k], v) for k, v in clean[row.flight_id].items())

@@ -40,10 +40,14 @@ def test_restart_from_checkpoint_adds_no_rows(spark, small, tmp_path):
 
 
 def test_landing_stream_keeps_accepted_messages(spark, small):
-    coerced = messaging.coerced_messages(spark, small)
     landed = jobs.land_messages_stream(spark, small)
-    assert landed.count() == coerced.where(F.col("error").isNull()).count()
-    assert landed.where(F.col("hour") != F.floor(F.col("CRSDepTime") / 100)).count() == 0
+    accepted = messaging.coerced_messages(spark, small).where("error is null").drop("error")
+    sent = spark.read.parquet(f"{small}/flight_messages.parquet").select(*jobs.LANDED).distinct()
+    expected = accepted.withColumn("hour", F.floor(F.col("CRSDepTime") / 100)).join(sent, "msg_id")
+    columns = landed.columns
+    assert set(columns) == set(expected.columns)
+    expected = expected.select(*(F.col(f.name).cast(f.dataType) for f in landed.schema))
+    assert sorted(map(str, landed.collect())) == sorted(map(str, expected.collect()))
 
 
 def test_replayed_sample_matches_batch_scoring(spark, small):
