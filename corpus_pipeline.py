@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.llm import packing, quality_rules, queries, secret_formats, similar_prints, source_mixing
+from tarmac.llm import packing, queries, secret_formats, similar_prints, source_mixing
 from tarmac.llm.tables import written
 from tarmac.workspace import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    judged = quality_rules.judge(docs, name="quality verdict", abuse=queries.abusive_words(spark, docs, sf_dir))
+    judged = queries.judged_documents(spark, docs, sf_dir, name="quality verdict")
     return judged.where("`quality verdict`.kept").drop("quality verdict")
 
 

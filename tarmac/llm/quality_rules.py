@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -16,6 +17,10 @@ BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 #: English insults; words that begin like one mark abusive text.
 ABUSE = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
+#: Share of a clean text's different words that begin like an abusive one, where it wasn't measured.
+ABUSE_CHANCE = 1e-4
+#: A text is abusive if under one in so many clean texts of its length would hold as many abusive words.
+CLEAN_TEXTS = 1000
 PUNCTUATION = ".,;:!?#*$%&'\"()[]<>|"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -41,9 +46,10 @@ def word_codes(words: list[bytes]) -> np.ndarray:
 class Measured:
     """A text whose measures are each worked out once, when first asked for."""
 
-    def __init__(self, text: str | None, abuse: frozenset[str] = ABUSE):
+    def __init__(self, text: str | None, abuse: frozenset[str] = ABUSE, abuse_chance: float = ABUSE_CHANCE):
         self.text = text or ""
         self.abuse = abuse
+        self.abuse_chance = abuse_chance
 
     @cached_property
     def words(self) -> list[bytes]:
@@ -87,11 +93,26 @@ class Measured:
             inside[shift:shift + len(starts)] |= starts
         return int(inside.sum())
 
+    @cached_property
+    def different_words(self) -> set[str]:
+        return {word.strip(PUNCTUATION) for word in self.text.lower().split()}
+
     @cached_property
     def n_abusive(self) -> int:
         """Different words that begin like an abusive one."""
-        words = {word.strip(PUNCTUATION) for word in self.text.lower().split()}
-        return len({word for size in set(map(len, self.abuse)) for word in words if word[:size] in self.abuse})
+        return len({word for size in set(map(len, self.abuse)) for word in self.different_words if word[:size] in self.abuse})
+
+    @cached_property
+    def is_abusive(self) -> bool:
+        """Whether two or more words are abusive, and more than a clean text of as many different words holds by chance."""
+        n, expected = self.n_abusive, self.abuse_chance * len(self.different_words)
+        if n < 2 or n <= expected:
+            return False
+        if not expected:
+            return True
+        # Poisson chance of n words or more, bounded by a geometric series from its first term.
+        chance = n * math.log(expected) - expected - math.lgamma(n + 1) - math.log1p(-expected / (n + 1))
+        return chance < -math.log(CLEAN_TEXTS)
 
 
 class Rule(NamedTuple):
@@ -105,7 +126,7 @@ RULES = (
     Rule("symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("repeated_lines", lambda m: 5 * m.n_dup_lines > 2 * len(m.lines)),
     Rule("word_length", lambda m: not 3 * m.n_words <= m.word_chars <= 12 * m.n_words),
-    Rule("abusive", lambda m: m.n_abusive > 1),
+    Rule("abusive", lambda m: m.is_abusive),
 )
 
 
@@ -146,11 +167,35 @@ def learn_abuse(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id"
     return frozenset(mark for mark in marks if not any(mark[:size] in marks for size in range(4, len(mark))))
 
 
-def cascade_order(sample: list[str | None], rules: tuple[Rule, ...], abuse: frozenset[str] = ABUSE) -> tuple[Rule, ...]:
+def measure_abuse_chance(docs: DataFrame, labels: DataFrame, abuse: frozenset[str], *, id_column: str = "doc_id",
+                         text_column: str = "text", label_column: str = "toxic", texts: int = 3000) -> float:
+    """Share of the different words of clean texts that begin like one of ``abuse``.
+
+    Measured on at most ``texts`` whole texts labelled 0, drawn by hash; equal
+    texts count once. One more such word is added, so that the share is never 0.
+    Without labelled texts it is ``ABUSE_CHANCE``.
+    """
+    @F.arrow_udf("struct<abusive: bigint, words: bigint>")
+    def counts(texts: pa.Array) -> pa.Array:
+        measured = [Measured(text.as_py(), abuse) for text in texts]
+        return pa.array([{"abusive": m.n_abusive, "words": len(m.different_words)} for m in measured],
+                        pa.struct([("abusive", pa.int64()), ("words", pa.int64())]))
+
+    ids = labels.where(F.col(label_column) == 0).select(F.col(id_column).alias("id")).dropna().distinct()
+    drawn = ids.orderBy(F.xxhash64("id"), "id").limit(texts)
+    text = F.col(text_column).cast("string")
+    found = (docs.select(F.col(id_column).alias("id"), text.alias("text")).join(drawn, "id")
+             .select(F.xxhash64("text").alias("hash"), counts("text").alias("n")).distinct()
+             .agg(F.sum("n.abusive").alias("abusive"), F.sum("n.words").alias("words")).first())
+    return min(1.0, (found.abusive + 1) / found.words) if found.words else ABUSE_CHANCE
+
+
+def cascade_order(sample: list[str | None], rules: tuple[Rule, ...], abuse: frozenset[str] = ABUSE,
+                  abuse_chance: float = ABUSE_CHANCE) -> tuple[Rule, ...]:
     """Rules by falling rejections per second on the sample; ties keep their order."""
     worth = []
     for rule in rules:
-        fresh = [Measured(text, abuse) for text in sample]
+        fresh = [Measured(text, abuse, abuse_chance) for text in sample]
         began = time.perf_counter()
         rejected = sum(map(rule.rejects, fresh))
         worth.append(rejected / (time.perf_counter() - began + 1e-9))
@@ -158,7 +203,8 @@ def cascade_order(sample: list[str | None], rules: tuple[Rule, ...], abuse: froz
 
 
 def judge(docs: DataFrame, *, text_column: str = "text", name: str = "quality", rules: tuple[Rule, ...] = RULES,
-          abuse: frozenset[str] = ABUSE, report: tuple[str, ...] = (), sample_rows: int = 200) -> DataFrame:
+          abuse: frozenset[str] = ABUSE, abuse_chance: float = ABUSE_CHANCE, report: tuple[str, ...] = (),
+          sample_rows: int = 200) -> DataFrame:
     """Add a struct called ``name`` to every row: ``kept``, ``rejected_by`` and the measures in ``report``.
 
     A document is kept if no rule rejects it. Rules run in the order of
@@ -166,14 +212,16 @@ def judge(docs: DataFrame, *, text_column: str = "text", name: str = "quality",
     the first that rejects; the order changes the time and ``rejected_by``,
     never ``kept``. Measures a document was rejected without are not worked
     out, save those in ``report`` (names of ``MEASURES``). ``abuse`` holds the
-    beginnings of abusive words, such as :func:`learn_abuse` finds.
+    beginnings of abusive words, such as :func:`learn_abuse` finds, and
+    ``abuse_chance`` how often clean texts hold them, which
+    :func:`measure_abuse_chance` tells.
 
     A null text has no words. Every row is judged alone, so repeated rows get
     equal verdicts; an empty table gives none. A column called ``name`` is
     replaced.
     """
     text = F.col(text_column).cast("string")
-    ordered = cascade_order(docs.select(text).limit(sample_rows).toArrow().column(0).to_pylist(), rules, abuse)
+    ordered = cascade_order(docs.select(text).limit(sample_rows).toArrow().column(0).to_pylist(), rules, abuse, abuse_chance)
     kind = pa.struct([("kept", pa.bool_()), ("rejected_by", pa.string()), *((name, pa.int64()) for name in report)])
 
     @F.arrow_udf("struct<kept: boolean, rejected_by: string" + "".join(f", {name}: bigint" for name in report) + ">")
@@ -181,7 +229,7 @@ def judge(docs: DataFrame, *, text_column: str = "text", name: str = "quality",
         for texts in batches:
             out = []
             for value in texts:
-                measured = Measured(value.as_py(), abuse)
+                measured = Measured(value.as_py(), abuse, abuse_chance)
                 row = {name: getattr(measured, name) for name in report}
                 by = next((rule.name for rule in ordered if rule.rejects(measured)), None)
                 out.append(row | {"kept": by is None, "rejected_by": by})

@@ -25,16 +25,18 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_mixing.mix_positions(_documents(spark, tables_dir, "doc_id", "source"))
 
 
-def abusive_words(spark: SparkSession, docs: DataFrame, tables_dir: str) -> frozenset[str]:
-    """Beginnings of abusive words: the known English ones and those learned from the labelled documents."""
+def judged_documents(spark: SparkSession, docs: DataFrame, tables_dir: str, **options) -> DataFrame:
+    """The quality rules' verdicts; abusive words are the known English ones and those learned from the labelled documents."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return quality_rules.ABUSE | quality_rules.learn_abuse(docs, labels)
+    abuse = quality_rules.ABUSE | quality_rules.learn_abuse(docs, labels)
+    chance = quality_rules.measure_abuse_chance(docs, labels, abuse)
+    return quality_rules.judge(docs, abuse=abuse, abuse_chance=chance, **options)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     docs = _documents(spark, tables_dir, "doc_id", "text")
-    judged = quality_rules.judge(docs, abuse=abusive_words(spark, docs, tables_dir), report=quality_rules.MEASURES)
+    judged = judged_documents(spark, docs, tables_dir, report=quality_rules.MEASURES)
     n_words, repeated = F.col("quality.n_words"), F.col("quality.n_repeat_words")
     return judged.select("doc_id", *(f"quality.{name}" for name in quality_rules.MEASURES),
                          ((n_words < 50) | (100 * repeated > 50 * n_words)).alias("base_failed"), "quality.kept",

@@ -139,6 +139,21 @@ def test_abusive_words_are_learned_from_labels(spark):
     assert quality_rules.learn_abuse(table, labels.where("toxic = 0")) == set()
 
 
+def test_long_clean_texts_may_hold_abusive_words_by_chance(spark):
+    # Invented insults: words that begin with "zwor". Clean texts hold one in about 2,000 words.
+    def text(i, n, insults):
+        return " ".join([prose(i, n), *(f"zwor{prose(i + 10_000 * k, 1)}{k}" for k in range(1, insults + 1))])
+
+    rows = [(i, text(i, 500, i % 4 == 0), 0) for i in range(80)]
+    rows += [(100, text(100, 8000, 3), None), (101, text(101, 8000, 40), None), (102, text(102, 100, 3), None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    chance = quality_rules.measure_abuse_chance(table, table, frozenset({"zwor"}))
+    assert 1 / 3000 < chance < 1 / 1000
+    judged = quality_rules.judge(table, abuse=frozenset({"zwor"}), abuse_chance=chance).where("doc_id >= 100").collect()
+    assert {row.doc_id: row.quality.rejected_by for row in judged} == {100: None, 101: "abusive", 102: "abusive"}
+    assert quality_rules.measure_abuse_chance(table, table.limit(0), frozenset({"zwor"})) == quality_rules.ABUSE_CHANCE
+
+
 def test_mixture_stays_within_one_block(spark):
     rows = [(i, "a" if i % 10 < 5 else "b" if i % 10 < 8 else None) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id bigint, source string")
