@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of every document and their places in windows of 2,048 tokens."""
-    return packing.pack_documents(docs, queries.vocabulary_file())
+    """Token pieces of every document and their places in windows of 2,048 tokens, which follow the mixture."""
+    return packing.pack_documents(source_mixing.in_written_order(docs), queries.vocabulary_file())
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F, Window
 
 
@@ -142,3 +144,18 @@ def mixed(docs: DataFrame, *, files: int | None = None, **options) -> DataFrame:
     part = F.floor(F.col("mix_position") * files / length)
     return (placed.repartitionById(files, part.cast("int")).sortWithinPartitions("mix_position")
             .drop("mix_position", "mix_share"))
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a table read from files that Spark wrote, in the order of writing: partition k holds those of partition k then.
+
+    Spark reads files by falling size, several or a part of one at a time, so
+    an order such as that of :func:`mixed` is lost unless it is restored.
+    """
+    numbers = [re.match(r"part-(\d+)", path.rsplit("/", 1)[-1]) for path in docs.inputFiles()]
+    name = F.col("_metadata.file_name")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    placed = docs.select(*columns, F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("written part"),
+                         F.struct(F.length(name), name, F.col("_metadata.row_index")).alias("written place"))
+    return (placed.repartitionById(1 + max((int(n[1]) for n in numbers), default=0), "written part")
+            .sortWithinPartitions("written place").select(*columns))

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import (fingerprints, language_id, language_model, main_text, packing, quality_rules, secret_formats,
                         similar_prints, source_mixing, web_archives)
 
@@ -169,6 +170,20 @@ def test_mixture_stays_within_one_block(spark):
         assert all(abs(seen[s] - place * share[s]) < 1 for s in total)
 
 
+def test_windows_follow_the_mixture_over_several_files(spark, tmp_path):
+    rows = [(i, prose(i, 400 if i % 10 else 20), "b" if i % 10 else "a") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    source_mixing.mixed(table, files=100).write.parquet(f"{tmp_path}/mixed")
+    packed = corpus_pipeline.pack_windows(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
+    place = {row.doc_id: row.mix_position for row in source_mixing.mix_positions(table).collect()}
+    stretches = defaultdict(list)
+    for row in packed:
+        stretches[row.sequence_id >> 40].append(place[row.doc_id])
+    in_order = [stretches[k] for k in sorted(stretches)]
+    assert {row.doc_id for row in packed} == set(place)
+    assert len(in_order) > 1 and all(max(a) < min(b) for a, b in zip(in_order, in_order[1:]))
+
+
 def test_secrets_by_pattern_and_format():
     digits = random.Random(5)
     # Invented credentials, made up for this test.
