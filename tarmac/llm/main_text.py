@@ -13,14 +13,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search "
                    "section summary table tbody td tfoot th thead title tr ul".split())
+#: Elements that leave the head open; any other ends it.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 #: Elements that never hold an article's text.
-CHROME = frozenset("aside audio button canvas dialog footer form head iframe menu nav noscript object script search "
+CHROME = frozenset("aside audio button canvas dialog footer head iframe menu nav noscript object script search "
                    "select style svg template textarea video".split())
-#: Words in a class, id or role that mark page furniture, adverts and reader comments.
+#: Words in a class, id or role that mark page furniture and adverts; a widget only where a name begins so.
 FURNITURE = re.compile(
-    r"(?:^|[^a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|discussion|"
-    r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|recommended|related|repl(?:y|ies)|"
-    r"respond|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])", re.I)
+    r"(?:^|[^a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|"
+    r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|recommended|related|"
+    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar)(?:$|[^a-z])|(?<!\S)widget(?:$|[^a-z])", re.I)
+#: Words that mark reader comments, which may be longer than the article.
+COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|discussion|disqus|repl(?:y|ies)|respond|responses)(?:$|[^a-z])", re.I)
+#: Names that tell of the layout around an element, such as ``no-sidebar``.
+LAYOUT = re.compile(r"(?<!\S)(?:has|hide|no|with|without)[-_]\S+", re.I)
 #: An element of the key ends an open element of the value, up to the nearest of the third list.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -32,11 +38,14 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.furniture = ["html"], [0], [False]
+        self.doubtful: list[int] = []  # elements that are furniture unless they hold most of the text
         self.open = [0]
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head(tag == "body")
         if tag in BLOCKS or tag == "hr":
             self.block += 1
             self._end_until({"p"}, BLOCKS - {"p"})
@@ -47,12 +56,14 @@ class _Page(HTMLParser):
             self.texts.append((self.open[-1], self.block, " "))
         if tag in ("html", "body") and tag in (self.tags[i] for i in self.open[1:]):
             return
-        marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+        marks = LAYOUT.sub(" ", " ".join(value for name, value in attrs if name in ("class", "id", "role") and value))
         parent = self.open[-1]
         in_article = any(self.tags[i] in ("article", "main") for i in self.open)
         dropped = (tag in CHROME or tag == "header" and not in_article
-                   or tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(marks))
+                   or tag not in ("html", "body", "article", "main") and bool(COMMENTS.search(marks))
                    or tag == "article" and bool(re.search(r"comment|repl(?:y|ies)", marks, re.I)))
+        if not dropped and (tag == "form" or tag not in ("html", "body", "article", "main") and FURNITURE.search(marks)):
+            self.doubtful.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
         self.furniture.append(self.furniture[parent] or dropped)
@@ -67,6 +78,15 @@ class _Page(HTMLParser):
                 del self.open[depth:]
                 return
 
+    def _end_head(self, surely: bool) -> None:
+        """Close an open head whose end tag was left out; what lies in its own elements doesn't end it."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.tags[self.open[depth]] == "head":
+                del self.open[depth:]
+                return
+            if not surely and self.tags[self.open[depth]] in IN_HEAD:
+                return
+
     def _end_until(self, ended: set[str], within: frozenset[str] | set[str]) -> None:
         """Close the outermost open element of ``ended`` that lies inside the nearest of ``within``."""
         cut = None
@@ -80,8 +100,31 @@ class _Page(HTMLParser):
             del self.open[cut:]
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self._end_head(True)
         self.texts.append((self.open[-1], self.block, data))
 
+    def settle_doubtful(self) -> None:
+        """Set aside the doubtful elements but those with most of the page's text, and of its articles' if it has any."""
+        if not self.doubtful:
+            return
+        n = len(self.tags)
+        chars, in_articles, inside = [0] * n, [0] * n, [False] * n
+        for i in range(1, n):
+            inside[i] = inside[self.parents[i]] or self.tags[i] in ("article", "main")
+        for element, _, text in self.texts:
+            if not self.furniture[element]:
+                size = len(" ".join(text.split()))
+                chars[element] += size
+                in_articles[element] += size * inside[element]
+        for i in range(n - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+            in_articles[self.parents[i]] += in_articles[i]
+        for i in self.doubtful:
+            self.furniture[i] |= 2 * chars[i] <= chars[0] or 2 * in_articles[i] < in_articles[0]
+        for i in range(1, n):
+            self.furniture[i] |= self.furniture[self.parents[i]]
+
 
 def _densities(page: _Page) -> tuple[list[float], list[int], list[int]]:
     """Link-adjusted characters per tag of every element, with its characters and those in links."""
@@ -125,6 +168,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    page.settle_doubtful()
     density, chars, link_chars = _densities(page)
     sums = [0.0] * len(density)
     for i in range(1, len(density)):

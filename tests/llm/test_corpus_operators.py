@@ -230,6 +230,19 @@ def test_main_text_leaves_page_furniture():
     assert main_text.main_text(None) == main_text.main_text("<script>x</script>") == ""
 
 
+def test_main_text_in_what_looks_like_furniture():
+    nav, text = "<div class=menu><a href=x>Home</a> <a href=y>News</a></div>", [prose(i, 60) for i in range(4)]
+    story = "".join(f"<p>{part}</p>" for part in text)
+    for page in (f"<html><head><title>T</title><meta charset=utf-8><body>{nav}<div>{story}</div></body></html>",
+                 f"<head><title>T</title>{nav}<div>{story}</div>",
+                 f"<body><form action=x>{nav}<div>{story}</div><input type=hidden></form></body>",
+                 f"<body>{nav}<div class='content no-sidebar'>{story}</div></body>",
+                 f"<body>{nav}<div class='page-banner-layout'><div>{story}</div></div></body>",
+                 f"<body>{nav}<div class=elementor-widget-container>{story}</div></body>"):
+        assert main_text.main_text(page) == "\n".join(text)
+    assert main_text.main_text(f"<article><p>{text[0]}</p></article><div class=related>{story}</div>") == text[0]
+
+
 def test_words_of_switched_text_get_their_language(spark, small):
     labelled = spark.read.parquet(f"{small}/documents.parquet")
     tagger = language_id.fit_tagger(labelled.where("doc_id % 5 != 0"), texts_each=60)
