@@ -13,6 +13,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search "
                    "section summary table tbody td tfoot th thead title tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that leave the head open; any other ends it.
 IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 #: Elements that never hold an article's text.
@@ -27,6 +28,8 @@ FURNITURE = re.compile(
 COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|discussion|disqus|repl(?:y|ies)|respond|responses)(?:$|[^a-z])", re.I)
 #: Names that tell of the layout around an element, such as ``no-sidebar``.
 LAYOUT = re.compile(r"(?<!\S)(?:has|hide|no|with|without)[-_]\S+", re.I)
+#: Characters of a sentence; shorter parts beside the article are taken for labels.
+SENTENCE = 80
 #: An element of the key ends an open element of the value, up to the nearest of the third list.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -162,8 +165,10 @@ def main_text(html: str | None) -> str:
 
     Page furniture is set aside first. The element whose children's densities
     have the largest sum then holds the article, together with the article or
-    main element around it. Within it, a block that is mostly links is left out
-    if its density is under the least one on the path from there to the body.
+    main element around it. Without such an element, all other parts of the page
+    that are as dense as the least dense element on the path from there to the
+    body belong to it too, with what lies between them and the headings before
+    them. A block that is mostly links is left out if it is less dense than that.
     """
     page = _Page()
     page.feed(html or "")
@@ -184,14 +189,25 @@ def main_text(html: str | None) -> str:
     wider = [i for i in path if page.tags[i] not in ("html", "body") and 5 * chars[best] >= 4 * chars[i]]
     best = article or (wider[-1] if wider else best)
 
-    inside, blocks = [False] * len(density), {}
+    inside, left_out = [False] * len(density), [False] * len(density)
     inside[best] = True
-    for i in range(best + 1, len(density)):
+    around = set(path)
+    for i in range(1, len(density)):
         links = page.tags[i] in BLOCKS and 2 * link_chars[i] > chars[i] and density[i] < threshold
-        inside[i] = inside[page.parents[i]] and not page.furniture[i] and not links
-    for element, block, text in page.texts:
-        if inside[element] and not page.furniture[element]:
-            blocks.setdefault(block, []).append(text)
+        left_out[i] = left_out[page.parents[i]] or page.furniture[i] or links and i not in around
+        dense = article is None and i not in around and density[i] >= threshold and chars[i] - link_chars[i] >= SENTENCE
+        inside[i] = inside[i] or inside[page.parents[i]] or dense and not left_out[i]
+    texts = [(element, block, text) for element, block, text in page.texts if not left_out[element]]
+    held = [k for k, (element, _, _) in enumerate(texts) if inside[element]]
+    first, end = (held[0], held[-1] + 1) if held else (0, 0)
+    in_heading = [False] * len(density)
+    for i in range(1, len(density)):
+        in_heading[i] = in_heading[page.parents[i]] or page.tags[i] in HEADINGS
+    while article is None and first and (in_heading[texts[first - 1][0]] or not texts[first - 1][2].strip()):
+        first -= 1
+    blocks: dict[int, list[str]] = {}
+    for _, block, text in texts[first:end]:
+        blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 

@@ -243,6 +243,14 @@ def test_main_text_in_what_looks_like_furniture():
     assert main_text.main_text(f"<article><p>{text[0]}</p></article><div class=related>{story}</div>") == text[0]
 
 
+def test_main_text_takes_in_all_sections():
+    parts = [[prose(10 * i + j, 60) for j in range(8)] for i in range(3)]
+    sections = "".join(f"<h2>Part {i}</h2><div>{''.join(f'<p>{p}</p>' for p in part)}</div>" for i, part in enumerate(parts))
+    links = "<ul>" + "<li><a href=x>Some other page</a></li>" * 9 + "</ul>"
+    expected = "\n".join(line for i, part in enumerate(parts) for line in (f"Part {i}", *part))
+    assert main_text.main_text(f"<body>{links}<div id=page>{sections}</div>{links}<div>Imprint</div></body>") == expected
+
+
 def test_words_of_switched_text_get_their_language(spark, small):
     labelled = spark.read.parquet(f"{small}/documents.parquet")
     tagger = language_id.fit_tagger(labelled.where("doc_id % 5 != 0"), texts_each=60)
