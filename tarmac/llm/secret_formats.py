@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,10 +20,13 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 KINDS = tuple(kind for kind, *_ in PATTERNS)
-CANDIDATE = re.compile(rf"[{VALUE}]{{16,}}")
-#: A text without a match of this holds neither a pattern nor a candidate.
-WORTH_A_LOOK = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
-                rf"|[0-9][{VALUE}]{{8}}|[{VALUE}]{{8}}[0-9]")
+RUN = re.compile(rf"[{VALUE}]+")
+#: Characters that may join a credential to its name or to another one, and may also lie within it.
+PART = re.compile(r"[A-Za-z0-9]+")
+#: Runs of this length are scored whole whatever lengths the learned credentials have.
+LONG_RUN = 16
+#: A text without a match of this holds no pattern.
+WORTH_A_LOOK = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}""")
 REDACTED = "[REDACTED]"
 
 #: Characters of one class are taken to be equally likely, which keeps the automata small.
@@ -119,8 +124,12 @@ class Automaton:
 
 
 class Format(NamedTuple):
+    """What credentials of a kind look like: their automaton, the least likelihood and the lengths of the examples."""
+
     automaton: Automaton
     least: float
+    shortest: int
+    longest: int
 
 
 def fixed_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -129,20 +138,61 @@ def fixed_spans(text: str) -> list[tuple[str, int, int, str]]:
             for match in pattern.finditer(text) if len(match[group]) >= least]
 
 
+def _explained(value: str, formats: list[Format]) -> bool:
+    return (bool(formats) and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+            and any(f.automaton.likelihood(value) >= f.least for f in formats))
+
+
+def _free_runs(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of all runs of credential characters outside the sorted spans ``taken``."""
+    at = 0
+    for start, end in [*taken, (len(text), len(text))]:
+        if start > at:
+            yield from (match.span() for match in RUN.finditer(text, at, start))
+        at = max(at, end)
+
+
+def _format_spans(text: str, start: int, end: int, formats: list[Format]) -> Iterator[tuple[int, int]]:
+    """The run itself if a format explains it, or else the longest explained stretches of its parts, from the left."""
+    value = text[start:end].rstrip(".=-")
+    if _explained(value, [f for f in formats if len(value) >= min(LONG_RUN, f.shortest)]):
+        yield start, start + len(value)
+        return
+    parts = [match.span() for match in PART.finditer(text, start, end)]
+    # A credential may begin with a separator of its own, but not with the sign after its name.
+    begins = [a if i == 0 or "=" not in text[parts[i - 1][1]:a] else text.rindex("=", 0, a) + 1 for i, (a, _) in enumerate(parts)]
+    longest, at = max(f.longest for f in formats), start
+    for i, (plain, _) in enumerate(parts):
+        if plain < at:
+            continue
+        ends = [b for _, b in itertools.takewhile(lambda part: part[1] - plain <= longest, parts[i:i + longest])]
+        found = next(((a, b) for b in reversed(ends) for a in dict.fromkeys((begins[i], plain)) if _explained(
+            text[a:b], [f for f in formats if f.shortest <= b - a <= f.longest])), None)
+        if found:
+            yield found
+            at = found[1]
+
+
 def secret_spans(text: str, formats: list[Format]) -> list[tuple[str, int, int]]:
     """All spans in order of start, then kind; ``format`` marks those that only a learned format explains."""
     spans = [span[:3] for span in fixed_spans(text)]
-    taken = sorted(span[1:] for span in spans)
-    for match in CANDIDATE.finditer(text):
-        value = match[0].rstrip(".=-")
-        start, end = match.start(), match.start() + len(value)
-        mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        if mixed and not any(a < end and start < b for a, b in taken) and any(
-                f.automaton.likelihood(value) >= f.least for f in formats):
-            spans.append(("format", start, end))
+    if formats:
+        least = _least_length(formats)
+        spans += [("format", *span) for start, end in _free_runs(text, sorted(span[1:] for span in spans))
+                  if end - start >= least for span in _format_spans(text, start, end, formats)]
     return sorted(spans, key=lambda span: (span[1], (*KINDS, "format").index(span[0])))
 
 
+def _least_length(formats: list[Format]) -> int:
+    return min([LONG_RUN, *(f.shortest for f in formats)])
+
+
+def worth_a_look(formats: list[Format]) -> str:
+    """A text without a match of this holds neither a pattern nor anything that the formats may explain."""
+    side = _least_length(formats) // 2
+    return rf"{WORTH_A_LOOK}|[0-9][{VALUE}]{{{side}}}|[{VALUE}]{{{side}}}[0-9]"
+
+
 def learn_formats(docs: DataFrame, *, text_column: str = "text", max_examples: int = 600) -> list[Format]:
     """One automaton for each kind of credential that the known patterns find in ``docs``.
 
@@ -167,7 +217,8 @@ def learn_formats(docs: DataFrame, *, text_column: str = "text", max_examples: i
         if len(examples) >= 20:
             automaton = Automaton(examples)
             scores = sorted(map(automaton.likelihood, examples))
-            formats.append(Format(automaton, scores[len(scores) // 100]))
+            lengths = list(map(len, examples))
+            formats.append(Format(automaton, scores[len(scores) // 100], min(lengths), max(lengths)))
     return formats
 
 
@@ -181,13 +232,14 @@ def find_secrets(docs: DataFrame, *, text_column: str = "text", formats: list[Fo
     column named ``secrets`` is replaced.
     """
     formats = learn_formats(docs, text_column=text_column) if formats is None else formats
+    look_for = worth_a_look(formats)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([[dict(zip(("kind", "start", "end"), span)) for span in secret_spans(text.as_py(), formats)]
                          if look else [] for text, look in
-                         zip(texts, pc.match_substring_regex(texts, WORTH_A_LOOK).to_pylist())], kind)
+                         zip(texts, pc.match_substring_regex(texts, look_for).to_pylist())], kind)
 
     return docs.withColumn("secrets", spans(F.col(text_column).cast("string")))
 
@@ -199,6 +251,7 @@ def redact(docs: DataFrame, *, text_column: str = "text", formats: list[Format]
     they were.
     """
     formats = learn_formats(docs, text_column=text_column) if formats is None else formats
+    look_for = worth_a_look(formats)
 
     def clean(text: str) -> str:
         parts, at = [], 0
@@ -211,6 +264,6 @@ def redact(docs: DataFrame, *, text_column: str = "text", formats: list[Format]
     @F.arrow_udf("string")
     def cleaned(texts: pa.Array) -> pa.Array:
         return pa.array([clean(text.as_py()) if look else text.as_py() for text, look in
-                         zip(texts, pc.match_substring_regex(texts, WORTH_A_LOOK).to_pylist())], pa.string())
+                         zip(texts, pc.match_substring_regex(texts, look_for).to_pylist())], pa.string())
 
     return docs.withColumn(text_column, cleaned(F.col(text_column).cast("string")))

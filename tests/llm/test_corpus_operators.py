@@ -197,6 +197,22 @@ def test_secrets_by_pattern_and_format():
                      ("access", "AKIA" + "A1" * 8)]
 
 
+def test_credentials_beside_names_and_other_credentials(spark):
+    # Invented credentials, made up for this test.
+    pick = random.Random(6)
+    for size in (40, 12):
+        made = ["".join(pick.choices("0123456789abcdef", k=size)) for _ in range(305)]
+        known = spark.createDataFrame([(f"token={value}",) for value in made[5:]], "text string")
+        formats = secret_formats.learn_formats(known)
+        a, b, c, d, e = (value[:size // 2] + "7a" + value[size // 2 + 2:] for value in made[:5])
+        upper = "AKIA" + "A1" * 8
+        texts = [f"AWS_SECRET_ACCESS_KEY={a}", f"client_key={b};", f"{upper}/{c}", f"see {d}.", f"x={e}/mail2.example.com"]
+        cleaned = secret_formats.redact(spark.createDataFrame([("\n".join(texts),)], "text string"), formats=formats).first().text
+        mark = secret_formats.REDACTED
+        assert cleaned.split("\n") == [f"AWS_SECRET_ACCESS_KEY={mark}", f"client_key={mark};", f"{mark}/{mark}", f"see {mark}.",
+                                       f"x={mark}/mail2.example.com"]
+
+
 def test_fingerprints_estimate_likeness(docs):
     near = fingerprints.near_copies_of(docs.where("doc_id = 1"), docs).collect()
     assert {row.doc_id for row in near} == {2, 3}
