@@ -132,9 +132,10 @@ def coerced_fields(parsed: Column, payload: Column | str) -> tuple[list[Column],
     Numeric fields take their default when absent, null or ''; otherwise a
     JSON number or a string holding one must be finite and, for int fields, a
     32-bit whole number without fraction or exponent. Code fields take '' when
-    absent or null, a string as is and a number as its text. Booleans, arrays,
-    objects and failed numbers make the message a ``bad_value``; a payload that
-    is not one JSON object is ``unparseable``. Rejected rows get null fields.
+    absent, null or a JSON number equal to zero, a string as is ('0' too) and any
+    other number as its text. Booleans, arrays, objects and failed numbers make
+    the message a ``bad_value``; a payload that is not one JSON object is
+    ``unparseable``. Rejected rows get null fields.
     """
     ok = is_object(parsed)
     values: list[tuple[str, str, Column]] = []
@@ -142,8 +143,10 @@ def coerced_fields(parsed: Column, payload: Column | str) -> tuple[list[Column],
     for name, kind, default in MESSAGE_FIELDS:
         if kind == "string":
             raw = parsed[name]
-            bad = raw.isNotNull() & _is_nested_or_boolean(F.schema_of_variant(raw))
-            value = F.coalesce(field_text(parsed, name, payload), F.lit(default))
+            type_name = F.schema_of_variant(raw)
+            bad = raw.isNotNull() & _is_nested_or_boolean(type_name)
+            zero = (type_name != "STRING") & (F.try_variant_get(raw, "$", "double") == 0.0)
+            value = F.coalesce(F.when(zero, F.lit(default)), field_text(parsed, name, payload), F.lit(default))
         else:
             value, bad = _coerce_number(parsed[name], kind, default)
         values.append((name, kind, value))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
@@ -49,14 +52,21 @@ def correlation_matrix(clean: DataFrame, columns: Sequence[str] = CORRELATION_CO
     tree-aggregated Gramian of the centred rows), which is numerically stable
     and ships one small partial matrix per task. Only the k x k result reaches
     the driver, its size bounded by the column count, not the data. The
-    diagonal is 1.0; a pair involving a constant column is null, not NaN.
+    diagonal is 1.0; a pair involving a constant column is null, not NaN. So
+    is every other pair where ``clean`` has fewer than two rows.
     """
     cols = list(columns)
     spark = clean.sparkSession
     vectors = (VectorAssembler(inputCols=cols, outputCol="_numeric", handleInvalid="error")
                .transform(clean.select(*[F.col(c).cast("double").alias(c) for c in cols]))
                .select("_numeric"))
-    matrix = Correlation.corr(vectors, "_numeric", "pearson").head()[0].toArray()
+    try:
+        matrix = Correlation.corr(vectors, "_numeric", "pearson").head()[0].toArray()
+    except (Py4JJavaError, PySparkException):
+        # MLlib takes no table of under two rows. Only a failure is worth the pass that finds out.
+        if len(vectors.take(2)) == 2:
+            raise
+        matrix = np.full((len(cols), len(cols)), np.nan)
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

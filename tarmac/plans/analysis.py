@@ -82,7 +82,9 @@ def analyse_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "analyse_flights")
     prepared = run_prepare(spark, raw_records(spark, tables_dir), out)
     parsed = read_csv(spark, prepared.clean_csv, infer_types=True, keep_empty_strings=True)
-    parsed.select(*CORRELATION_COLUMNS).write.parquet(f"{out}/numeric_columns")
+    # Columns of an empty folder are inferred as text.
+    numeric = [F.col(c).cast(prepared.clean.schema[c].dataType).alias(c) for c in CORRELATION_COLUMNS]
+    parsed.select(*numeric).write.parquet(f"{out}/numeric_columns")
     clean = spark.read.parquet(f"{out}/numeric_columns")
     ops.correlation_matrix(clean).write.parquet(f"{out}/correlation_matrix")
     ops.delays_by_weekday(clean).write.parquet(f"{out}/delays_by_weekday")

@@ -34,18 +34,26 @@ METRICS_DDL = ("auc double, accuracy double, f1 double, weighted_precision doubl
                "weighted_recall double, n_train bigint, n_test bigint")
 
 
+def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean model inputs with label and keyed split flag, for jobs that read them once.
+
+    The flag depends on the flight's key alone, so a filter on it runs before
+    the rows are shuffled for deduplication.
+    """
+    clean = clean_records(spark, tables_dir, columns=[*MODEL_INPUTS, "ArrDelay"])
+    return clean.select(
+        FLIGHT_KEY, *MODEL_INPUTS, delay_label("ArrDelay").alias(LABEL),
+        keyed_split_flag(FLIGHT_KEY, SPLIT_SEED, TRAIN_FRACTION).alias("is_train"))
+
+
 def model_input(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Write the clean model inputs with label and keyed split flag once; return the written table.
+    """Write :func:`model_rows` once and return the written table.
 
     Fitting makes several passes over its input; reading a written table keeps
     those passes from repeating the deduplicating shuffle and gives stable
     partitions for seeded sampling.
     """
-    clean = clean_records(spark, tables_dir, columns=[*MODEL_INPUTS, "ArrDelay"])
-    data = clean.select(
-        FLIGHT_KEY, *MODEL_INPUTS, delay_label("ArrDelay").alias(LABEL),
-        keyed_split_flag(FLIGHT_KEY, SPLIT_SEED, TRAIN_FRACTION).alias("is_train"))
-    return _written(data, f"{out}/model_input")
+    return _written(model_rows(spark, tables_dir), f"{out}/model_input")
 
 
 def _written(data: DataFrame, path: str) -> DataFrame:
@@ -199,7 +207,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = trained_models(spark, tables_dir)
     prep, model = clf.load(trained.prep_path, trained.model_path)
     out = run_folder(spark, "evaluate_saved_model")
-    test_rows = model_input(spark, tables_dir, out).where(~F.col("is_train"))
+    test_rows = model_rows(spark, tables_dir).where(~F.col("is_train"))
     clf.score(test_rows, prep, model).select(LABEL, "margin", "prediction").write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
     record = dict(evaluate(scores), n_train=trained.record["n_train"], n_test=trained.record["n_test"])
@@ -222,7 +230,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hold_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, probability and prediction for every held-out flight."""
     trained = trained_models(spark, tables_dir)
-    test_rows = model_input(spark, tables_dir, run_folder(spark, "hold_out_scores")).where(~F.col("is_train"))
+    test_rows = model_rows(spark, tables_dir).where(~F.col("is_train"))
     return clf.score(test_rows, trained.prep, trained.model).select(
         FLIGHT_KEY, "margin", "probability", "prediction")
 
@@ -234,7 +242,7 @@ def save_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep_path, model_path = f"{out}/preprocessing", f"{out}/classifier"
     clf.save(trained.prep, trained.model, prep_path, model_path)
     prep, model = clf.load(prep_path, model_path)
-    test_rows = model_input(spark, tables_dir, out).where(~F.col("is_train"))
+    test_rows = model_rows(spark, tables_dir).where(~F.col("is_train"))
     return clf.score(test_rows, prep, model).select(FLIGHT_KEY, "probability", "prediction")
 
 
@@ -244,7 +252,7 @@ def score_clean_table(spark: SparkSession, tables_dir: str,
     trained = trained_models(spark, tables_dir, settings=settings)
     prep, model = clf.load(trained.prep_path, trained.model_path)
     out = run_folder(spark, "score_clean_table")
-    scored = clf.score(model_input(spark, tables_dir, out), prep, model).select(FLIGHT_KEY, "probability", "prediction")
+    scored = clf.score(model_rows(spark, tables_dir), prep, model).select(FLIGHT_KEY, "probability", "prediction")
     scored.write.parquet(f"{out}/scored")
     return spark.read.parquet(f"{out}/scored")
 

@@ -63,6 +63,8 @@ def coerce(payload):
                 out[name] = default
             elif isinstance(value, (bool, list, dict)):
                 bad = True
+            elif isinstance(value, Num) and float(value.text) == 0:
+                out[name] = default
             else:
                 out[name] = text_of(value)
             continue

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import os
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning as ops
-from tarmac.plans import cleaning
+from tarmac.operators.analysis import correlation_matrix
+from tarmac.plans import analysis, cleaning
 from tarmac.schema import RAW_FLIGHT_COLUMNS, deny_list
 from tarmac.sources.csv_files import lines_to_files, read_csv, write_csv
 
@@ -20,6 +23,20 @@ def _raw_rows(spark, tiny, n=3):
     return spark.read.parquet(f"{tiny}/flight_records.parquet").where("Cancelled = 0 AND Diverted = 0").limit(n)
 
 
+@pytest.mark.parametrize("rows", [0, 1])
+def test_correlations_of_too_few_rows_are_null(spark, tiny, rows):
+    clean = ops.clean_flights(cleaning.raw_records(spark, tiny)).limit(rows)
+    matrix = correlation_matrix(clean).collect()
+    assert len(matrix) == 400
+    assert all(r.pearson == (1.0 if r.col_a == r.col_b else None) for r in matrix)
+
+
+def test_jobs_take_an_empty_table(spark, tiny, tmp_path):
+    cleaning.raw_records(spark, tiny).limit(0).write.parquet(str(tmp_path / "flight_records.parquet"))
+    assert len(analysis.numeric_correlations(spark, str(tmp_path)).collect()) == 400
+    assert analysis.analyse_flights(spark, str(tmp_path)).collect() == []
+
+
 def test_identical_rows_collapse_and_near_copies_survive(spark, tiny):
     base = _raw_rows(spark, tiny, 1)
     # Made up for the test: a copy dated one day later under a new id.
@@ -132,6 +149,34 @@ def test_large_files_are_split_into_headed_chunks(spark, small, tmp_path):
     assert len(files) > lines.select("file_name").distinct().count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_csv_values_match_plain_python(spark, data_root, folder):
+    lines = spark.read.parquet(f"{data_root}/{folder}/export_lines.parquet")
+    header, rows = _python_csv(lines.collect())
+    columns = [_typed([row[i] for row in rows]) for i in range(len(header))]
+    typed = cleaning.csv_scan_inferred(spark, f"{data_root}/{folder}")
+    kinds = {"int": int, "double": float, "date": datetime.date, "string": str}
+    for (_, kind), (expected, _) in zip(typed.dtypes, columns):
+        assert expected is None or kinds[kind] is expected
+    assert Counter(map(tuple, typed.collect())) == Counter(zip(*(c for _, c in columns)))
+
+
+def _typed(texts):
+    """The narrowest type that takes every text of a column, and the values read as it."""
+    known = [t for t in texts if t is not None]
+    if not known:
+        return None, texts
+    if all(re.fullmatch(r"[+-]?\d+", t) and -2**31 <= int(t) < 2**31 for t in known):
+        kind, read = int, int
+    elif all(re.fullmatch(r"[+-]?\d*\.?\d+", t) for t in known):
+        kind, read = float, float
+    elif all(re.fullmatch(r"\d{4}-\d\d-\d\d", t) for t in known):
+        kind, read = datetime.date, datetime.date.fromisoformat
+    else:
+        kind, read = str, str
+    return kind, [None if t is None else read(t) for t in texts]
+
+
 def test_clean_from_csv_drops_truncated_lines(spark, small):
     clean = cleaning.prepare_flights_from_csv(spark, small)
     assert "_c33" not in clean.columns

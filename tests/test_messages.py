@@ -23,6 +23,10 @@ CASES = [
     ('{"Origin": "ZZZ"}', {"Origin": "ZZZ"}, None),
     ('{"Origin": 12, "Month": " 8 ", "Distance": "1e3"}', {"Origin": "12", "Month": 8, "Distance": 1000.0}, None),
     ('{"Origin": " é "}', {"Origin": " é "}, None),
+    ('{"Origin": 0, "Dest": 0.0, "Operating_Airline": -0}', {"Origin": "", "Dest": "", "Operating_Airline": ""}, None),
+    ('{"Origin": "0", "Dest": "0.0", "Operating_Airline": 0.5}',
+     {"Origin": "0", "Dest": "0.0", "Operating_Airline": "0.5"}, None),
+    ('{"Origin": 0e3, "Dest": 10}', {"Origin": "", "Dest": "10"}, None),
     ('{"DepDelay": "5.0"}', None, "bad_value"),
     ('{"DepDelay": 7.5}', None, "bad_value"),
     ('{"Month": "July"}', None, "bad_value"),

@@ -63,6 +63,12 @@ def test_model_input_is_narrow(spark, tiny, tmp_path):
     assert set(data.columns) == {"flight_id", *training.MODEL_INPUTS, "delayed", "is_train"}
 
 
+def test_held_out_rows_are_picked_before_the_shuffle(spark, tiny):
+    plan = _plan(training.model_rows(spark, tiny).where("NOT is_train"))
+    assert len(_exchange_keys(plan)) == 1
+    assert "md5" in plan[plan.index("Exchange"):]
+
+
 def test_payloads_are_parsed_before_the_shuffle(spark, tiny):
     for df in (messaging.coerced_messages(spark, tiny), messaging.outcome_counts(spark, tiny)):
         keys = _exchange_keys(_plan(df))
