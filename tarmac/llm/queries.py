@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tarmac.llm import (language_id, language_model, main_text, packing, quality_rules, secret_formats,
-                        similar_prints, source_mixing, web_archives)
+from tarmac.llm import (item_search, language_id, language_model, main_text, packing, quality_rules, secret_formats,
+                        similar_prints, source_mixing, vector_search, web_archives)
 from tarmac.workspace import table_path
 
 
@@ -105,3 +106,26 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = language_model.score_documents(_documents(spark, tables_dir, "doc_id", "text"), ~held_out)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def item_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find texts that give its answers away."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return item_search.rank_documents(items, _documents(spark, tables_dir, "doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, in steps of 1/256.
+
+    Embeddings that are null or hold a null, NaN or infinite component take no part.
+    """
+    component = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    vectors = (spark.read.parquet(table_path(tables_dir, "embeddings")).where(F.forall("embedding", component))
+               .select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")))
+    return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def reference_sql() -> dict[str, str]:
+    """What some of these jobs return, as DuckDB SQL over the tables, by the job's name."""
+    return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
+            for path in resources.files(__package__).joinpath("sql").iterdir() if path.name.endswith(".sql")}
