@@ -2,15 +2,16 @@
 
 Each ``<name>.sql`` file is one query over the raw tables, registered as
 views under their table names. A file may use the clean flight table by
-naming ``clean_flights`` (or ``clean_flights_wrapped``); :func:`reference_sql`
-then prepends the definitions as common table expressions.
+naming ``clean_flights`` (or ``clean_flights_wrapped``), or one report per leg
+by naming ``current_legs``; :func:`reference_sql` then prepends the
+definitions as common table expressions.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = ("clean_flights", "clean_flights_wrapped", "coerced_messages")
+_SHARED = ("clean_flights", "clean_flights_wrapped", "current_legs")
 
 
 def _read(name: str) -> str:

@@ -42,6 +42,14 @@ RAW_FLIGHT_COLUMNS = tuple(part.split()[0] for part in RAW_FLIGHT_DDL.split(", "
 # Key of the raw records: rows sharing it are re-delivered copies.
 FLIGHT_KEY = "flight_id"
 
+# Reports that agree in these columns are about the same leg.
+LEG_KEY = ("FlightDate", "DOT_ID_Operating_Airline", "Flight_Number_Operating_Airline", "OriginAirportID",
+           "DestAirportID", "CRSDepTime")
+
+# Delay minutes by cause, as reports name them.
+DELAY_CAUSES = {"carrier_minutes": "CarrierDelay", "weather_minutes": "WeatherDelay", "nas_minutes": "NASDelay",
+                "security_minutes": "SecurityDelay", "late_aircraft_minutes": "LateAircraftDelay"}
+
 # Deny list of unused raw columns, in its established literal form: the names
 # 'SecurityDelay' 'CancellationCode' lack a separating comma and fuse into one
 # name (both recur at the end), and 'Div5TpartidaotalGTime' misspells
