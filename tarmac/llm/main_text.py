@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -28,8 +29,8 @@ FURNITURE = re.compile(
 COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|discussion|disqus|repl(?:y|ies)|respond|responses)(?:$|[^a-z])", re.I)
 #: Names that tell of the layout around an element, such as ``no-sidebar``.
 LAYOUT = re.compile(r"(?<!\S)(?:has|hide|no|with|without)[-_]\S+", re.I)
-#: Characters of a sentence; shorter parts beside the article are taken for labels.
-SENTENCE = 80
+#: Parts of a layout table, which hold things that needn't belong together.
+CELLS = frozenset("td th tr".split())
 #: An element of the key ends an open element of the value, up to the nearest of the third list.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -43,6 +44,8 @@ class _Page(HTMLParser):
         self.tags, self.parents, self.furniture = ["html"], [0], [False]
         self.doubtful: list[int] = []  # elements that are furniture unless they hold most of the text
         self.open = [0]
+        self.n_open = Counter(["html"])  # open elements by tag, so that deep pages aren't searched in vain
+        self.kinds = [""]  # tag and class of each element
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
 
@@ -57,41 +60,57 @@ class _Page(HTMLParser):
             self._end_until(set(ended.split()), set(within.split()))
         if tag == "br":
             self.texts.append((self.open[-1], self.block, " "))
-        if tag in ("html", "body") and tag in (self.tags[i] for i in self.open[1:]):
+        if tag == "html" and len(self.tags) > 1 and self.n_open[tag] > 1 or tag == "body" and self.n_open[tag]:
             return
         marks = LAYOUT.sub(" ", " ".join(value for name, value in attrs if name in ("class", "id", "role") and value))
         parent = self.open[-1]
-        in_article = any(self.tags[i] in ("article", "main") for i in self.open)
+        in_article = self.n_open["article"] or self.n_open["main"]
         dropped = (tag in CHROME or tag == "header" and not in_article
                    or tag not in ("html", "body", "article", "main") and bool(COMMENTS.search(marks))
                    or tag == "article" and bool(re.search(r"comment|repl(?:y|ies)", marks, re.I)))
         if not dropped and (tag == "form" or tag not in ("html", "body", "article", "main") and FURNITURE.search(marks)):
             self.doubtful.append(len(self.tags))
         self.tags.append(tag)
+        self.kinds.append(f"{tag} {dict(attrs).get('class') or ''}")
         self.parents.append(parent)
         self.furniture.append(self.furniture[parent] or dropped)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
+            self.n_open[tag] += 1
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![anything]>`` for a comment, as browsers do; the parser stops at kinds it doesn't know."""
+        return self.parse_bogus_comment(i)
+
+    def _close(self, depth: int) -> None:
+        self.n_open.subtract(self.tags[i] for i in self.open[depth:])
+        del self.open[depth:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.block += 1
+        if not self.n_open[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
-                del self.open[depth:]
+                self._close(depth)
                 return
 
     def _end_head(self, surely: bool) -> None:
         """Close an open head whose end tag was left out; what lies in its own elements doesn't end it."""
+        if not self.n_open["head"]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == "head":
-                del self.open[depth:]
+                self._close(depth)
                 return
             if not surely and self.tags[self.open[depth]] in IN_HEAD:
                 return
 
     def _end_until(self, ended: set[str], within: frozenset[str] | set[str]) -> None:
         """Close the outermost open element of ``ended`` that lies inside the nearest of ``within``."""
+        if not any(self.n_open[tag] for tag in ended):
+            return
         cut = None
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
@@ -100,7 +119,7 @@ class _Page(HTMLParser):
             if tag in ended:
                 cut = depth
         if cut:
-            del self.open[cut:]
+            self._close(cut)
 
     def handle_data(self, data: str) -> None:
         if self.tags[self.open[-1]] == "head" and data.strip():
@@ -160,50 +179,83 @@ def _densities(page: _Page) -> tuple[list[float], list[int], list[int]]:
     return density, chars, link_chars
 
 
+def _density_sums(page: _Page, density: list[float]) -> list[float]:
+    """Each element's sum of its children's densities."""
+    sums = [0.0] * len(density)
+    for i in range(1, len(density)):
+        if not page.furniture[i]:
+            sums[page.parents[i]] += density[i]
+    return sums
+
+
+def _bounds(page: _Page, path: list[int]) -> int | None:
+    """The outermost article element of a path to the root, else the outermost main element."""
+    return next((i for tag in ("article", "main") for i in reversed(path) if page.tags[i] == tag), None)
+
+
+def _article_parts(page: _Page, density: list[float], link_chars: list[int], path: list[int], threshold: float) -> list[bool]:
+    """Marks the elements that belong to the article whose densest element is the first of ``path``.
+
+    An article element on the path holds all of it; so does a main element, but
+    for teasers: parts with links that are not a tenth as dense as the
+    threshold. Otherwise the article goes on in every other part of the page that
+    is as dense as the threshold, and in shorter parts without links that are
+    built like these.
+    """
+    n, body = len(density), set(path)
+    inside = [False] * n
+    outermost = _bounds(page, path)
+    inside[path[0] if outermost is None else outermost] = True
+    dense = [outermost is None and i not in body and density[i] >= threshold for i in range(n)]
+    children: list[set[str]] = [set() for _ in range(n)]
+    for i in range(1, n):
+        children[page.parents[i]].add(page.tags[i])
+    built = {}
+    if outermost is None:
+        for i in range(1, n):
+            if (dense[i] or i in body) and page.tags[i] in BLOCKS - CELLS:
+                built.setdefault((page.parents[i], page.kinds[i]), set()).update(children[i])
+    for i in range(1, n):
+        alike = not link_chars[i] and not children[i].isdisjoint(built.get((page.parents[i], page.kinds[i]), ()))
+        if outermost is not None and page.tags[outermost] == "main" and i not in body and page.parents[i] in body:
+            page.furniture[i] |= page.tags[i] in BLOCKS - {"p"} and link_chars[i] > 0 and 10 * density[i] < threshold
+        inside[i] = inside[i] or inside[page.parents[i]] or not page.furniture[i] and i not in body and (dense[i] or alike)
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: blocks in page order joined by newlines, white space within a block made single spaces.
 
-    Page furniture is set aside first. The element whose children's densities
-    have the largest sum then holds the article, together with the article or
-    main element around it. Without such an element, all other parts of the page
-    that are as dense as the least dense element on the path from there to the
-    body belong to it too, with what lies between them and the headings before
-    them. A block that is mostly links is left out if it is less dense than that.
+    The element whose children's densities have the largest sum holds the
+    article's text. The density of the least dense element on the path from
+    there to the body tells which other parts of the page belong to it; what
+    lies between them and the headings before them do too. Names of tags and
+    classes only rule out page furniture, and an article or main element around
+    the densest text sets its bounds. A block that is mostly links is left out if
+    it is less dense than the threshold.
     """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.settle_doubtful()
     density, chars, link_chars = _densities(page)
-    sums = [0.0] * len(density)
-    for i in range(1, len(density)):
-        if not page.furniture[i]:
-            sums[page.parents[i]] += density[i]
-    best = max(range(len(sums)), key=sums.__getitem__)
-    path = [best]
+    sums = _density_sums(page, density)
+    path = [max(range(len(sums)), key=sums.__getitem__)]
     while path[-1]:
         path.append(page.parents[path[-1]])
     threshold = min(density[i] for i in path)
-    article = next((i for i in reversed(path) if page.tags[i] in ("article", "main")), None)
-    # A heading often stands beside the element that holds the paragraphs.
-    wider = [i for i in path if page.tags[i] not in ("html", "body") and 5 * chars[best] >= 4 * chars[i]]
-    best = article or (wider[-1] if wider else best)
-
-    inside, left_out = [False] * len(density), [False] * len(density)
-    inside[best] = True
-    around = set(path)
+    inside = _article_parts(page, density, link_chars, path, threshold)
+    around, left_out = set(path), [False] * len(density)
     for i in range(1, len(density)):
         links = page.tags[i] in BLOCKS and 2 * link_chars[i] > chars[i] and density[i] < threshold
         left_out[i] = left_out[page.parents[i]] or page.furniture[i] or links and i not in around
-        dense = article is None and i not in around and density[i] >= threshold and chars[i] - link_chars[i] >= SENTENCE
-        inside[i] = inside[i] or inside[page.parents[i]] or dense and not left_out[i]
     texts = [(element, block, text) for element, block, text in page.texts if not left_out[element]]
     held = [k for k, (element, _, _) in enumerate(texts) if inside[element]]
     first, end = (held[0], held[-1] + 1) if held else (0, 0)
     in_heading = [False] * len(density)
     for i in range(1, len(density)):
         in_heading[i] = in_heading[page.parents[i]] or page.tags[i] in HEADINGS
-    while article is None and first and (in_heading[texts[first - 1][0]] or not texts[first - 1][2].strip()):
+    while _bounds(page, path) is None and first and (in_heading[texts[first - 1][0]] or not texts[first - 1][2].strip()):
         first -= 1
     blocks: dict[int, list[str]] = {}
     for _, block, text in texts[first:end]:

@@ -267,6 +267,38 @@ def test_main_text_takes_in_all_sections():
     assert main_text.main_text(f"<body>{links}<div id=page>{sections}</div>{links}<div>Imprint</div></body>") == expected
 
 
+def _pages_with_distractions():
+    """Pages whose article is told by its density, each with its text."""
+    text = [prose(i, 60) for i in range(6)]
+    story, expected = "".join(f"<p>{part}</p>" for part in text), "\n".join(text)
+    teaser = "<div class=box><h3>More</h3><p>Read our other story today.</p><a href=x>Read on</a></div>"
+    return {
+        f"<body><main><article>{story}</article>{teaser}</main></body>": expected,
+        f"<body><main><h1>T</h1><div class=lead><p>{text[0]}</p></div><div>{story}</div>{teaser}</main></body>": f"T\n{text[0]}\n{expected}",
+        f"<body><table><tr><td><p>Home</p><p>News</p></td><td><h1>T</h1>{story}</td></tr></table></body>": f"T\n{expected}",
+        f"<body><section>{story}</section><section><h2>Next</h2><p>The vote is on Friday.</p></section><div>Imprint</div></body>":
+            f"{expected}\nNext\nThe vote is on Friday.",
+    }
+
+
+def test_density_tells_the_article_from_what_lies_beside_it(monkeypatch):
+    pages = _pages_with_distractions()
+    assert {page: main_text.main_text(page) for page in pages} == pages
+    # With densities that mean nothing, the articles are no longer found.
+    measured, chance = main_text._densities, random.Random(1)
+    monkeypatch.setattr(main_text, "_densities", lambda page: ([chance.random() for _ in page.tags], *measured(page)[1:]))
+    assert sum(main_text.main_text(page) != text for page, text in pages.items()) >= 3
+
+
+def test_main_text_of_malformed_pages():
+    story = f"<article><p>{prose(1, 60)}</p></article>"
+    for broken in ("<![foo[x]]>", "<![endif]-->", "<!x>", "<?php echo 1 ?>", "</>", "<![CDATA[x]]>"):
+        assert main_text.main_text(f"<body>{broken}{story}") == prose(1, 60)
+    for cut in ("<![", "<!", "<!--", "<a href='", "&#x", "</", "<![foo["):
+        assert isinstance(main_text.main_text(story + cut), str)
+    assert main_text.main_text("<div>" * 20_000 + "deep") == "deep"
+
+
 def test_words_of_switched_text_get_their_language(spark, small):
     labelled = spark.read.parquet(f"{small}/documents.parquet")
     tagger = language_id.fit_tagger(labelled.where("doc_id % 5 != 0"), texts_each=60)
