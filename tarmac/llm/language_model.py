@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.llm.tables import written
 
+#: Classes of words: the most frequent words have one each, others share one by their last two bytes.
 CLASSES = 128
 OWN_CLASS = 88
+#: Units within the classes: frequent words, each with vectors of its own, and for each class all its other words.
+OWN_UNIT = 1024
+UNITS = OWN_UNIT + CLASSES
 SMOOTHING = 0.1
 #: A word with at least this part of all tokens is kept at hand in every task; there can't be more such words.
 COMMON = 1 << 17
@@ -33,22 +37,24 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Vocabulary(NamedTuple):
-    """Word classes: the most frequent words have one each; other words share one by their last two bytes."""
+    """Classes and units of words, and the counts of those common enough to be kept in every task."""
 
     common: dict[bytes, int]
     common_class: np.ndarray
     common_log: np.ndarray
     common_known: np.ndarray
     endings: dict[bytes, int]
-    class_log: np.ndarray
+    unit_class: np.ndarray
+    rest_log: np.ndarray  # of each class, the smoothed count of its words without a unit of their own
 
-    def classes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the common ones (-1: none) and its class."""
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's place among the common ones (-1: none), its class and its unit."""
         place = np.fromiter(map(self.common.get, words, repeat(-1)), np.int64, len(words))
-        found = self.common_class[place]
+        classes = self.common_class[place]
         rare = np.flatnonzero(place < 0)
-        found[rare] = np.fromiter((self.endings.get(words[i][-2:], CLASSES - 1) for i in rare.tolist()), np.int64, len(rare))
-        return place, found
+        classes[rare] = np.fromiter((self.endings.get(words[i][-2:], CLASSES - 1) for i in rare.tolist()), np.int64, len(rare))
+        own = (place >= 0) & (place < OWN_UNIT) & self.common_known[place]
+        return place, classes, np.where(own, place, OWN_UNIT + classes)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -75,9 +81,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def make_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
-    """Word classes and common words; what reaches Spark's driver is bounded by COMMON and by the pairs of bytes."""
-    common = counts.where(F.col("n") * COMMON >= total).orderBy(F.desc("learned"), "word").toArrow()
-    words, learned = common["word"].to_pylist(), common["learned"].to_numpy()
+    """Classes, units and common words; what reaches Spark's driver is bounded by COMMON and by the pairs of bytes."""
+    is_end = F.col("word") == F.lit(END)
+    common = counts.where((F.col("n") * COMMON >= total) | is_end).orderBy(is_end.desc(), F.desc("learned"), "word").toArrow()
+    # The end comes first. Without any text it is there all the same.
+    words, learned = common["word"].to_pylist() or [END], np.array(common["learned"].to_pylist() or [0])
     mass = {row.ending: row.mass for row in counts.where("learned > 0").groupBy(
         F.substring("word", -2, 2).alias("ending")).agg(F.sum(F.col("learned") + SMOOTHING).alias("mass")).collect()}
     mass = {bytes(ending): total for ending, total in mass.items()}
@@ -86,32 +94,45 @@ def make_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
         mass[word[-2:]] -= n + SMOOTHING
     largest = sorted(mass, key=lambda ending: (-mass[ending], ending))[:CLASSES - 1 - own]
     endings = {ending: own + i for i, ending in enumerate(largest)}
-    totals = np.full(CLASSES, SMOOTHING)  # the part of words never learned
-    totals[:own] = learned[:own] + SMOOTHING
+    classes = np.array([i if i < own else endings.get(word[-2:], CLASSES - 1) for i, word in enumerate(words)])
+    rest = np.full(CLASSES, SMOOTHING)  # the part of words never learned
     for ending, part in mass.items():
-        totals[endings.get(ending, CLASSES - 1)] += max(part, 0.0)
-    classes = [i if i < own else endings.get(word[-2:], CLASSES - 1) for i, word in enumerate(words)]
-    return Vocabulary({word: i for i, word in enumerate(words)}, np.array([*classes, 0], np.int64),
-                      np.log10(np.array([*learned, 0]) + SMOOTHING), np.array([*(learned > 0), False]), endings,
-                      np.log10(totals))
+        rest[endings.get(ending, CLASSES - 1)] += max(part, 0.0)
+    units = np.flatnonzero((np.arange(len(words)) < OWN_UNIT) & (learned > 0))
+    others = units[own:]
+    np.subtract.at(rest, classes[others], learned[others] + SMOOTHING)
+    rest[:own] = 0.0
+    unit_class = np.full(UNITS, -1)  # none for units that no word has
+    unit_class[units] = classes[units]
+    unit_class[OWN_UNIT + own:] = np.arange(own, CLASSES)
+    return Vocabulary({word: i for i, word in enumerate(words)}, np.append(classes, 0), np.log10(np.append(learned, 0) + SMOOTHING),
+                      np.append(learned > 0, False), endings, unit_class, np.log10(np.maximum(rest, SMOOTHING / 2)))
 
 
-def _contexts(classes: np.ndarray, end_class: int) -> np.ndarray:
-    """Number of each word's context, the classes of the two words before it; a text starts as after ends."""
-    before = np.concatenate([[end_class, end_class], classes[:-1]])
-    return before[:-1] * CLASSES + before[1:]
+def _before(values: np.ndarray, end: int, steps: int) -> np.ndarray:
+    """What stands ``steps`` before each place; a text starts as after ends."""
+    return np.concatenate([np.full(steps, end), values])[:len(values)]
+
+
+def _contexts(classes: np.ndarray, end: int) -> np.ndarray:
+    """Number of each word's context, the classes of the two words before it."""
+    return _before(classes, end, 2) * CLASSES + _before(classes, end, 1)
 
 
 def count_runs(docs: DataFrame, vocabulary) -> DataFrame:
-    """Occurrences of every run of three classes in the rows to learn from: CLASSES cubed rows at most."""
+    """Occurrences of every run of three classes and, numbered on from there, of every pair of units in the rows to learn from.
+
+    There are at most CLASSES cubed and UNITS squared of them.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value
-        end = int(known.common_class[known.common[END]])
-        seen = np.zeros(CLASSES ** 3, np.int64)
+        _, (end,), (end_unit,) = known.find([END])
+        seen = np.zeros(CLASSES ** 3 + UNITS ** 2, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                _, classes = known.classes(words_of(text.as_py()))
+                _, classes, units = known.find(words_of(text.as_py()))
                 np.add.at(seen, _contexts(classes, end) * CLASSES + classes, 1)
+                np.add.at(seen, CLASSES ** 3 + _before(units, end_unit, 1) * UNITS + units, 1)
         runs = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(seen[runs])], names=["run", "n"])
 
@@ -119,41 +140,68 @@ def count_runs(docs: DataFrame, vocabulary) -> DataFrame:
             .groupBy("run").agg(F.sum("n").alias("n")))
 
 
-def train(runs: np.ndarray, counts: np.ndarray, *, size: int = 32, noise: int = 64, batch: int = 2048,
-          steps: int = 2500, rate: float = 0.1) -> np.ndarray:
-    """Log10 probability of each class after each pair of classes, (CLASSES squared, CLASSES).
+def _row_sums(places: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of each of ``n`` places."""
+    width = rows.shape[1]
+    return np.bincount((places[:, None] * width + np.arange(width)).ravel(), rows.ravel(), n * width).reshape(n, width)
+
+
+def train(contexts: list[np.ndarray], following: np.ndarray, counts: np.ndarray, n: int, *, size: int = 32, noise: int = 64,
+          batch: int = 2048, least_steps: int = 1500, passes: int = 4, rate: float = 0.1) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Vectors of a log-bilinear model: for each place of the context, for what follows, and the latter's bias.
 
-    The two context classes' vectors, each through its place's own table, are
-    summed and multiplied with the next class's vector. Training tells runs
-    drawn by count from ones whose last class is drawn from the class
-    frequencies. The table is normalised exactly.
+    The vectors of a context are summed and multiplied with that of what follows,
+    one of ``n``. Training tells what followed, drawn by count, from what is drawn by
+    frequency alone. It takes ``passes`` times as many draws as there are
+    different runs, so a larger corpus is trained on for longer.
     """
     random = np.random.default_rng(5)
-    first, second, last = random.normal(0, 0.1, (3, CLASSES, size))
-    frequency = (np.bincount(runs % CLASSES, counts, CLASSES) + SMOOTHING) / (counts.sum() + SMOOTHING * CLASSES)
+    *before, after = random.normal(0, 0.1, (len(contexts) + 1, n, size))
+    frequency = (np.bincount(following, counts, n) + SMOOTHING) / (counts.sum() + SMOOTHING * n)
     bias = np.log(frequency)
     log_noise = np.log(noise * frequency)
-    values = (first, second, last, bias)
+    values = [*before, after, bias]
     squares = [np.full_like(value, 1e-6) for value in values]
     ends = np.cumsum(counts) / max(1, counts.sum())
-    for _ in range(steps if len(runs) else 0):
-        drawn = runs[np.minimum(np.searchsorted(ends, random.random(batch)), len(runs) - 1)]
-        a, b, true = drawn // CLASSES ** 2, drawn // CLASSES % CLASSES, drawn % CLASSES
-        false = random.choice(CLASSES, noise, p=frequency)
-        context = first[a] + second[b]
-        true_miss = 1 / (1 + np.exp(np.einsum("ij,ij->i", context, last[true]) + bias[true] - log_noise[true]))
-        false_miss = -1 / (1 + np.exp(-(context @ last[false].T + bias[false] - log_noise[false])))
-        one_true, one_false = np.eye(CLASSES)[true] * true_miss[:, None], np.eye(CLASSES)[false]
-        miss = one_true + false_miss @ one_false
-        to_context = miss @ last
-        slopes = (np.eye(CLASSES)[a].T @ to_context, np.eye(CLASSES)[b].T @ to_context, miss.T @ context, miss.sum(axis=0))
+    for _ in range(max(least_steps, passes * len(counts) // batch) if len(counts) else 0):
+        drawn = np.minimum(np.searchsorted(ends, random.random(batch)), len(counts) - 1)
+        places, true, false = [context[drawn] for context in contexts], following[drawn], random.choice(n, noise, p=frequency)
+        context = sum(vectors[place] for vectors, place in zip(before, places))
+        true_miss = 1 / (1 + np.exp(np.einsum("ij,ij->i", context, after[true]) + bias[true] - log_noise[true]))
+        false_miss = -1 / (1 + np.exp(-(context @ after[false].T + bias[false] - log_noise[false])))
+        to_context = true_miss[:, None] * after[true] + false_miss @ after[false]
+        slopes = [_row_sums(place, to_context, n) for place in places]
+        slopes.append(_row_sums(true, true_miss[:, None] * context, n) + _row_sums(false, false_miss.T @ context, n))
+        slopes.append(np.bincount(true, true_miss, n) + np.bincount(false, false_miss.sum(axis=0), n))
         for value, slope, square in zip(values, slopes, squares):
-            slope = slope / batch
+            slope /= batch
             square += slope ** 2
             value += rate * slope / np.sqrt(square)
-    score = (first[:, None] + second[None]).reshape(-1, size) @ last.T + bias
+    return before, after, bias
+
+
+class Model(NamedTuple):
+    """Log10 probability of each class after each two classes, and of each unit within its class after each unit."""
+
+    classes: np.ndarray
+    units: np.ndarray
+
+
+def fit_model(runs: np.ndarray, counts: np.ndarray, unit_class: np.ndarray) -> Model:
+    """Train both models on the counts of :func:`count_runs` and normalise them exactly, by products of whole matrices."""
+    by_class = runs < CLASSES ** 3
+    run, pair = runs[by_class], runs[~by_class] - CLASSES ** 3
+    (first, second), after, bias = train([run // CLASSES ** 2, run // CLASSES % CLASSES], run % CLASSES, counts[by_class], CLASSES)
+    score = (first[:, None] + second[None]).reshape(-1, first.shape[1]) @ after.T + bias
     score -= score.max(axis=1, keepdims=True)
-    return ((score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    classes = score - np.log(np.exp(score).sum(axis=1, keepdims=True))
+    (before,), after, bias = train([pair // UNITS], pair % UNITS, counts[~by_class], UNITS)
+    score = before @ after.T + bias
+    members = (unit_class[:, None] == np.arange(CLASSES)).astype(float)
+    highest = np.stack([score[:, held > 0].max(axis=1, initial=-np.inf) for held in members.T], axis=1)[:, unit_class]
+    units = score - highest
+    units -= np.log((np.exp(np.minimum(units, 0)) @ members)[:, unit_class])
+    return Model(*((table / np.log(10)).astype(np.float32) for table in (classes, units)))
 
 
 def score_documents(docs: DataFrame, learn_from: Column, *, id_column: str = "doc_id",
@@ -161,9 +209,10 @@ def score_documents(docs: DataFrame, learn_from: Column, *, id_column: str = "do
     """Log10 probability of every text under a model of the rows where ``learn_from`` is true.
 
     A word's probability is that of its class after the two classes before it,
-    times its smoothed share of the class; a text ends with a token of its own.
-    The probabilities of all words, and of one unseen word in each class of
-    rare words, sum to 1 after every context. All word and run counts cover
+    times its own within the class after the word before it. Words without
+    vectors of their own share the latter by their smoothed counts. A text ends
+    with a token of its own. The probabilities of all words, and of one unseen
+    word in each class of rare words, sum to 1 after every context. All word and run counts cover
     the whole table. Words too rare to be kept in every task meet their counts
     in a join; each of them has few occurrences, so no key is hot.
 
@@ -181,11 +230,11 @@ def score_documents(docs: DataFrame, learn_from: Column, *, id_column: str = "do
                                                F.count_if(F.col("learned") > 0)).first()
     vocabulary = spark.sparkContext.broadcast(make_vocabulary(counts, total))
     runs = count_runs(docs, vocabulary).orderBy("run").toArrow()
-    table = spark.sparkContext.broadcast(train(runs["run"].to_numpy(), runs["n"].to_numpy()))
+    model = spark.sparkContext.broadcast(fit_model(runs["run"].to_numpy(), runs["n"].to_numpy(), vocabulary.value.unit_class))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, after = vocabulary.value, table.value
-        end = int(known.common_class[known.common[END]])
+        known, after = vocabulary.value, model.value
+        _, (end,), (end_unit,) = known.find([END])
         row = TaskContext.get().partitionId() << 40
         kind = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))
         for batch in batches:
@@ -194,12 +243,15 @@ def score_documents(docs: DataFrame, learn_from: Column, *, id_column: str = "do
                 piece = batch.slice(part, 1000)
                 for text in piece.column(1):
                     words = words_of(text.as_py())
-                    place, classes = known.classes(words)
+                    place, classes, units = known.find(words)
                     common = place[place >= 0]
+                    # Words with a unit of their own don't share its probability, so their counts are taken out again.
+                    own = units < OWN_UNIT
                     rare = Counter(words[i] for i in np.flatnonzero(place < 0).tolist())
                     out.append((row, len(words),
-                                float(after[_contexts(classes, end), classes].sum(dtype=np.float64)
-                                      - known.class_log[classes].sum()),
+                                float(after.classes[_contexts(classes, end), classes].sum(dtype=np.float64)
+                                      + after.units[_before(units, end_unit, 1), units].sum(dtype=np.float64)
+                                      - known.common_log[place[own]].sum() - known.rest_log[classes[~own]].sum()),
                                 float(known.common_log[common].sum()), int(known.common_known[common].sum()),
                                 [{"word": word, "n": n} for word, n in rare.items()]))
                     row += 1

@@ -5,11 +5,15 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
@@ -50,22 +54,40 @@ def balanced_windows(lengths: np.ndarray, n_windows: int) -> np.ndarray:
     return window[parent]
 
 
-def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Window of each piece, none above ``capacity``: the window count rises until the fullest one fits."""
+def fit_windows(lengths: np.ndarray, capacity: int, bundle: int = 64) -> np.ndarray:
+    """Window of each piece, none above ``capacity``: the window count rises until the fullest one fits.
+
+    Neighbours that begin within the same ``bundle`` ids are dealt together, so
+    that any number of tiny pieces takes little memory.
+    """
     n_windows = max(1, -(-int(lengths.sum()) // capacity))
+    _, bundles = np.unique((np.cumsum(lengths) - lengths) // bundle, return_inverse=True)
+    totals = np.bincount(bundles, lengths).astype(np.int64)
     while True:
-        window = balanced_windows(lengths, n_windows)
-        if np.bincount(window, lengths).max() <= capacity:
-            return window
+        window = balanced_windows(totals, n_windows)
+        if np.bincount(window, totals).max() <= capacity:
+            return window[bundles]
         n_windows += 1
 
 
-def _encoder(ranks: bytes):
-    import tiktoken
+class _Encoder:
+    """Token ids of whole texts by the fast library, or by the robust one for what the first can't take."""
+
+    def __init__(self, ranks: bytes, vocabulary: bytes) -> None:
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
+                                      special_tokens={END_OF_TEXT: len(table)})
+        self.vocabulary = vocabulary
+
+    @cached_property
+    def robust(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self.vocabulary)
 
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
-                             special_tokens={END_OF_TEXT: len(table)})
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of a million blanks is too long for its pattern
+            return np.array(self.robust.encode(text, add_special_tokens=False).ids)
 
 
 def _columns(pieces: list[tuple], window: np.ndarray, first: int) -> pa.RecordBatch:
@@ -100,21 +122,23 @@ def pack_documents(docs: DataFrame, ranks_path: str, *, id_column: str = "doc_id
     only the end id; repeated rows are packed once each; other columns are
     ignored; an empty table gives no rows.
 
-    ``ranks_path`` is a byte-level BPE vocabulary in tiktoken's rank format,
-    read once on Spark's driver and broadcast.
+    ``ranks_path`` is a byte-level BPE vocabulary in tiktoken's rank format;
+    beside it lies the same one as .json. Both are read once on Spark's driver
+    and broadcast.
     """
     spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(open(ranks_path, "rb").read())
+    files = Path(ranks_path), Path(ranks_path).with_suffix(".json")
+    vocabulary = spark.sparkContext.broadcast([file.read_bytes() for file in files])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks.value).encode_to_numpy
+        encode = _Encoder(*vocabulary.value)
         sequence = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
         held = 0
         for batch in batches:
             full: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
                 whole = len(ids) // window * window
                 cuts = [*range(0, whole, window), *range(whole, len(ids), piece), len(ids)]
                 for start, stop in zip(cuts, cuts[1:]):

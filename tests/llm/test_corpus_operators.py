@@ -326,6 +326,36 @@ def test_likelihoods_match_counts_and_beat_them(spark, small):
     assert sum(row.score for row in held) > sum(row.base_score for row in held)
 
 
-def test_class_probabilities_sum_to_one():
-    table = language_model.train(np.array([5, 130, 20_000]), np.array([9, 4, 2]), steps=20)
-    assert np.allclose((10.0 ** table).sum(axis=1), 1, atol=1e-4)
+def test_word_probabilities_sum_to_one(spark):
+    texts = ["a b c", "a b", "b b zz yz", "zz xz a"] * 3
+    docs = spark.createDataFrame([(i, text, True) for i, text in enumerate(texts)], "doc_id bigint, text string, learned boolean")
+    counts = language_model.count_words(docs)
+    vocabulary = language_model.make_vocabulary(counts, counts.agg(F.sum("n")).first()[0])
+    runs = language_model.count_runs(docs, spark.sparkContext.broadcast(vocabulary)).toArrow()
+    model = language_model.fit_model(runs["run"].to_numpy(), runs["n"].to_numpy(), vocabulary.unit_class)
+    assert np.allclose((10.0 ** model.classes).sum(axis=1), 1, atol=1e-4)
+    inside = 10.0 ** model.units.astype(float)
+    for members in (np.flatnonzero(vocabulary.unit_class == c) for c in range(language_model.CLASSES)):
+        assert not len(members) or np.allclose(inside[:, members].sum(axis=1), 1, atol=1e-4)
+    place, classes, units = vocabulary.find([*vocabulary.common, b"unseen"])
+    assert len(set(units[:-1])) == len(vocabulary.common) and units[-1] == language_model.OWN_UNIT + classes[-1]
+
+
+def test_language_model_of_one_very_long_text(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i % 7}" for i in range(160_000))), (2, None)], "doc_id bigint, text string")
+    rows = {row.doc_id: row for row in language_model.score_documents(docs, F.col("doc_id") == 1).collect()}
+    assert rows[1].n_tokens == 160_001 and rows[2].n_tokens == rows[2].n_known == 1
+    assert rows[1].score > rows[1].base_score
+    assert language_model.score_documents(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_packing_takes_a_million_blanks(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = spark.createDataFrame([(1, "x" + " " * 1_100_000 + "y")], "doc_id bigint, text string")
+    pieces = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    assert sum(piece.length for piece in pieces) == pieces[0].doc_tokens > 1_000_000
+
+
+def test_tiny_pieces_fill_windows():
+    window = packing.fit_windows(np.ones(300_000, np.int64), 2048)
+    assert np.bincount(window).max() <= 2048 and window.max() + 1 == -(-300_000 // 2048)
