@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from typing import NamedTuple
@@ -15,8 +14,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-#: English insults; words that begin like one mark abusive text.
-ABUSE = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 #: Share of a clean text's different words that begin like an abusive one, where it wasn't measured.
 ABUSE_CHANCE = 1e-4
 #: A text is abusive if under one in so many clean texts of its length would hold as many abusive words.
@@ -46,7 +43,7 @@ def word_codes(words: list[bytes]) -> np.ndarray:
 class Measured:
     """A text whose measures are each worked out once, when first asked for."""
 
-    def __init__(self, text: str | None, abuse: frozenset[str] = ABUSE, abuse_chance: float = ABUSE_CHANCE):
+    def __init__(self, text: str | None, abuse: frozenset[str] = frozenset(), abuse_chance: float = ABUSE_CHANCE):
         self.text = text or ""
         self.abuse = abuse
         self.abuse_chance = abuse_chance
@@ -99,8 +96,9 @@ class Measured:
 
     @cached_property
     def n_abusive(self) -> int:
-        """Different words that begin like an abusive one."""
-        return len({word for size in set(map(len, self.abuse)) for word in self.different_words if word[:size] in self.abuse})
+        """Different words that begin like an abusive one; a longer form of another, such as its plural, isn't counted."""
+        found = {word for size in set(map(len, self.abuse)) for word in self.different_words if word[:size] in self.abuse}
+        return sum(not any(word[:end] in found for end in range(4, len(word))) for word in found)
 
     @cached_property
     def is_abusive(self) -> bool:
@@ -116,17 +114,24 @@ class Measured:
 
 
 class Rule(NamedTuple):
+    """A reason to reject a text; ``cost`` is what a word of it takes, in nanoseconds on one core.
+
+    The costs were timed once. Timing them anew would give another order, and
+    so other reasons, from run to run.
+    """
+
     name: str
     rejects: Callable[[Measured], bool]
+    cost: int
 
 
 RULES = (
-    Rule("few_words", lambda m: m.n_words < 50),
-    Rule("repetitive", lambda m: 100 * m.n_repeat_words > 50 * m.n_words),
-    Rule("symbols", lambda m: 10 * m.n_symbols > m.n_words),
-    Rule("repeated_lines", lambda m: 5 * m.n_dup_lines > 2 * len(m.lines)),
-    Rule("word_length", lambda m: not 3 * m.n_words <= m.word_chars <= 12 * m.n_words),
-    Rule("abusive", lambda m: m.is_abusive),
+    Rule("few_words", lambda m: m.n_words < 50, 180),
+    Rule("repetitive", lambda m: 100 * m.n_repeat_words > 50 * m.n_words, 1000),
+    Rule("symbols", lambda m: 10 * m.n_symbols > m.n_words, 140),
+    Rule("repeated_lines", lambda m: 5 * m.n_dup_lines > 2 * len(m.lines), 35),
+    Rule("word_length", lambda m: not 3 * m.n_words <= m.word_chars <= 12 * m.n_words, 200),
+    Rule("abusive", lambda m: m.is_abusive, 1700),
 )
 
 
@@ -190,27 +195,39 @@ def measure_abuse_chance(docs: DataFrame, labels: DataFrame, abuse: frozenset[st
     return min(1.0, (found.abusive + 1) / found.words) if found.words else ABUSE_CHANCE
 
 
-def cascade_order(sample: list[str | None], rules: tuple[Rule, ...], abuse: frozenset[str] = ABUSE,
+def draw_sample(texts: DataFrame, n: int) -> list[str | None]:
+    """``n`` different texts from all over a one-column table, by hash: equal tables give equal samples."""
+    column, = texts.columns
+    coded = texts.withColumn("code", F.xxhash64(column))
+    last = coded.select("code").distinct().orderBy("code").limit(n).agg(F.max("code")).first()[0]
+    return coded.where(F.col("code") <= F.lit(last).cast("bigint")).dropDuplicates(["code"]).orderBy("code").toArrow().column(0).to_pylist()
+
+
+def cascade_order(sample: list[str | None], rules: tuple[Rule, ...], abuse: frozenset[str] = frozenset(),
                   abuse_chance: float = ABUSE_CHANCE) -> tuple[Rule, ...]:
-    """Rules by falling rejections per second on the sample; ties keep their order."""
-    worth = []
-    for rule in rules:
-        fresh = [Measured(text, abuse, abuse_chance) for text in sample]
-        began = time.perf_counter()
-        rejected = sum(map(rule.rejects, fresh))
-        worth.append(rejected / (time.perf_counter() - began + 1e-9))
-    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth[i]))
+    """Rules by falling rejections per cost on the sample; ties keep their order.
+
+    Each rule is judged on what the rules before it let through, as it will run.
+    """
+    left = [Measured(text, abuse, abuse_chance) for text in sample]
+    ordered: list[Rule] = []
+    while len(ordered) < len(rules):
+        cost = 1 + sum(measured.n_words for measured in left)
+        best = max((rule for rule in rules if rule not in ordered), key=lambda rule: sum(map(rule.rejects, left)) / (rule.cost * cost))
+        ordered.append(best)
+        left = [measured for measured in left if not best.rejects(measured)]
+    return tuple(ordered)
 
 
 def judge(docs: DataFrame, *, text_column: str = "text", name: str = "quality", rules: tuple[Rule, ...] = RULES,
-          abuse: frozenset[str] = ABUSE, abuse_chance: float = ABUSE_CHANCE, report: tuple[str, ...] = (),
+          abuse: frozenset[str] = frozenset(), abuse_chance: float = ABUSE_CHANCE, report: tuple[str, ...] = (),
           sample_rows: int = 200) -> DataFrame:
     """Add a struct called ``name`` to every row: ``kept``, ``rejected_by`` and the measures in ``report``.
 
     A document is kept if no rule rejects it. Rules run in the order of
-    rejections per cost, estimated on the first ``sample_rows`` rows, and stop at
-    the first that rejects; the order changes the time and ``rejected_by``,
-    never ``kept``. Measures a document was rejected without are not worked
+    rejections per cost, estimated on ``sample_rows`` different texts from all over
+    the table, and stop at the first that rejects; the order changes the time and
+    ``rejected_by``, never ``kept``. Measures a document was rejected without are not worked
     out, save those in ``report`` (names of ``MEASURES``). ``abuse`` holds the
     beginnings of abusive words, such as :func:`learn_abuse` finds, and
     ``abuse_chance`` how often clean texts hold them, which
@@ -221,7 +238,7 @@ def judge(docs: DataFrame, *, text_column: str = "text", name: str = "quality",
     replaced.
     """
     text = F.col(text_column).cast("string")
-    ordered = cascade_order(docs.select(text).limit(sample_rows).toArrow().column(0).to_pylist(), rules, abuse, abuse_chance)
+    ordered = cascade_order(draw_sample(docs.select(text.alias("text")), sample_rows), rules, abuse, abuse_chance)
     kind = pa.struct([("kept", pa.bool_()), ("rejected_by", pa.string()), *((name, pa.int64()) for name in report)])
 
     @F.arrow_udf("struct<kept: boolean, rejected_by: string" + "".join(f", {name}: bigint" for name in report) + ">")

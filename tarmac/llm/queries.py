@@ -27,9 +27,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, docs: DataFrame, tables_dir: str, **options) -> DataFrame:
-    """The quality rules' verdicts; abusive words are the known English ones and those learned from the labelled documents."""
+    """The quality rules' verdicts; abusive words are learned from the labelled documents."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    abuse = quality_rules.ABUSE | quality_rules.learn_abuse(docs, labels)
+    abuse = quality_rules.learn_abuse(docs, labels)
     chance = quality_rules.measure_abuse_chance(docs, labels, abuse)
     return quality_rules.judge(docs, abuse=abuse, abuse_chance=chance, **options)
 

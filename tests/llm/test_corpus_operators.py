@@ -155,6 +155,22 @@ def test_long_clean_texts_may_hold_abusive_words_by_chance(spark):
     assert quality_rules.measure_abuse_chance(table, table.limit(0), frozenset({"zwor"})) == quality_rules.ABUSE_CHANCE
 
 
+def test_forms_of_one_abusive_word_count_once():
+    # Made-up notices: one word of abuse and its plural, and two words of it.
+    abuse = frozenset({"clow", "tras"})
+    for words, abusive in (("clown clowns", False), ("trash trashcans", False), ("clown trash", True)):
+        assert quality_rules.Measured(f"{prose(1, 200)} {words}", abuse).is_abusive == abusive
+
+
+def test_cascade_order_depends_on_the_texts_alone(spark):
+    texts = [prose(i, 60) for i in range(300)] + ["short"] * 500 + [f"{prose(i, 60)} {'# ' * 30}" for i in range(200)]
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    samples = [quality_rules.draw_sample(table.repartition(n), 200) for n in (1, 7)]
+    assert samples[0] == samples[1] and len(set(samples[0])) == 200
+    order = [rule.name for rule in quality_rules.cascade_order(samples[0], quality_rules.RULES)]
+    assert order[0] == "symbols" and sorted(order) == sorted(rule.name for rule in quality_rules.RULES)
+
+
 def test_mixture_stays_within_one_block(spark):
     rows = [(i, "a" if i % 10 < 5 else "b" if i % 10 < 8 else None) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id bigint, source string")
