@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, Window
+from pyspark.sql import DataFrame, Row, functions as F, Window
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -95,20 +95,32 @@ def switched_runs(texts: list[tuple[list[str], int]], random: np.random.Generato
     return cut[:steps * chains], np.array(labels[:steps * chains]).reshape(chains, steps).T
 
 
+def draw_texts(labelled: DataFrame, *, text_column: str, language_column: str, id_column: str, texts_each: int,
+               chars_each: int) -> list[Row]:
+    """Whole texts of each language (``label``, ``text``), drawn by hash: ``texts_each`` at most, and none once ``chars_each`` is reached.
+
+    Only ids and lengths are ranked; the texts drawn are then read by id.
+    """
+    text = F.col(text_column).cast("string")
+    known = labelled.where(F.col(language_column).isNotNull() & F.col(id_column).isNotNull() & text.rlike(r"\p{L}")).select(
+        F.col(language_column).cast("string").alias("label"), F.col(id_column).alias("id"), text.alias("text"))
+    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    drawn = (known.select("label", "id", F.length("text").alias("chars")).withColumn("place", F.row_number().over(by_hash))
+             .where(F.col("place") <= texts_each)
+             .withColumn("before", F.sum("chars").over(by_hash) - F.col("chars")).where(F.col("before") < chars_each))
+    return known.join(drawn.select("label", "id"), ["label", "id"], "left_semi").dropDuplicates(["label", "id"]).orderBy("label", "id").collect()
+
+
 def fit_tagger(labelled: DataFrame, *, text_column: str = "text", language_column: str = "lang",
-               id_column: str = "doc_id", texts_each: int = 400, rounds: int = 200) -> Tagger:
-    """Fit the field to at most ``texts_each`` whole labelled texts of each language, drawn by hash.
+               id_column: str = "doc_id", texts_each: int = 400, chars_each: int = 4_000_000, rounds: int = 200) -> Tagger:
+    """Fit the field to some whole labelled texts of each language, up to the bounds of :func:`draw_texts`.
 
     Training chains are made of runs from texts in different languages, so
-    the field also learns how often languages switch. Rows without text or
+    the field also learns how often languages switch. Rows without id, text or
     language are left out; without any, the tagger knows no language.
     """
-    known = F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")
-    drawn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    rows = (labelled.where(known)
-            .select(F.col(language_column).cast("string").alias("label"), F.col(id_column).alias("id"),
-                    F.col(text_column).alias("text"))
-            .withColumn("drawn", drawn).where(F.col("drawn") <= texts_each).collect())
+    rows = draw_texts(labelled, text_column=text_column, language_column=language_column, id_column=id_column,
+                      texts_each=texts_each, chars_each=chars_each)
     languages = sorted({row.label for row in rows})
     texts = [(row.text.split(), languages.index(row.label)) for row in rows]
     size = len(languages)

@@ -132,7 +132,9 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in MASKS]
     masked = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("print").bitwiseAND(F.lit(m)).alias("kept"))
                        for i, m in enumerate(signed)))
-    buckets = (distinct.select("print", F.explode(masked).alias("key"))
+    # Each fingerprint grows to one row a mask, so they are spread out although they are small.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = (distinct.repartition(tasks, "print").select("print", F.explode(masked).alias("key"))
                .groupBy("key").agg(F.collect_list("print").alias("members")).where(F.size("members") > 1))
     to_links = F.arrow_udf(_links, "array<struct<a: bigint, b: bigint>>")
     links = buckets.select(F.explode(to_links("members")).alias("link")).select("link.a", "link.b")

@@ -69,9 +69,11 @@ def _timetable(sizes: DataFrame, shares: dict[str, int] | None, period: int) ->
     left = F.transform("sources", lambda s: F.struct(s["share"].alias("share"), F.least(s["share"], F.greatest(
         _long(0), s["blocks"] - F.col("first") * s["share"])).alias("quota")))
     add = lambda total, n: total + n
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (sizes.withColumn("share", F.greatest(_long(1), share)).agg(sources.alias("sources"))
             .withColumn("changes", changes)
             .select("sources", "changes", F.explode("changes").alias("first"))
+            .repartition(tasks, "first")  # each stretch is scheduled by itself
             .withColumn("parts", left)
             .withColumn("period", F.aggregate(F.transform("parts", lambda p: p["quota"]), _long(0), add)).where("period > 0")
             .withColumn("start", F.aggregate(F.transform("sources", lambda s: F.least(
