@@ -26,8 +26,8 @@ def flights_csv_to_predictions(spark: SparkSession, tables_dir: str, out: str |
 
     One row per clean flight: its model inputs, whether it was late, and the
     streamed prediction. Where ``out`` holds a run that was stopped while
-    scoring, scoring continues from its checkpoint; otherwise a new run is
-    written there.
+    scoring, scoring continues from its checkpoint. A run that was stopped
+    earlier starts again in a new folder.
     """
     out = out or run_folder(spark, "flights_csv_to_predictions")
     if not is_published(spark, f"{out}/topic"):
