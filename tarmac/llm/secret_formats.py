@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
@@ -23,6 +25,8 @@ KINDS = tuple(kind for kind, *_ in PATTERNS)
 RUN = re.compile(rf"[{VALUE}]+")
 #: Characters that may join a credential to its name or to another one, and may also lie within it.
 PART = re.compile(r"[A-Za-z0-9]+")
+#: Letters and digits that take turns at least twice.
+MIXED = re.compile(r"[0-9][^0-9A-Za-z]*+[A-Za-z][^0-9]*+[0-9]|[A-Za-z][^0-9A-Za-z]*+[0-9][^A-Za-z]*+[A-Za-z]")
 #: Runs of this length are scored whole whatever lengths the learned credentials have.
 LONG_RUN = 16
 #: A text without a match of this holds no pattern.
@@ -32,95 +36,85 @@ REDACTED = "[REDACTED]"
 #: Characters of one class are taken to be equally likely, which keeps the automata small.
 CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+/_.=-")
 CLASS_OF = {char: i for i, chars in enumerate(CLASSES) for char in chars}
-UNSEEN = -20.0
+END = len(CLASSES)
+#: About how often names, file names and addresses use each class; a format has to explain a credential better.
+ORDINARY = (0.03, 0.28, 0.62, 0.01, 0.03, 0.03)
+ORDINARY_BITS = {char: math.log2(ORDINARY[i] / len(CLASSES[i])) for char, i in CLASS_OF.items()}
 
 
 class Automaton:
-    """A probabilistic automaton merged from a prefix tree of example strings.
-
-    Two states merge if the shares of strings that end there, or go on with
-    each symbol, differ by no more than chance at both and at all states below
-    (Hoeffding's bound with confidence ``1 - alpha``).
+    """A probabilistic automaton merged from the prefix tree of example strings.
+
+    The tree's states are taken from the most visited on. Each joins the state
+    whose continuations are most like its own, or stays apart if all others
+    differ from it. Compared are the classes at every distance ahead, the end
+    among them, so lengths and the places of separators are learned: two
+    states differ if two distributions are ``APART`` times as likely as one at
+    any distance. Rare states join by likeness as well, not for want of proof
+    against it.
     """
 
-    def __init__(self, examples: list[str], alpha: float = 0.05):
+    APART = 20
+
+    def __init__(self, examples: list[str]):
         self.next: list[dict[int, int]] = [{}]
-        self.flow: list[dict[int, int]] = [{}]
-        self.ends = [0]
-        self.visits = [0]
-        self._slack = math.sqrt(0.5 * math.log(2 / alpha))
-        for example in examples:
-            state = 0
-            self.visits[0] += 1
-            for symbol in map(CLASS_OF.__getitem__, example):
+        tails = [np.array([*map(CLASS_OF.__getitem__, example), END]) for example in examples]
+        # How often each class lies at each distance ahead of a state.
+        ahead = np.zeros((1, max(map(len, tails), default=1), END + 1), np.int64)
+        log_gamma = np.array([math.lgamma(n + 0.5) for n in range(sum(map(len, tails)) + END + 1)])
+        waiting: dict[tuple[int, int], list[np.ndarray]] = defaultdict(list)
+
+        def evidence(counts: np.ndarray) -> np.ndarray:
+            """Log probability of the counts if all distributions are equally likely beforehand (Jeffreys' prior)."""
+            # The classes and the end are seven, so half a count for each adds 3.5 to their sum.
+            each = log_gamma[counts].sum(axis=-1) - (END + 1) * log_gamma[0]
+            return each - log_gamma[counts.sum(axis=-1) + END // 2] + log_gamma[END // 2]
+
+        def lead(tail: np.ndarray, state: int) -> None:
+            """Count the rest of an example at all states that it passes, up to a step not taken before."""
+            while True:
+                ahead[state, np.arange(len(tail)), tail] += 1
+                symbol, tail = int(tail[0]), tail[1:]
+                if symbol == END:
+                    return
                 if symbol not in self.next[state]:
-                    self.next[state][symbol] = len(self.ends)
-                    self.next.append({})
-                    self.flow.append({})
-                    self.ends.append(0)
-                    self.visits.append(0)
-                self.flow[state][symbol] = self.flow[state].get(symbol, 0) + 1
+                    waiting[state, symbol].append(tail)
+                    return
                 state = self.next[state][symbol]
-                self.visits[state] += 1
-            self.ends[state] += 1
-        self._merge_states()
-
-    def _merge_states(self) -> None:
-        kept = [0]
-        while True:
-            settled = set(kept)
-            fringe = [(self.visits[child], -child, state, symbol) for state in kept
-                      for symbol, child in self.next[state].items() if child not in settled]
-            if not fringe:
-                return
-            _, child, state, symbol = max(fringe)
-            same = next((other for other in kept if self._alike(other, -child)), None)
-            if same is None:
-                kept.append(-child)
-            else:
-                self.next[state][symbol] = same
-                self._fold(same, -child)
-
-    def _differ(self, part: int, whole: int, other_part: int, other_whole: int) -> bool:
-        return abs(part / whole - other_part / other_whole) > self._slack * (whole ** -0.5 + other_whole ** -0.5)
-
-    def _alike(self, a: int, b: int) -> bool:
-        pairs = [(a, b)]
-        while pairs:
-            a, b = pairs.pop()
-            seen = self.visits[a], self.visits[b]
-            if self._differ(self.ends[a], seen[0], self.ends[b], seen[1]):
-                return False
-            for symbol in self.next[a].keys() | self.next[b].keys():
-                if self._differ(self.flow[a].get(symbol, 0), seen[0], self.flow[b].get(symbol, 0), seen[1]):
-                    return False
-                if symbol in self.next[a] and symbol in self.next[b]:
-                    pairs.append((self.next[a][symbol], self.next[b][symbol]))
-        return True
-
-    def _fold(self, into: int, tree: int) -> None:
-        """Add the counts of a subtree to the states that its strings now pass."""
-        pairs = [(into, tree)]
-        while pairs:
-            into, tree = pairs.pop()
-            self.visits[into] += self.visits[tree]
-            self.ends[into] += self.ends[tree]
-            for symbol, child in self.next[tree].items():
-                self.flow[into][symbol] = self.flow[into].get(symbol, 0) + self.flow[tree][symbol]
-                if symbol in self.next[into]:
-                    pairs.append((self.next[into][symbol], child))
-                else:
-                    self.next[into][symbol] = child
+
+        for tail in tails:
+            lead(tail, 0)
+        while waiting:
+            step = max(waiting, key=lambda step: (len(waiting[step]), -step[0], -step[1]))
+            tails = waiting.pop(step)
+            own = np.zeros((max(map(len, tails)), END + 1), np.int64)
+            for tail in tails:
+                own[np.arange(len(tail)), tail] += 1
+            others = ahead[:, :len(own)]
+            gain = evidence(others + own) - evidence(others) - evidence(own)
+            alike = np.where(gain.min(axis=1) > -math.log(self.APART), gain.sum(axis=1), -np.inf)
+            same = int(alike.argmax())
+            if alike[same] <= 0:
+                same = len(self.next)
+                self.next.append({})
+                ahead = np.concatenate([ahead, np.zeros_like(ahead[:1])])
+            self.next[step[0]][step[1]] = same
+            for tail in tails:
+                lead(tail, same)
+
+        flow = ahead[:, 0]
+        share = (flow + 0.5) / (flow.sum(axis=1, keepdims=True) + (END + 1) / 2)
+        self._bits = np.log2(share / [*map(len, CLASSES), 1]).tolist()
+        # A class new to a state goes the way of the most frequent one.
+        self._usual = [ways.get(int(counts[:END].argmax()), state) for state, (ways, counts) in enumerate(zip(self.next, flow))]
 
     def likelihood(self, text: str) -> float:
         """Mean log2 probability per character, the end counted as one."""
         total, state = 0.0, 0
         for symbol in map(CLASS_OF.__getitem__, text):
-            if symbol not in self.next[state]:
-                return UNSEEN
-            total += math.log2(self.flow[state][symbol] / self.visits[state] / len(CLASSES[symbol]))
-            state = self.next[state][symbol]
-        return (total + math.log2(max(self.ends[state] / self.visits[state], 2 ** UNSEEN))) / (len(text) + 1)
+            total += self._bits[state][symbol]
+            state = self.next[state].get(symbol, self._usual[state])
+        return (total + self._bits[state][END]) / (len(text) + 1)
 
 
 class Format(NamedTuple):
@@ -139,8 +133,14 @@ def fixed_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def _explained(value: str, formats: list[Format]) -> bool:
-    return (bool(formats) and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-            and any(f.automaton.likelihood(value) >= f.least for f in formats))
+    """Whether a format explains ``value``, and better than ordinary writing does.
+
+    A word beside a number, such as python313, is no credential by its format alone.
+    """
+    if not formats or not MIXED.search(value):
+        return False
+    ordinary = sum(map(ORDINARY_BITS.__getitem__, value)) / (len(value) + 1)
+    return any(f.automaton.likelihood(value) >= max(f.least, ordinary) for f in formats)
 
 
 def _free_runs(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -193,33 +193,36 @@ def worth_a_look(formats: list[Format]) -> str:
     return rf"{WORTH_A_LOOK}|[0-9][{VALUE}]{{{side}}}|[{VALUE}]{{{side}}}[0-9]"
 
 
-def learn_formats(docs: DataFrame, *, text_column: str = "text", max_examples: int = 600) -> list[Format]:
-    """One automaton for each kind of credential that the known patterns find in ``docs``.
+def learn_format(examples: list[str]) -> Format:
+    """The format of credentials of one kind, in random order.
+
+    Every other example builds the automaton. The rest set the least likelihood
+    that passes, which all but a hundredth of them reach.
+    """
+    automaton = Automaton(examples[::2])
+    scores = sorted(map(automaton.likelihood, examples[1::2] or examples))
+    lengths = list(map(len, examples))
+    return Format(automaton, scores[len(scores) // 100], min(lengths), max(lengths))
+
+
+def learn_formats(docs: DataFrame, *, text_column: str = "text", max_examples: int = 600, max_length: int = 200) -> list[Format]:
+    """One format for each kind of credential that the known patterns find in ``docs``.
 
     All texts are searched. Each kind learns from at most ``max_examples``
-    distinct credentials of 200 characters or less, drawn by hash. A string
-    passes as of a kind if it is no less likely than all but a hundredth of
-    the examples. Kinds with under 20 examples are not learned.
+    distinct credentials of up to ``max_length`` characters, drawn by hash.
     """
     @F.arrow_udf("array<struct<kind: string, value: string>>")
     def labelled(texts: pa.Array) -> pa.Array:
         found = [[{"kind": kind, "value": value} for kind, _, _, value in fixed_spans(text.as_py())
-                  if len(value) <= 200] if look else []
+                  if len(value) <= max_length] if look else []
                  for text, look in zip(texts, pc.match_substring_regex(texts, WORTH_A_LOOK).to_pylist())]
         return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
     found = (docs.select(F.explode(labelled(F.col(text_column).cast("string"))).alias("found"))
              .select("found.*").distinct())
-    formats = []
-    for kind in KINDS:
-        drawn = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_examples)
-        examples = [row.value for row in drawn.collect()]
-        if len(examples) >= 20:
-            automaton = Automaton(examples)
-            scores = sorted(map(automaton.likelihood, examples))
-            lengths = list(map(len, examples))
-            formats.append(Format(automaton, scores[len(scores) // 100], min(lengths), max(lengths)))
-    return formats
+    drawn = (found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_examples) for kind in KINDS)
+    examples = ([row.value for row in rows.collect()] for rows in drawn)
+    return [learn_format(values) for values in examples if values]
 
 
 def find_secrets(docs: DataFrame, *, text_column: str = "text", formats: list[Format] | None = None) -> DataFrame:

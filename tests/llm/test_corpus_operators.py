@@ -229,6 +229,30 @@ def test_credentials_beside_names_and_other_credentials(spark):
                                        f"x={mark}/mail2.example.com"]
 
 
+def test_formats_learn_lengths_and_parts():
+    # Invented credentials, made up for this test: groups of hex digits joined by hyphens.
+    pick = random.Random(9)
+    made = lambda *sizes: "-".join("".join(pick.choices("0123456789abcdef", k=size)) for size in sizes)
+    learned = secret_formats.learn_format([made(8, 4, 4, 12) for _ in range(200)])
+    likely = lambda text: learned.automaton.likelihood(text) >= learned.least
+    assert sum(likely(made(8, 4, 4, 12)) for _ in range(100)) >= 95
+    assert not any(likely(made(*sizes)) for sizes in [(31,), (4, 8, 4, 12), (8, 4, 4), (8, 4, 4, 20)] for _ in range(100))
+    # This kind matches no fixed pattern, so only its format can find it.
+    hidden = made(8, 4, 4, 12)
+    text = f"python313 and windows11, see section12 of mail2.example.com: {hidden}."
+    assert not secret_formats.secret_spans(text, [])
+    assert [text[a:b] for _, a, b in secret_formats.secret_spans(text, [learned])] == [hidden]
+
+
+def test_words_beside_numbers_are_no_credentials(spark):
+    # Invented passwords, made up for this test.
+    known = spark.createDataFrame([(f"password={word}{i}",) for word in ("winter", "dragon", "monkey") for i in range(90, 300)],
+                                  "text string")
+    text = "python313 and windows11, see section12"
+    assert secret_formats.redact(spark.createDataFrame([(text,)], "text string"),
+                                 formats=secret_formats.learn_formats(known)).first().text == text
+
+
 def test_fingerprints_estimate_likeness(docs):
     near = fingerprints.near_copies_of(docs.where("doc_id = 1"), docs).collect()
     assert {row.doc_id for row in near} == {2, 3}
