@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from tarmac.llm.tables import merge_best
+
 VALUE = "A-Za-z0-9+/_.=-"
 #: Kind, pattern, group that holds the credential, and its least length.
 PATTERNS = (
@@ -220,9 +222,8 @@ def learn_formats(docs: DataFrame, *, text_column: str = "text", max_examples: i
 
     found = (docs.select(F.explode(labelled(F.col(text_column).cast("string"))).alias("found"))
              .select("found.*").distinct())
-    drawn = (found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_examples) for kind in KINDS)
-    examples = ([row.value for row in rows.collect()] for rows in drawn)
-    return [learn_format(values) for values in examples if values]
+    drawn = merge_best(found, "kind", [F.xxhash64("value"), F.col("value")], max_examples).orderBy("kind", "rank").collect()
+    return [learn_format([row.value for row in rows]) for _, rows in itertools.groupby(drawn, lambda row: row.kind)]
 
 
 def find_secrets(docs: DataFrame, *, text_column: str = "text", formats: list[Format] | None = None) -> DataFrame:
