@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,18 @@ def classifier(settings: BoostingSettings = BoostingSettings(), label: str = LAB
     return GBTClassifier(**params)
 
 
+def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The classifier as it stood after its first ``rounds`` boosting rounds.
+
+    Boosting never changes earlier trees, so this equals a classifier fitted
+    with that many rounds. Column names are the defaults.
+    """
+    jvm, array = SparkContext.getOrCreate()._jvm, JavaWrapper._new_java_array
+    trees = array([tree._java_obj for tree in model.trees[:rounds]], jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel)
+    return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{rounds}", trees, array(model.treeWeights[:rounds], jvm.double)))
+
+
 def margin() -> Column:
     """The ensemble margin m (rawPrediction is [-m, m])."""
     return as_array("rawPrediction")[1]

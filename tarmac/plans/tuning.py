@@ -28,14 +28,16 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, candidates: Sequence[
     """Mean ROC area of every candidate over the folds, and the best one's area on the test rows.
 
     Each fold is scored by models, preprocessing included, that were fitted to
-    the other folds. A fold with one class is skipped. The best candidate is
-    fitted again to all training rows and saved. ``parallelism`` is the number
-    of classifiers fitted at a time.
+    the other folds. A fold with one class is skipped. Candidates of one depth
+    are the beginnings of one ensemble, so only the longest is fitted. The best
+    candidate is fitted again to all training rows and saved. ``parallelism`` is
+    the number of classifiers fitted at a time.
     """
     out = run_folder(spark, "tune_delay_model")
     data = model_input(spark, tables_dir, out)
     train_rows = data.where("is_train").withColumn("fold", key_hash(FLIGHT_KEY, SPLIT_SEED) % FOLDS)
 
+    rounds_of = {depth: sorted({rounds for d, rounds in candidates if d == depth}) for depth, _ in candidates}
     tasks = []
     for fold in range(FOLDS):
         held = train_rows.where(F.col("fold") == fold)
@@ -43,22 +45,25 @@ def tune_delay_model(spark: SparkSession, tables_dir: str, candidates: Sequence[
         rest = train_rows.where(F.col("fold") != fold)
         if min(counts) > 0 and not rest.isEmpty():
             prep = pre.preprocessing().fit(rest)
-            tasks += [(candidate, prep.transform(rest), prep.transform(held), counts) for candidate in candidates]
+            tasks += [(depth, prep.transform(rest), prep.transform(held), counts) for depth in rounds_of]
 
     @inheritable_thread_target(spark)
-    def area(task: tuple) -> tuple[tuple[int, int], float]:
-        (depth, rounds), rest, held, counts = task
-        model = _trees(depth, rounds).fit(rest.select(pre.FEATURES, LABEL))
-        scored = model.transform(held).withColumn("margin", clf.margin())
-        return (depth, rounds), area_under_roc(scored, "margin", LABEL, counts=counts)
+    def areas(task: tuple) -> list[tuple[tuple[int, int], float]]:
+        depth, rest, held, counts = task
+        longest = _trees(depth, rounds_of[depth][-1]).fit(rest.select(pre.FEATURES, LABEL))
+        found = []
+        for rounds in rounds_of[depth]:
+            scored = clf.first_trees(longest, rounds).transform(held).withColumn("margin", clf.margin())
+            found.append(((depth, rounds), area_under_roc(scored, "margin", LABEL, counts=counts)))
+        return found
 
     # The longest fits go first, so that none is left to run alone at the end.
-    tasks.sort(key=lambda task: -task[0][0] * task[0][1])
+    tasks.sort(key=lambda task: -task[0] * rounds_of[task[0]][-1])
     with ThreadPool(parallelism) as pool:
-        areas = pool.map(area, tasks, chunksize=1)
+        scores = [score for found in pool.map(areas, tasks, chunksize=1) for score in found]
     means = {}
     for candidate in candidates:
-        found = sorted(value for name, value in areas if name == candidate)
+        found = sorted(value for name, value in scores if name == candidate)
         means[candidate] = sum(found) / len(found) if found else None
     best = max(candidates, key=lambda c: -1.0 if means[c] is None else means[c])
 

@@ -37,6 +37,23 @@ def test_tuning_picks_the_highest_mean(spark, tiny):
     assert all(r.test_auc is None for r in rows if not r.is_best)
 
 
+def test_tuning_fits_each_depth_once_a_fold(spark, tiny, monkeypatch):
+    fitted, trees = [], tuning._trees
+    monkeypatch.setattr(tuning, "_trees", lambda *candidate: fitted.append(candidate) or trees(*candidate))
+    rows = tuning.tune_delay_model(spark, tiny, candidates=((2, 1), (2, 3), (2, 4))).collect()
+    best = next((r.max_depth, r.rounds) for r in rows if r.is_best)
+    assert fitted == [(2, 4)] * tuning.FOLDS + [best]
+
+
+def test_first_trees_equal_a_shorter_fit(spark, tiny):
+    data = training.model_rows(spark, tiny).cache()
+    rows = pre.preprocessing().fit(data).transform(data).select("flight_id", pre.FEATURES, "delayed").cache()
+    long, short = (clf.classifier(clf.BoostingSettings(max_iter=n, max_depth=3)).fit(rows) for n in (5, 2))
+    margins = [m.transform(rows).select("flight_id", clf.margin()).orderBy("flight_id").collect()
+               for m in (clf.first_trees(long, 2), short, long)]
+    assert margins[0] == margins[1] != margins[2]
+
+
 def test_workflow_scores_every_clean_row_once(spark, tiny, tmp_path):
     out = str(tmp_path / "run")
     columns = training.MODEL_INPUTS
