@@ -257,3 +257,16 @@ def test_unkeyed_audit_compares_every_column(spark, tiny):
     # The near copy differs only in a dropped column: both survive and become equal rows.
     clean = ops.clean_flights(raw, key=None)
     assert clean.count() == 2 and clean.distinct().count() == 1
+
+
+def shuffles_first(df, capsys) -> bool:
+    """True if no step between the table and the first shuffle gathers rows in memory."""
+    df.explain()
+    before = capsys.readouterr().out.rpartition("Exchange")[2]
+    return "Scan" in before and "Aggregate" not in before
+
+
+def test_whole_rows_are_compared_after_the_shuffle(spark, tiny, capsys):
+    assert shuffles_first(cleaning.distinct_records(spark, tiny), capsys)
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a"), (None, "b"), (None, "c")], "flight_id bigint, x string")
+    assert sorted(map(str, ops.deduplicate(rows, "flight_id").collect())) == sorted(map(str, rows.distinct().collect()))
