@@ -270,3 +270,7 @@ def test_whole_rows_are_compared_after_the_shuffle(spark, tiny, capsys):
     assert shuffles_first(cleaning.distinct_records(spark, tiny), capsys)
     rows = spark.createDataFrame([(1, None), (1, None), (2, "a"), (None, "b"), (None, "c")], "flight_id bigint, x string")
     assert sorted(map(str, ops.deduplicate(rows, "flight_id").collect())) == sorted(map(str, rows.distinct().collect()))
+
+
+def test_json_encoding_compares_rows_after_the_shuffle(spark, tiny, capsys):
+    assert shuffles_first(cleaning.raw_json(spark, tiny), capsys)
