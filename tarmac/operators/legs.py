@@ -20,13 +20,14 @@ def is_later_report(duplicate: str = "Duplicate") -> Column:
     return F.coalesce(F.col(duplicate) == "Y", F.lit(False))
 
 
-def current_legs(reports: DataFrame) -> DataFrame:
+def current_legs(reports: DataFrame, *parts: str) -> DataFrame:
     """One row per leg: its later report if there is one, else the first; of several the highest id.
 
     Reports belong to one leg if they agree in :data:`~tarmac.schema.LEG_KEY`,
-    null equalling null. Copies of a report count once.
+    null equalling null. Copies of a report count once. ``parts`` names columns
+    that follow from the leg, by which the reports may be dealt out already.
     """
-    newest_first = Window.partitionBy(*LEG_KEY).orderBy(is_later_report().desc(), F.col(FLIGHT_KEY).desc())
+    newest_first = Window.partitionBy(*parts, *LEG_KEY).orderBy(is_later_report().desc(), F.col(FLIGHT_KEY).desc())
     return reports.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.legs import current_legs, is_later_report
 from tarmac.plans.cleaning import raw_records
-from tarmac.schema import RAW_FLIGHT_DDL
+from tarmac.schema import LEG_KEY, RAW_FLIGHT_DDL
 from tarmac.sources.topic import is_published
 from tarmac.workspace import run_folder
 
@@ -21,6 +21,9 @@ REFRESHED = ["flight_id", "FlightDate", "DOT_ID_Operating_Airline", "Flight_Numb
              "DestAirportID", "CRSDepTime", "Tail_Number", "DepTime", "DepDelay", "ArrTime", "ArrDelay", "Cancelled", "Diverted",
              "Duplicate"]
 
+#: Reports that one file of a month is made from.
+FILE_ROWS = 250_000
+
 
 class FlightStore:
     """The legs under ``path``; one merge at a time may run on it."""
@@ -47,20 +50,31 @@ class FlightStore:
 
         Merging the same reports again changes nothing.
         """
-        month = F.date_format("FlightDate", "yyyy-MM")
-        months = [row.month for row in reports.select(month.alias("month")).distinct().collect()]
+        month = F.date_format("FlightDate", "yyyy-MM").alias("month")
+        months = [row.month for row in reports.select(month).distinct().collect()]
         if not months:
             return []
         written = run_folder(self.spark, "legs", self.path)
-        # Adaptive execution cuts the months into files of a like size.
-        (current_legs(self.read(months).unionByName(reports)).withColumn("month", month).hint("rebalance", "month")
-         .write.partitionBy("month").parquet(written))
+        merged_legs(self.read(months).unionByName(reports)).write.partitionBy("flown_in").parquet(written)
         number = self.spark.read.json(f"{self.path}/months").agg(F.max("merge")).first()[0] + 1 if self.folders() else 1
-        self.spark.createDataFrame([(m, number, f"{written}/month={m}") for m in months],
+        self.spark.createDataFrame([(m, number, f"{written}/flown_in={m}") for m in months],
                                    "month string, merge int, folder string").coalesce(1).write.mode("append").json(f"{self.path}/months")
         return months
 
 
+def merged_legs(reports: DataFrame, file_rows: int = FILE_ROWS) -> DataFrame:
+    """The current legs with the month they were ``flown_in``, each month in parts of about ``file_rows`` reports.
+
+    The parts keep legs together, so one shuffle serves both to compare the
+    reports of a leg and to write files of a like size.
+    """
+    dated = reports.withColumn("flown_in", F.date_format("FlightDate", "yyyy-MM"))
+    sizes = dated.where("flown_in IS NOT NULL").groupBy("flown_in").agg(F.ceil(F.count("*") / file_rows).alias("n_parts")).collect()
+    n_parts = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("flown_in")]
+    parted = dated.withColumn("part", F.pmod(F.xxhash64(*LEG_KEY), F.coalesce(n_parts, F.lit(1))))
+    return current_legs(parted.repartition("flown_in", "part"), "flown_in", "part").drop("part")
+
+
 def refresh_flight_store(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Store the first reports of all flights, merge the later ones into it and return the legs."""
     store = FlightStore(spark, out or run_folder(spark, "flight_store"))

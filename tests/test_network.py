@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import legs
 from tarmac.plans import network
 from tarmac.plans.cleaning import raw_records
-from tarmac.plans.flight_store import FlightStore
+from tarmac.plans.flight_store import FlightStore, merged_legs
 
 
 def _files(folder):
@@ -42,6 +42,18 @@ def test_a_merge_rewrites_only_the_months_of_its_reports(spark, tiny, tmp_path):
     assert store.merge(later.limit(0)) == []
 
 
+def test_a_merge_shuffles_reports_once(spark, tiny, tmp_path, capsys):
+    reports = raw_records(spark, tiny)
+    merged = merged_legs(reports, file_rows=20)
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    rows = sorted(map(str, legs.current_legs(reports).collect()))
+    assert sorted(map(str, merged.drop("flown_in").collect())) == rows
+    store = FlightStore(spark, str(tmp_path / "store"))
+    store.merge(reports)
+    assert sorted(map(str, store.read().collect())) == rows
+
+
 def test_an_unfinished_merge_is_never_read(spark, tiny, tmp_path):
     store = FlightStore(spark, str(tmp_path / "store"))
     reports = raw_records(spark, tiny)
