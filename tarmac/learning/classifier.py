@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.learning.boosting import BoostedTrees
 from tarmac.learning.preprocessing import FEATURES, as_array
 from tarmac.schema import LABEL
 
@@ -24,22 +25,20 @@ class BoostingSettings:
     step_size: float = 0.1
     max_bins: int = 32
     seed: int | None = 42
-    checkpoint_interval: int = 10
 
     def tag(self) -> str:
         return f"it{self.max_iter}-d{self.max_depth}-s{self.step_size}-b{self.max_bins}-seed{self.seed}"
 
 
-def classifier(settings: BoostingSettings = BoostingSettings(), label: str = LABEL) -> GBTClassifier:
-    """An unfitted classifier with the given settings (``seed=None`` leaves MLlib's default)."""
+def classifier(settings: BoostingSettings = BoostingSettings(), label: str = LABEL) -> BoostedTrees:
+    """An unfitted classifier with the given settings (``seed=None`` leaves the default)."""
     params = dict(labelCol=label, featuresCol=FEATURES, maxIter=settings.max_iter,
                   maxDepth=settings.max_depth, stepSize=settings.step_size, maxBins=settings.max_bins,
                   lossType="logistic", impurity="variance", subsamplingRate=1.0,
-                  featureSubsetStrategy="all", minInstancesPerNode=1,
-                  checkpointInterval=settings.checkpoint_interval)
+                  featureSubsetStrategy="all", minInstancesPerNode=1)
     if settings.seed is not None:
         params["seed"] = settings.seed
-    return GBTClassifier(**params)
+    return BoostedTrees(**params)
 
 
 def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
