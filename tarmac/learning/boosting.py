@@ -3,15 +3,18 @@
 The method is that of MLlib's ``GBTClassifier``: logistic loss, variance
 impurity, every row and feature in every round. The training rows are kept as
 blocks of bin numbers, one byte a value, and each level of a tree takes one
-pass in which a task adds up whole blocks with numpy. Only these sums, whose
-size doesn't depend on the number of rows, reach the driver. The outcome is an
-ordinary ``GBTClassificationModel``.
+pass in which a task adds up whole blocks with numpy, several features at a
+time. Only these sums, whose size doesn't depend on the number of rows, reach
+the driver. A table of no more than one block of rows is fitted in one task, as
+starting a pass takes longer than adding it up. The outcome is an ordinary
+``GBTClassificationModel``.
 """
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +32,10 @@ from pyspark.sql import functions as F
 THRESHOLD_ROWS = 10_000
 #: After so many rounds the margins are computed from the first tree on, which keeps their lineage short.
 LINEAGE_ROUNDS = 25
+#: A task joins its rows to blocks of up to about this many.
+BLOCK_ROWS = 100_000
+#: Features are added up together while their bins have at most this many combinations.
+JOINT_BINS = 2048
 #: Impurities below this count as zero.
 EPSILON = 2.0 ** -52
 
@@ -55,11 +62,12 @@ class Tree:
 
     def nodes(self, bins: np.ndarray, level: int) -> np.ndarray:
         """The node that each row reaches on ``level``."""
-        n = bins.shape[1]
-        flat, row, start = bins.reshape(-1), np.arange(n), self.feature * n
-        node = np.ones(n, np.intp)
-        for _ in range(level):
-            right = flat.take(start.take(node) + row) > self.last_left.take(node)
+        node = np.ones(bins.shape[1], np.min_scalar_type(len(self.feature)))
+        for above in range(level):
+            right = np.zeros(len(node), bool)
+            for i in range(1 << above, 2 << above):
+                if self.is_split[i]:
+                    right |= (node == i) & (bins[self.feature[i]] > self.last_left[i])
             node += node
             node += right
         return node
@@ -85,13 +93,65 @@ class Block:
             return self.sign.astype(float)
         return 4.0 * self.sign / (1.0 + np.exp(2.0 * self.sign * self.margin))
 
-    def histogram(self, tree: Tree, level: int, max_bins: int) -> np.ndarray:
-        """Count, sum and sum of squares of the targets by feature, node of ``level`` and bin."""
+    def sums(self, tree: Tree, level: int, groups: list[dict[int, int]]) -> list[np.ndarray]:
+        """Count, sum and sum of squares of the targets by node of ``level`` and bins, for each group of features."""
         nodes, target = 1 << level, self.target()
-        first_cell = (tree.nodes(self.bins, level) - nodes) * max_bins
-        cells, weights = (first_cell + column for column in self.bins), (None, target, target * target)
-        sums = [[np.bincount(cell, w, nodes * max_bins) for w in weights] for cell in cells]
-        return np.array(sums, float).swapaxes(0, 1).reshape(3, len(self.bins), nodes, max_bins)
+        node, weights, found = tree.nodes(self.bins, level) - nodes, (None, target, target * target), []
+        for group in groups:
+            cell = node.astype(np.intp)
+            for feature, n_bins in group.items():
+                cell *= n_bins
+                cell += self.bins[feature]
+            shape = (nodes, *group.values())
+            found.append(np.array([np.bincount(cell, w, math.prod(shape)) for w in weights], float).reshape(3, *shape))
+        return found
+
+
+def joint_groups(n_bins: list[int], most: int = JOINT_BINS) -> list[dict[int, int]]:
+    """Features (with their numbers of bins) in few groups of at most ``most`` combinations of bins.
+
+    Adding up a group at once takes as long as one feature; a feature's own sums follow from the group's.
+    """
+    groups: list[dict[int, int]] = []
+    for feature in sorted(range(len(n_bins)), key=lambda f: -n_bins[f]):
+        fitting = (g for g in groups if math.prod(g.values()) * n_bins[feature] <= most)
+        group = next(fitting, None)
+        if group is None:
+            groups.append(group := {})
+        group[feature] = n_bins[feature]
+    return groups
+
+
+def histograms(blocks: Iterable[Block], tree: Tree, level: int, n_bins: list[int]) -> Iterator[np.ndarray]:
+    """Count, sum and sum of squares of a task's targets by feature, node of ``level`` and bin."""
+    groups, total = joint_groups(n_bins), None
+    for block in blocks:
+        sums = block.sums(tree, level, groups)
+        total = sums if total is None else [a + b for a, b in zip(total, sums)]
+    if total is not None:
+        result = np.zeros((3, len(n_bins), 1 << level, max(n_bins)))
+        for group, sums in zip(groups, total):
+            for axis, feature in enumerate(group, 2):
+                others = tuple(a for a in range(2, sums.ndim) if a != axis)
+                result[:, feature, :, :n_bins[feature]] = sums.sum(axis=others)
+        yield result
+
+
+def joined(blocks: Iterable[Block]) -> Iterator[Block]:
+    """The same rows in blocks of :data:`BLOCK_ROWS` or a little more, and one with the rest."""
+    some, n = [], 0
+    for block in blocks:
+        some.append(block)
+        n += len(block.sign)
+        if n >= BLOCK_ROWS:
+            yield _one(some)
+            some, n = [], 0
+    if some:
+        yield _one(some)
+
+
+def _one(blocks: list[Block]) -> Block:
+    return Block(np.concatenate([b.bins for b in blocks], axis=1), np.concatenate([b.sign for b in blocks]))
 
 
 def thresholds(values: np.ndarray, max_bins: int) -> np.ndarray:
@@ -115,8 +175,8 @@ def impurity(stats: np.ndarray) -> np.ndarray:
     return (stats[2] - stats[1] * stats[1] / n) / n
 
 
-def grow(rows: RDD, depth: int, max_bins: int) -> Tree:
-    """One regression tree for the targets of ``rows``, a pass for each level."""
+def grow(add_up: Callable[[Tree, int], np.ndarray], depth: int) -> Tree:
+    """One regression tree from the histograms that ``add_up`` gives for each level of it."""
     tree = Tree.of_depth(depth)
     is_open = np.zeros(2 << depth, bool)
     is_open[1] = True
@@ -124,7 +184,7 @@ def grow(rows: RDD, depth: int, max_bins: int) -> Tree:
         here = np.arange(1 << level, 2 << level)
         if not is_open[here].any():
             break
-        sums = rows.map(lambda block: block.histogram(tree, level, max_bins)).reduce(operator.add)
+        sums = add_up(tree, level)
         if level == 0:
             tree.stats[1] = sums[:, 0, 0].sum(axis=-1)
         left = sums.cumsum(axis=-1)
@@ -150,6 +210,33 @@ def grow(rows: RDD, depth: int, max_bins: int) -> Tree:
     return tree
 
 
+def boosted(rows: RDD, rounds: int, step: float, depth: int, n_bins: list[int]) -> list[tuple[float, Tree]]:
+    """The trees and their weights, with a pass over all blocks for each level."""
+    blocks, trees = rows, []
+    for done in range(rounds):
+        before = rows
+        if done:
+            start, new = (blocks, trees[:]) if done % LINEAGE_ROUNDS == 0 else (rows, trees[-1:])
+            rows = start.map(lambda block, new=new: block.plus(new, depth)).persist(StorageLevel.MEMORY_AND_DISK)
+        trees.append((step if done else 1.0, grow(
+            lambda tree, level: rows.mapPartitions(lambda some: histograms(some, tree, level, n_bins)).reduce(operator.add), depth)))
+        if before is not blocks:
+            before.unpersist()
+    if rows is not blocks:
+        rows.unpersist()
+    return trees
+
+
+def boosted_block(block: Block, rounds: int, step: float, depth: int, n_bins: list[int]) -> list[tuple[float, Tree]]:
+    """As :func:`boosted`, for rows that are all in one block."""
+    trees: list[tuple[float, Tree]] = []
+    for done in range(rounds):
+        if done:
+            block = block.plus(trees[-1:], depth)
+        trees.append((step if done else 1.0, grow(lambda tree, level: next(histograms([block], tree, level, n_bins)), depth)))
+    return trees
+
+
 def binned(dataset: DataFrame, features: str, label: str, max_bins: int, seed: int) -> tuple[RDD, list[np.ndarray]]:
     """The rows of ``dataset`` as :class:`Block` elements, dealt out evenly, and the features' thresholds."""
     if max_bins > 256:
@@ -175,9 +262,10 @@ def binned(dataset: DataFrame, features: str, label: str, max_bins: int, seed: i
         sign = np.frombuffer(row.sign, np.int8)
         return Block(np.frombuffer(row.bins, np.uint8).reshape(-1, len(sign)), sign)
 
-    tasks = min(dataset.sparkSession.sparkContext.defaultParallelism, -(-n // THRESHOLD_ROWS))
+    # More than one block of rows is dealt out in shares of at least a tenth of a block.
+    tasks = 1 if n <= BLOCK_ROWS else min(dataset.sparkSession.sparkContext.defaultParallelism, -(-10 * n // BLOCK_ROWS))
     blocks = data.mapInArrow(to_bins, "bins binary, sign binary").repartition(tasks)
-    return blocks.rdd.map(to_block), cuts
+    return blocks.rdd.map(to_block).mapPartitions(joined), cuts
 
 
 class BoostedTrees(GBTClassifier):
@@ -189,21 +277,16 @@ class BoostedTrees(GBTClassifier):
     def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
         depth, max_bins = self.getMaxDepth(), self.getMaxBins()
         blocks, cuts = binned(dataset, self.getFeaturesCol(), self.getLabelCol(), max_bins, self.getSeed())
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        if blocks.context.getCheckpointDir():
-            # Otherwise every task of every round carries the plan that made the features.
-            blocks.checkpoint()
-        rows, trees = blocks, []
-        for done in range(self.getMaxIter()):
-            before = rows
-            if done:
-                start, new = (blocks, trees[:]) if done % LINEAGE_ROUNDS == 0 else (rows, trees[-1:])
-                rows = start.map(lambda block, new=new: block.plus(new, depth)).persist(StorageLevel.MEMORY_AND_DISK)
-            trees.append((self.getStepSize() if done else 1.0, grow(rows, depth, max_bins)))
-            if before is not blocks:
-                before.unpersist()
-        for kept in {rows, blocks}:
-            kept.unpersist()
+        how = self.getMaxIter(), self.getStepSize(), depth, [len(cut) + 1 for cut in cuts]
+        if blocks.getNumPartitions() == 1:
+            trees = blocks.map(lambda block: boosted_block(block, *how)).first()
+        else:
+            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            if blocks.context.getCheckpointDir():
+                # Otherwise every task of every round carries the plan that made the features.
+                blocks.checkpoint()
+            trees = boosted(blocks, *how)
+            blocks.unpersist()
         return self._copyValues(_as_model(self.uid, trees, cuts))
 
 

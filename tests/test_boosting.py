@@ -21,8 +21,10 @@ def rows(spark):
     return spark.createDataFrame(data, ["id", "features", "delayed"]).repartition(3).cache()
 
 
-def test_margins_equal_those_of_the_library_fit(rows, monkeypatch):
+@pytest.mark.parametrize("block_rows", [500, 100_000])
+def test_margins_equal_those_of_the_library_fit(rows, monkeypatch, block_rows):
     monkeypatch.setattr(boosting, "LINEAGE_ROUNDS", 3)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", block_rows)
     settings = clf.BoostingSettings(max_iter=8, max_depth=4)
     ours = clf.classifier(settings).fit(rows)
     plain = GBTClassifier(labelCol="delayed", maxIter=8, maxDepth=4, stepSize=0.1, maxBins=32, seed=42).fit(rows)
@@ -43,3 +45,27 @@ def test_training_rows_are_kept_as_one_byte_a_value(rows):
 def test_other_labels_are_refused(rows):
     with pytest.raises(Exception, match="labels must be 0 or 1"):
         clf.classifier(clf.BoostingSettings(max_iter=1)).fit(rows.selectExpr("features", "delayed + 1 AS delayed"))
+
+
+def test_features_are_added_up_together():
+    n_bins = [12, 7, 32, 32, 32, 15, 29, 32, 32]
+    groups = boosting.joint_groups(n_bins)
+    assert len(groups) == 4 and sorted(f for group in groups for f in group) == list(range(9))
+    rng = np.random.default_rng(3)
+    bins = np.stack([rng.integers(0, n, 4000) for n in n_bins]).astype(np.uint8)
+    block = boosting.Block(bins, rng.choice([-1, 1], 4000).astype(np.int8))
+    count, total, squares = next(boosting.histograms([block, block], boosting.Tree.of_depth(2), 0, n_bins))
+    for feature, column in enumerate(bins):
+        assert (count[feature, 0] == 2 * np.bincount(column, minlength=32)).all()
+        assert (total[feature, 0] == 2 * np.bincount(column, block.sign, 32)).all()
+    assert (squares == count).all()
+
+
+def test_a_small_table_takes_no_pass_for_each_level(rows):
+    seen = rows.sparkSession.sparkContext
+    seen.setJobGroup("small-fit", "fit of a small table")
+    try:
+        clf.classifier(clf.BoostingSettings(max_iter=20)).fit(rows)
+        assert len(seen.statusTracker().getJobIdsForGroup("small-fit")) < 20
+    finally:
+        seen.setLocalProperty("spark.jobGroup.id", None)
