@@ -274,3 +274,15 @@ def test_whole_rows_are_compared_after_the_shuffle(spark, tiny, capsys):
 
 def test_json_encoding_compares_rows_after_the_shuffle(spark, tiny, capsys):
     assert shuffles_first(cleaning.raw_json(spark, tiny), capsys)
+
+
+def test_the_single_csv_file_is_written_from_compact_rows(spark, small, monkeypatch):
+    written = []
+    monkeypatch.setattr(cleaning, "write_csv", lambda df, path, **how: written.append((df, path)) or write_csv(df, path, **how))
+    found = cleaning.csv_sink_single(spark, small)
+    (rows, folder), = written
+    assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 1
+    assert found.count() == cleaning.clean_records(spark, small, columns=["ArrDelay"]).count()
+    read = sum(os.path.getsize(file.removeprefix("file://")) for file in rows.inputFiles())
+    assert read < 60 * found.count()
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
