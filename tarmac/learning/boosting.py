@@ -122,9 +122,10 @@ def joint_groups(n_bins: list[int], most: int = JOINT_BINS) -> list[dict[int, in
     return groups
 
 
-def histograms(blocks: Iterable[Block], tree: Tree, level: int, n_bins: list[int]) -> Iterator[np.ndarray]:
+def histograms(blocks: Iterable[Block], tree: Tree, level: int, n_bins: list[int],
+               joint: int = JOINT_BINS) -> Iterator[np.ndarray]:
     """Count, sum and sum of squares of a task's targets by feature, node of ``level`` and bin."""
-    groups, total = joint_groups(n_bins), None
+    groups, total = joint_groups(n_bins, joint), None
     for block in blocks:
         sums = block.sums(tree, level, groups)
         total = sums if total is None else [a + b for a, b in zip(total, sums)]
@@ -228,12 +229,16 @@ def boosted(rows: RDD, rounds: int, step: float, depth: int, n_bins: list[int])
 
 
 def boosted_block(block: Block, rounds: int, step: float, depth: int, n_bins: list[int]) -> list[tuple[float, Tree]]:
-    """As :func:`boosted`, for rows that are all in one block."""
+    """As :func:`boosted`, for rows that are all in one block.
+
+    Each feature is added up on its own: with few rows, joint bins would outnumber them.
+    """
     trees: list[tuple[float, Tree]] = []
     for done in range(rounds):
         if done:
             block = block.plus(trees[-1:], depth)
-        trees.append((step if done else 1.0, grow(lambda tree, level: next(histograms([block], tree, level, n_bins)), depth)))
+        trees.append((step if done else 1.0, grow(
+            lambda tree, level: next(histograms([block], tree, level, n_bins, joint=1)), depth)))
     return trees
 
 
