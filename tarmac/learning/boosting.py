@@ -228,17 +228,17 @@ def boosted(rows: RDD, rounds: int, step: float, depth: int, n_bins: list[int])
     return trees
 
 
-def boosted_block(block: Block, rounds: int, step: float, depth: int, n_bins: list[int]) -> list[tuple[float, Tree]]:
-    """As :func:`boosted`, for rows that are all in one block.
+def boosted_in_task(blocks: list[Block], rounds: int, step: float, depth: int, n_bins: list[int]) -> list[tuple[float, Tree]]:
+    """As :func:`boosted`, for few rows that are all in one task.
 
-    Each feature is added up on its own: with few rows, joint bins would outnumber them.
+    Each feature is added up on its own: joint bins would outnumber the rows.
     """
     trees: list[tuple[float, Tree]] = []
     for done in range(rounds):
         if done:
-            block = block.plus(trees[-1:], depth)
+            blocks = [block.plus(trees[-1:], depth) for block in blocks]
         trees.append((step if done else 1.0, grow(
-            lambda tree, level: next(histograms([block], tree, level, n_bins, joint=1)), depth)))
+            lambda tree, level: next(histograms(blocks, tree, level, n_bins, joint=1)), depth)))
     return trees
 
 
@@ -270,7 +270,8 @@ def binned(dataset: DataFrame, features: str, label: str, max_bins: int, seed: i
     # More than one block of rows is dealt out in shares of at least a tenth of a block.
     tasks = 1 if n <= BLOCK_ROWS else min(dataset.sparkSession.sparkContext.defaultParallelism, -(-10 * n // BLOCK_ROWS))
     blocks = data.mapInArrow(to_bins, "bins binary, sign binary").repartition(tasks)
-    return blocks.rdd.map(to_block).mapPartitions(joined), cuts
+    blocks = blocks.rdd.map(to_block)
+    return blocks if tasks == 1 else blocks.mapPartitions(joined), cuts
 
 
 class BoostedTrees(GBTClassifier):
@@ -284,7 +285,7 @@ class BoostedTrees(GBTClassifier):
         blocks, cuts = binned(dataset, self.getFeaturesCol(), self.getLabelCol(), max_bins, self.getSeed())
         how = self.getMaxIter(), self.getStepSize(), depth, [len(cut) + 1 for cut in cuts]
         if blocks.getNumPartitions() == 1:
-            trees = blocks.map(lambda block: boosted_block(block, *how)).first()
+            trees = blocks.mapPartitions(lambda some: boosted_in_task(list(some), *how)).collect()
         else:
             blocks.persist(StorageLevel.MEMORY_AND_DISK)
             if blocks.context.getCheckpointDir():
