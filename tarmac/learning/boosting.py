@@ -4,8 +4,9 @@ The method is that of MLlib's ``GBTClassifier``: logistic loss, variance
 impurity, every row and feature in every round. The training rows are kept as
 blocks of bin numbers, one byte a value, and each level of a tree takes one
 pass in which a task adds up whole blocks with numpy, several features at a
-time. Only these sums, whose size doesn't depend on the number of rows, reach
-the driver. A table of no more than one block of rows is fitted in one task, as
+time. Below the root only the smaller side of each split is added up; the other
+is what remains of the node above. Only these sums, whose size doesn't depend on
+the number of rows, reach the driver. A table of no more than one block of rows is fitted in one task, as
 starting a pass takes longer than adding it up. The outcome is an ordinary
 ``GBTClassificationModel``.
 """
@@ -36,6 +37,8 @@ LINEAGE_ROUNDS = 25
 BLOCK_ROWS = 100_000
 #: Features are added up together while their bins have at most this many combinations.
 JOINT_BINS = 2048
+#: Blocks are kept as they are: packing and unpacking them in every pass takes longer than adding them up.
+KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 #: Impurities below this count as zero.
 EPSILON = 2.0 ** -52
 
@@ -72,6 +75,11 @@ class Tree:
             node += right
         return node
 
+    def smaller_is_right(self, level: int) -> np.ndarray:
+        """For each node of ``level``, whether fewer training rows go to its right than to its left."""
+        left, right = self.stats[2 << level:4 << level, 0].reshape(-1, 2).T
+        return right < left
+
 
 @dataclass
 class Block:
@@ -93,16 +101,29 @@ class Block:
             return self.sign.astype(float)
         return 4.0 * self.sign / (1.0 + np.exp(2.0 * self.sign * self.margin))
 
-    def sums(self, tree: Tree, level: int, groups: list[dict[int, int]]) -> list[np.ndarray]:
-        """Count, sum and sum of squares of the targets by node of ``level`` and bins, for each group of features."""
-        nodes, target = 1 << level, self.target()
-        node, weights, found = tree.nodes(self.bins, level) - nodes, (None, target, target * target), []
+    def sums(self, tree: Tree, level: int, groups: list[dict[int, int]], smaller: bool = False) -> list[np.ndarray]:
+        """Count, sum and sum of squares of the targets by node of ``level`` and bins, for each group of features.
+
+        With ``smaller``, by node of the level above, of the rows on the smaller side of its split.
+        """
+        nodes, node, bins, target = 1 << level, tree.nodes(self.bins, level), self.bins, self.target()
+        node -= nodes
+        if smaller:
+            nodes >>= 1
+            is_counted = np.zeros((nodes, 2), bool)
+            is_counted[np.arange(nodes), tree.smaller_is_right(level - 1).astype(np.intp)] = tree.is_split[nodes:2 * nodes]
+            rows = np.flatnonzero(is_counted.reshape(-1).take(node))
+            node, bins, target = node.take(rows) >> 1, bins.take(rows, axis=1), target.take(rows)
+        weights, found = (None, target, target * target), []
         for group in groups:
-            cell = node.astype(np.intp)
+            joint = np.zeros(len(node), np.uint16)
             for feature, n_bins in group.items():
-                cell *= n_bins
-                cell += self.bins[feature]
+                joint *= n_bins
+                joint += bins[feature]
             shape = (nodes, *group.values())
+            cell = node.astype(np.intp)
+            cell *= math.prod(group.values())
+            cell += joint
             found.append(np.array([np.bincount(cell, w, math.prod(shape)) for w in weights], float).reshape(3, *shape))
         return found
 
@@ -123,14 +144,14 @@ def joint_groups(n_bins: list[int], most: int = JOINT_BINS) -> list[dict[int, in
 
 
 def histograms(blocks: Iterable[Block], tree: Tree, level: int, n_bins: list[int],
-               joint: int = JOINT_BINS) -> Iterator[np.ndarray]:
-    """Count, sum and sum of squares of a task's targets by feature, node of ``level`` and bin."""
+               joint: int = JOINT_BINS, smaller: bool = False) -> Iterator[np.ndarray]:
+    """Count, sum and sum of squares of a task's targets by feature, node and bin, as in :meth:`Block.sums`."""
     groups, total = joint_groups(n_bins, joint), None
     for block in blocks:
-        sums = block.sums(tree, level, groups)
+        sums = block.sums(tree, level, groups, smaller)
         total = sums if total is None else [a + b for a, b in zip(total, sums)]
     if total is not None:
-        result = np.zeros((3, len(n_bins), 1 << level, max(n_bins)))
+        result = np.zeros((3, len(n_bins), total[0].shape[1], max(n_bins)))
         for group, sums in zip(groups, total):
             for axis, feature in enumerate(group, 2):
                 others = tuple(a for a in range(2, sums.ndim) if a != axis)
@@ -138,6 +159,13 @@ def histograms(blocks: Iterable[Block], tree: Tree, level: int, n_bins: list[int
         yield result
 
 
+def both_sides(above: np.ndarray, smaller: np.ndarray, is_right: np.ndarray) -> np.ndarray:
+    """The histograms of a level, from those of the level above and of the smaller side of each split."""
+    larger, is_right = above - smaller, is_right[:, None]
+    sides = np.where(is_right, larger, smaller), np.where(is_right, smaller, larger)
+    return np.stack(sides, axis=3).reshape(*above.shape[:2], -1, above.shape[3])
+
+
 def joined(blocks: Iterable[Block]) -> Iterator[Block]:
     """The same rows in blocks of :data:`BLOCK_ROWS` or a little more, and one with the rest."""
     some, n = [], 0
@@ -211,6 +239,19 @@ def grow(add_up: Callable[[Tree, int], np.ndarray], depth: int) -> Tree:
     return tree
 
 
+def summed(rows: RDD, n_bins: list[int]) -> Callable[[Tree, int], np.ndarray]:
+    """Adds up the levels of one tree, from the root down, with a pass over all blocks for each."""
+    above = None
+
+    def add_up(tree: Tree, level: int) -> np.ndarray:
+        nonlocal above
+        found = rows.mapPartitions(lambda some: histograms(some, tree, level, n_bins, smaller=level > 0)).reduce(operator.add)
+        above = both_sides(above, found, tree.smaller_is_right(level - 1)) if level else found
+        return above
+
+    return add_up
+
+
 def boosted(rows: RDD, rounds: int, step: float, depth: int, n_bins: list[int]) -> list[tuple[float, Tree]]:
     """The trees and their weights, with a pass over all blocks for each level."""
     blocks, trees = rows, []
@@ -218,9 +259,8 @@ def boosted(rows: RDD, rounds: int, step: float, depth: int, n_bins: list[int])
         before = rows
         if done:
             start, new = (blocks, trees[:]) if done % LINEAGE_ROUNDS == 0 else (rows, trees[-1:])
-            rows = start.map(lambda block, new=new: block.plus(new, depth)).persist(StorageLevel.MEMORY_AND_DISK)
-        trees.append((step if done else 1.0, grow(
-            lambda tree, level: rows.mapPartitions(lambda some: histograms(some, tree, level, n_bins)).reduce(operator.add), depth)))
+            rows = start.map(lambda block, new=new: block.plus(new, depth)).persist(KEPT)
+        trees.append((step if done else 1.0, grow(summed(rows, n_bins), depth)))
         if before is not blocks:
             before.unpersist()
     if rows is not blocks:
@@ -287,7 +327,7 @@ class BoostedTrees(GBTClassifier):
         if blocks.getNumPartitions() == 1:
             trees = blocks.mapPartitions(lambda some: boosted_in_task(list(some), *how)).collect()
         else:
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            blocks.persist(KEPT)
             if blocks.context.getCheckpointDir():
                 # Otherwise every task of every round carries the plan that made the features.
                 blocks.checkpoint()

@@ -61,6 +61,28 @@ def test_features_are_added_up_together():
     assert (squares == count).all()
 
 
+def test_below_the_root_only_the_smaller_side_of_a_split_is_added_up():
+    n_bins, rng = [12, 32, 32], np.random.default_rng(5)
+    bins = np.stack([rng.integers(0, n, 4000) for n in n_bins]).astype(np.uint8)
+    block = boosting.Block(bins, rng.choice([-1, 1], 4000).astype(np.int8), rng.normal(size=4000))
+    passes = []
+
+    def add_up(tree, level):
+        full = next(boosting.histograms([block], tree, level, n_bins))
+        if level:
+            part = next(boosting.histograms([block], tree, level, n_bins, smaller=True))
+            both = boosting.both_sides(passes[-1][0], part, tree.smaller_is_right(level - 1))
+            assert both == pytest.approx(full, abs=1e-8)
+            passes.append((full, part[0, 0].sum()))
+        else:
+            passes.append((full, 4000))
+        return full
+
+    tree = boosting.grow(add_up, 4)
+    assert tree.is_split[1:8].all()
+    assert [counted <= 2000 for _, counted in passes] == [False, True, True, True]
+
+
 def test_a_small_table_takes_no_pass_for_each_level(rows):
     seen = rows.sparkSession.sparkContext
     seen.setJobGroup("small-fit", "fit of a small table")
