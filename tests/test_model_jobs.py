@@ -51,6 +51,9 @@ def test_first_trees_equal_a_shorter_fit(spark, tiny):
     long, short = (clf.classifier(clf.BoostingSettings(max_iter=n, max_depth=3)).fit(rows) for n in (5, 2))
     margins = [m.transform(rows).select("flight_id", clf.margin()).orderBy("flight_id").collect()
                for m in (clf.first_trees(long, 2), short, long)]
+    # Later tests look at the plan of the same rows, which must not come from this cache.
+    rows.unpersist()
+    data.unpersist()
     assert margins[0] == margins[1] != margins[2]
 
 
